@@ -40,8 +40,12 @@ def java_trim(c: Column | str) -> Column:
 
 
 def utf8_text(c: Column | str) -> Column:
-    """Bytes decoded as UTF-8, malformed sequences becoming U+FFFD."""
-    return F.decode(_col(c), "UTF-8")
+    """Bytes decoded as UTF-8, malformed sequences becoming U+FFFD.
+
+    ``decode`` raises on malformed input since Spark 4, so the bytes are
+    reinterpreted as a string and repaired instead.
+    """
+    return F.make_valid_utf8(_col(c).cast("string"))
 
 
 def is_valid_utf8(c: Column | str) -> Column:
