@@ -5,7 +5,7 @@ This module alternates the large-star and small-star operations of Kiveris et
 al. ("Connected Components in MapReduce and Beyond", SoCC 2014), which
 converges in O(log^2 n) rounds whatever the diameter. Each round is a few
 joins and aggregates on the edge table; the edge table is checkpointed every
-round so plans stay small and a lost executor recomputes one round at most.
+few rounds so plans stay small and a lost executor recomputes few rounds.
 
 Edges are kept as ``(hi, lo)`` pairs with ``hi > lo``. The loop stops when
 the pairs form a forest of stars: every ``hi`` has exactly one ``lo`` and no
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from callweave.session import cut_lineage
 
 DEFAULT_MAX_ROUNDS = 200
+# Large-star/small-star rounds planned between convergence checks. On a star
+# forest both operations return their input, so extra rounds are exact.
+ROUNDS_PER_CHECK = 1
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -61,12 +64,14 @@ def component_labels(edges: DataFrame, vertices: DataFrame | None = None,
     e = edges.where(F.col("src") != F.col("dst")) \
         .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
     e = cut_lineage(e)
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
-        e = cut_lineage(_small_star(_large_star(e)))
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(e):
+        if rounds >= max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        for _ in range(ROUNDS_PER_CHECK):
+            e = _small_star(_large_star(e))
+            rounds += 1
+        e = cut_lineage(e)
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return vertices.select("id").join(labels, "id", "left") \
         .select("id", F.coalesce("component", "id").alias("component"))

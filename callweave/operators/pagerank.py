@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 from callweave.session import cut_lineage
 
 DEFAULT_MAX_ROUNDS = 1000
+# Rounds planned together between convergence checks. Once nothing is sent,
+# a further round changes no rank, so running a few rounds past convergence
+# is exact and saves a job and a checkpoint per round.
+ROUNDS_PER_CHECK = 4
 # Out-edges per salt bucket before a source's edges are split further.
 EDGES_PER_SALT = 1 << 17
 
 
 def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: float = 0.01,
                    reset: float = 0.15, max_rounds: int = DEFAULT_MAX_ROUNDS,
-                   edges_per_salt: int = EDGES_PER_SALT) -> DataFrame:
+                   edges_per_salt: int = EDGES_PER_SALT, rounds_per_check: int = ROUNDS_PER_CHECK) -> DataFrame:
     """``(id, rank)`` for every vertex.
 
     ``vertices`` (column ``id``) defaults to all edge endpoints. Raises
@@ -52,19 +56,25 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
     state = cut_lineage(state.repartition(n_parts, "id"))
 
     sending = (F.col("delta") > F.lit(tol)) & (F.col("n_salt") > 0)
-    rounds = 0
-    while not state.where(sending).isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-        senders = state.where(sending).select(
+
+    def one_round(st: DataFrame) -> DataFrame:
+        senders = st.where(sending).select(
             F.col("id").alias("src"), "delta", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"))
         msgs = senders.join(weighted, ["src", "salt"]).select(
             F.col("dst").alias("id"), (F.col("delta") * F.col("w")).alias("m"))
         received = msgs.groupBy("id").agg(F.sum("m").alias("s"))
         new_delta = F.coalesce(F.lit(1.0 - reset) * F.col("s"), F.lit(0.0))
-        state = cut_lineage(state.join(received, "id", "left").select(
-            "id", "n_salt", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta")))
+        return st.join(received, "id", "left").select(
+            "id", "n_salt", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
+
+    rounds = 0
+    while not state.where(sending).isEmpty():
+        if rounds >= max_rounds:
+            raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+        for _ in range(max(1, rounds_per_check)):
+            state = one_round(state)
+            rounds += 1
+        state = cut_lineage(state)
 
     total = state.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()
     if not total["n"]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.operators.graph import undirected_simple_edges
+from callweave.session import cut_lineage
 
 
 def oriented_edges(edges: DataFrame) -> DataFrame:
@@ -39,8 +40,12 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
 
 
 def triangles(edges: DataFrame) -> DataFrame:
-    """Every triangle once, as ``(u, v, w)`` with ``rank(u) < rank(v) < rank(w)``."""
-    o = oriented_edges(edges)
+    """Every triangle once, as ``(u, v, w)`` with ``rank(u) < rank(v) < rank(w)``.
+
+    The oriented edge table is read three times, so it is checkpointed once
+    rather than recomputed from the raw records for each read.
+    """
+    o = cut_lineage(oriented_edges(edges))
     first = o.select("u", "v", "rv")
     second = o.select(F.col("u"), F.col("v").alias("w"), F.col("rv").alias("rw"))
     wedges = first.join(second, "u").where(F.col("rv") < F.col("rw")).select("u", "v", "w")
