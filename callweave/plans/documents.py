@@ -100,11 +100,20 @@ def export_documents_by_ids(spark: SparkSession, data_dir: str, collection: str
                             out: str | None = None) -> DataFrame:
     """Documents named in the ``/ids/`` files, each once, at most 1,000 per file."""
     tree = read_table(spark, data_dir, "file_tree").where(F.col("path").contains("/ids/"))
-    ids = requested_ids(tree, collection)
-    docs = _docs(spark, data_dir).where(F.col("collection") == F.lit(collection)).join(ids, "doc_id", "left_semi")
     out = out or run_folder(spark, "document_export")
-    exported = _export(spark, documents_to_json(docs), out, EXPORT_BATCH)
-    return exported.select("doc_id", "document")
+    return export_documents(spark, tree, read_table(spark, data_dir, "profile_docs"), collection, out)
+
+
+def export_documents(spark: SparkSession, id_files: DataFrame, docs: DataFrame, collection: str, out: str,
+                     max_per_file: int = EXPORT_BATCH) -> DataFrame:
+    """Write the documents of ``collection`` named in ``id_files`` as JSON lines.
+
+    The id list is semi-joined to the collection, so each document is written
+    once however often it is listed, and files hold at most ``max_per_file``.
+    """
+    ids = requested_ids(id_files, collection)
+    wanted = unique_documents(docs).where(F.col("collection") == F.lit(collection)).join(ids, "doc_id", "left_semi")
+    return _export(spark, documents_to_json(wanted), out, max_per_file).select("doc_id", "document")
 
 
 # -- reference SQL -------------------------------------------------------------------

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.functions.text import split_lines
+from callweave.functions.text import split_lines, utf8_text
 
 # Field separators of edge-list lines: runs of spaces or tabs.
 EDGE_FIELD_SEPARATOR = "[ \\t]+"
@@ -23,17 +23,21 @@ INTEGER_TEXT = "^[+-]?[0-9]+\\z"
 def read_file_tree(spark: SparkSession, root: str, recursive: bool = True, glob: str | None = None) -> DataFrame:
     """``(path, content)`` for the files under ``root``, content decoded as UTF-8.
 
-    Spark's file listing already skips names starting with ``_`` or ``.``.
+    Spark's file listing already skips names starting with ``_`` or ``.``;
+    the ``binaryFile`` source also skips empty files, which hold no lines.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(root).select(F.regexp_replace("path", "^file:", "").alias("path"),
-                                    F.decode("content", "UTF-8").alias("content"))
+                                    utf8_text("content").alias("content"))
 
 
 def list_file_sizes(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """``(path, length)`` under a real folder, without reading file contents."""
+    """``(path, length)`` under a real folder, without reading file contents.
+
+    Like every Spark file source, this skips empty files.
+    """
     return spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()) \
         .load(root).select(F.regexp_replace("path", "^file:", "").alias("path"), "length")
 

@@ -42,18 +42,19 @@ def text_file_stream(spark: SparkSession, root: str, glob: str | None = "*.txt",
     stream. ``clean_source`` (``delete`` or ``archive``) removes or moves
     files once a batch that read them is committed; it is off by default.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if not whole_file:
+        reader = reader.option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if whole_file:
-        reader = reader.option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if clean_source:
         reader = reader.option("cleanSource", clean_source)
         if archive_dir:
             reader = reader.option("sourceArchiveDir", archive_dir)
-    lines = reader.text(root).select(F.col("_metadata.file_path").alias("path"), "value")
+    # ``text`` sets ``wholetext`` from its own argument, overriding any option.
+    lines = reader.text(root, wholetext=whole_file).select(F.col("_metadata.file_path").alias("path"), "value")
     if whole_file:
         lines = lines.where(F.col("value") != "")
     return lines
