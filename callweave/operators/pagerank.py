@@ -23,9 +23,10 @@ from callweave.session import cut_lineage
 
 DEFAULT_MAX_ROUNDS = 1000
 # Rounds planned together between convergence checks. Once nothing is sent,
-# a further round changes no rank, so running a few rounds past convergence
-# is exact and saves a job and a checkpoint per round.
-ROUNDS_PER_CHECK = 4
+# a further round changes no rank, so planning several rounds per check is
+# exact; measured, one round per check is fastest, as longer plans cost more
+# to run than the checks they save.
+ROUNDS_PER_CHECK = 1
 # Out-edges per salt bucket before a source's edges are split further.
 EDGES_PER_SALT = 1 << 17
 

@@ -353,3 +353,25 @@ WRITE_COMPONENT_RESULTS_SQL = RULE_A_EDGES_SQL + _TRIANGLES_CTE + _COMPONENTS_CT
 SELECT component, '(' || CAST(id AS VARCHAR) || ',' || CAST(triangles AS VARCHAR) || ')' AS line
 FROM tcount JOIN reach USING (id)
 """
+
+# Degrees over distinct edges, triangles, component and PageRank per number.
+CALL_GRAPH_FEATURES_SQL = RULE_A_EDGES_SQL + _TRIANGLES_CTE + _COMPONENTS_CTE + """,
+od AS (SELECT src, count(*) AS n FROM edges GROUP BY src),
+idg AS (SELECT dst AS id, count(*) AS n FROM edges GROUP BY dst),
+pr AS (
+  WITH RECURSIVE d(r, id, delta) AS (
+    SELECT 0, id, CAST(0.15 AS DOUBLE) FROM verts
+    UNION ALL
+    SELECT d.r + 1, edges.dst, 0.85 * sum(d.delta / od.n)
+    FROM d JOIN edges ON edges.src = d.id JOIN od ON od.src = d.id
+    WHERE d.delta > 0.01
+    GROUP BY d.r + 1, edges.dst
+  )
+  SELECT id, sum(delta) AS rank FROM d GROUP BY id
+),
+scaled AS (SELECT id, rank * (SELECT count(*) FROM pr) / (SELECT sum(rank) FROM pr) AS rank FROM pr)
+SELECT verts.id, coalesce(idg.n, 0) AS in_degree, coalesce(od.n, 0) AS out_degree, tcount.triangles,
+       reach.component, scaled.rank
+FROM verts LEFT JOIN idg ON idg.id = verts.id LEFT JOIN od ON od.src = verts.id
+  JOIN tcount ON tcount.id = verts.id JOIN reach ON reach.id = verts.id JOIN scaled ON scaled.id = verts.id
+"""
