@@ -86,13 +86,21 @@ def component_sizes(labels: DataFrame, edges: DataFrame) -> DataFrame:
         .select("component", "n_vertices", F.coalesce("n_edges", F.lit(0)).alias("n_edges"))
 
 
-def members_of(labels: DataFrame, seeds: DataFrame) -> DataFrame:
+# Seed lists up to this many rows are broadcast to the label table.
+BROADCAST_SEEDS = 100_000
+
+
+def members_of(labels: DataFrame, seeds: DataFrame, max_seeds: int | None = None) -> DataFrame:
     """``(seed, id, component)`` for every vertex sharing a seed's component.
 
     ``seeds`` has one column ``seed``; unknown seeds give no rows and repeats
-    count once. The join is on the component label, so the seed list is
-    joined to the label table, never collected.
+    count once. All members of one component share its label, so a giant
+    component would put all of them in one join task; when the caller
+    bounds the seed list (``max_seeds``), the seed side is broadcast instead
+    and the label table is never shuffled for this join.
     """
     seeds = seeds.select(F.col("seed").cast("bigint")).distinct()
     seed_comp = seeds.join(labels, seeds["seed"] == labels["id"]).select("seed", "component")
-    return seed_comp.join(labels, "component").select("seed", "id", "component")
+    if max_seeds is not None and max_seeds <= BROADCAST_SEEDS:
+        seed_comp = F.broadcast(seed_comp)
+    return labels.join(seed_comp, "component").select("seed", "id", "component")

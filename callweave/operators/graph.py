@@ -210,3 +210,9 @@ def vertex_lookup(df: DataFrame, vid: int) -> DataFrame:
 def describe_edges(triplets: DataFrame, parts: list[Column], sep: str = "-") -> Column:
     """Dash-joined rendering of triplet fields, NULL parts written as ``null``."""
     return F.concat_ws(sep, *[F.coalesce(p.cast("string"), F.lit("null")) for p in parts])
+
+
+def sort_vertices(df: DataFrame, key: str, descending: bool = False) -> DataFrame:
+    """Rows ordered by ``key``, ties broken by ``id`` ascending."""
+    k = F.col(key).desc() if descending else F.col(key).asc()
+    return df.orderBy(k, F.col("id").asc())

@@ -150,7 +150,7 @@ def seed_component_members(spark: SparkSession, data_dir: str, seeds: list[int]
     seeds = seeds if seeds is not None else [DEFAULT_SEED]
     g = rule_a_graph(spark, data_dir, materialise=True)
     seed_df = spark.createDataFrame([(int(s),) for s in seeds], "seed bigint")
-    return members_of(component_labels(g.edges, g.vertices), seed_df)
+    return members_of(component_labels(g.edges, g.vertices), seed_df, max_seeds=len(seeds))
 
 
 def seed_component_triangles(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -158,7 +158,7 @@ def seed_component_triangles(spark: SparkSession, data_dir: str, seed: int = DEF
     g = rule_a_graph(spark, data_dir, materialise=True)
     labels = component_labels(g.edges, g.vertices)
     seed_df = spark.createDataFrame([(int(seed),)], "seed bigint")
-    members = members_of(labels, seed_df).select("id")
+    members = members_of(labels, seed_df, max_seeds=1).select("id")
     tri = triangle_counts(g.edges, g.vertices).join(members, "id", "left_semi").where(F.col("triangles") > 0)
     return positions(tri, [], [F.col("id").desc()]).select("id", "triangles", "position")
 

@@ -1,0 +1,37 @@
+"""Document collections: exports read as ``(collection, doc_id, body)`` rows.
+
+A schemaless collection is kept as one JSON text per document, so documents
+with different fields live side by side; jobs parse what they need (see
+:mod:`callweave.plans.documents`). A JSON-lines export is read with the text
+source so no schema has to be inferred or imposed, and the id comes from the
+``__ID__`` field each document carries.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_json_lines_collection(spark: SparkSession, path: str, collection: str,
+                               id_field: str = "__ID__") -> DataFrame:
+    """``(collection, doc_id, body)`` from a folder of JSON-lines files."""
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.select(F.lit(collection).alias("collection"),
+                        F.get_json_object("value", f"$.{id_field}").alias("doc_id"),
+                        F.col("value").alias("body"))
+
+
+def read_connector_collection(spark: SparkSession, fmt: str, options: dict[str, str], collection: str,
+                              id_field: str = "_id") -> DataFrame:
+    """``(collection, doc_id, body)`` through a document-store connector (for example ``mongodb``).
+
+    The connector must be on the classpath; each row is serialised back to
+    JSON text with NULL fields kept.
+    """
+    reader = spark.read.format(fmt)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    df = reader.load()
+    return df.select(F.lit(collection).alias("collection"), F.col(id_field).cast("string").alias("doc_id"),
+                     F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("body"))

@@ -162,3 +162,18 @@ def test_triangle_estimate_exact_when_every_bucket_is_used(spark):
     exact = sum(_brute_triangles(edges).values()) // 3
     g = _graph(spark, edges)
     assert estimate_triangles(g.edges, buckets=4, target_rse=0.0) == exact
+
+
+def test_lognormal_graph_is_seeded_and_partition_independent(spark):
+    from callweave.operators.generators import lognormal_graph
+    a = lognormal_graph(spark, 100, seed=3)
+    b = lognormal_graph(spark, 100, seed=3)
+    b = Graph(b.vertices.repartition(7), b.edges.repartition(5))
+    assert sorted(tuple(r) for r in a.edges.collect()) == sorted(tuple(r) for r in b.edges.collect())
+    degs = {r["id"]: r["attr"] for r in a.vertices.collect()}
+    assert len(degs) == 100 and all(0 <= d < 100 for d in degs.values())
+    out = {r["id"]: r["out_degree"] for r in a.out_degrees().collect()}
+    assert all(out.get(v, 0) == d for v, d in degs.items())
+    assert a.edges.where("dst < 0 or dst >= 100").count() == 0
+    # Median of floor(exp(4 + 1.3 Z)) is about e^4 = 55 before the < n redraw.
+    assert 20 <= sorted(degs.values())[50] <= 60
