@@ -1,10 +1,10 @@
 """Carrier reports: typed parsing, flattening, checks and reconciliation.
 
 Each report is one JSON document. Reports delivered twice carry the same id
-and body, so every job first keeps one body per ``report_id`` (a hash
-aggregate that combines copies map-side before the shuffle) and remembers
-the earliest delivery. Bodies are parsed once with a declared schema;
-Catalyst prunes the schema to the fields a job reads. Bodies that are not
+and body. Every job parses bodies in place with a declared schema, projects
+only the fields it needs (Catalyst prunes the JSON schema to them), and then
+merges delivered copies by ``report_id``, so the shuffle carries those
+fields and never whole bodies. Bodies that are not
 valid JSON are quarantined, never returned.
 """
 
@@ -50,90 +50,123 @@ def _struct(fields: list[tuple[str, str]]) -> str:
     return "STRUCT<" + ", ".join(f"{n}: {t}" for n, t in fields) + ">"
 
 
-# The report document schema.
-REPORT_SCHEMA = (
-    "code BIGINT, code_description STRING, message STRING, data STRUCT<"
-    "_id: STRING, "
-    f"contact_list: ARRAY<{_struct(CONTACT_FIELDS)}>, "
-    "data_source: ARRAY<STRUCT<status: STRING, account: STRING, binding_time: STRING, name: STRING, "
-    "category_value: STRING, reliability: STRING, key: STRING, category_name: STRING>>, "
-    f"behavior_check: {CHECK_TYPE}, application_check: {CHECK_TYPE}, "
-    "person: STRUCT<province: STRING, city: STRING, gender: STRING, age: BIGINT, sign: STRING, state: STRING, "
-    "status: BOOLEAN, real_name: STRING, region: STRING, id_card_num: STRING>, "
-    "main_service: ARRAY<STRUCT<company_name: STRING, company_type: STRING, total_service_cnt: BIGINT, "
-    "service_details: ARRAY<STRUCT<interact_mth: STRING, interact_cnt: BIGINT>>>>, "
-    f"contact_region: ARRAY<{_struct(REGION_FIELDS)}>, "
-    "report: STRUCT<token: STRING, updt: STRUCT<date: STRING>, id: STRING, version: STRING>, "
-    f"cell_behavior: ARRAY<STRUCT<phone_num: STRING, behavior: ARRAY<{_struct(USAGE_FIELDS)}>>>, "
-    "collection_contact: ARRAY<STRING>, trip_consume: ARRAY<STRING>, ebusiness_expense: ARRAY<STRING>, "
-    "deliver_address: ARRAY<STRING>, trip_info: ARRAY<STRING>>")
+# Types of the members of a report's ``data`` object.
+DATA_MEMBERS = {
+    "_id": "STRING",
+    "contact_list": f"ARRAY<{_struct(CONTACT_FIELDS)}>",
+    "data_source": "ARRAY<STRUCT<status: STRING, account: STRING, binding_time: STRING, name: STRING, "
+                   "category_value: STRING, reliability: STRING, key: STRING, category_name: STRING>>",
+    "behavior_check": CHECK_TYPE,
+    "application_check": CHECK_TYPE,
+    "person": "STRUCT<province: STRING, city: STRING, gender: STRING, age: BIGINT, sign: STRING, state: STRING, "
+              "status: BOOLEAN, real_name: STRING, region: STRING, id_card_num: STRING>",
+    "main_service": "ARRAY<STRUCT<company_name: STRING, company_type: STRING, total_service_cnt: BIGINT, "
+                    "service_details: ARRAY<STRUCT<interact_mth: STRING, interact_cnt: BIGINT>>>>",
+    "contact_region": f"ARRAY<{_struct(REGION_FIELDS)}>",
+    "report": "STRUCT<token: STRING, updt: STRUCT<date: STRING>, id: STRING, version: STRING>",
+    "cell_behavior": f"ARRAY<STRUCT<phone_num: STRING, behavior: ARRAY<{_struct(USAGE_FIELDS)}>>>",
+    "collection_contact": "ARRAY<STRING>", "trip_consume": "ARRAY<STRING>", "ebusiness_expense": "ARRAY<STRING>",
+    "deliver_address": "ARRAY<STRING>", "trip_info": "ARRAY<STRING>",
+}
+ENVELOPE = "code BIGINT, code_description STRING, message STRING"
+
+
+def report_schema(*members: str, envelope: bool = False) -> str:
+    """The report schema restricted to some ``data`` members (all by default).
+
+    Parsing with a restricted schema lets the JSON reader skip everything
+    else in a large report instead of building values that are dropped.
+    """
+    chosen = members or tuple(DATA_MEMBERS)
+    data = "data STRUCT<" + ", ".join(f"{m}: {DATA_MEMBERS[m]}" for m in chosen) + ">"
+    return f"{ENVELOPE}, {data}" if envelope or not members else data
+
+
+# The full report document schema.
+REPORT_SCHEMA = report_schema()
 
 # Check point of the phone-switched-off behaviour check.
 POWER_OFF_CHECK = "关机情况"
 
 
-def unique_reports(reports: DataFrame) -> DataFrame:
-    """One row per ``report_id``: earliest delivery, one body, and JSON validity."""
-    one = reports.groupBy("report_id").agg(F.min("received_ts").alias("first_received"),
-                                           F.first("body").alias("body"))
-    return one.withColumn("valid", F.try_parse_json("body").isNotNull())
+def parsed_reports(reports: DataFrame, schema: str = REPORT_SCHEMA) -> DataFrame:
+    """Valid reports with the typed document in column ``r``; copies not yet merged."""
+    valid = F.try_parse_json("body").isNotNull()
+    return reports.where(valid).select("report_id", "received_ts", F.from_json("body", schema).alias("r"))
 
 
-def parse_reports(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(parsed, quarantine)``: typed reports in column ``r``, and invalid bodies."""
-    one = unique_reports(reports)
-    parsed = one.where("valid").select("report_id", "first_received",
-                                       F.from_json("body", REPORT_SCHEMA).alias("r"))
-    quarantine = one.where(~F.col("valid")).select("report_id", "first_received", "body",
-                                                   F.lit("invalid JSON").alias("reason"))
-    return parsed, quarantine
+def quarantined_reports(reports: DataFrame) -> DataFrame:
+    """Reports whose body is not valid JSON, once per ``report_id``."""
+    bad = reports.where(F.try_parse_json("body").isNull())
+    return bad.groupBy("report_id").agg(F.min("received_ts").alias("first_received"),
+                                        F.first("body").alias("body")) \
+        .withColumn("reason", F.lit("invalid JSON"))
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_reports(read_table(spark, data_dir, "carrier_reports"))[0]
+def unique_fields(reports: DataFrame, fields: dict[str, Column], schema: str = REPORT_SCHEMA) -> DataFrame:
+    """One row per ``report_id`` with the earliest delivery and the given fields.
+
+    ``fields`` are expressions over the typed document ``r`` parsed with
+    ``schema``; only they are shuffled to merge delivered copies, never
+    whole bodies. Copies are identical, so any copy's values will do.
+    """
+    p = parsed_reports(reports, schema).select("report_id", "received_ts", *[c.alias(n) for n, c in fields.items()])
+    return p.groupBy("report_id").agg(F.min("received_ts").alias("first_received"),
+                                      *[F.first(n).alias(n) for n in fields])
+
+
+def _unique(spark: SparkSession, data_dir: str, fields: dict[str, Column], *members: str) -> DataFrame:
+    return unique_fields(read_table(spark, data_dir, "carrier_reports"), fields, report_schema(*members))
 
 
 def report_parse(spark: SparkSession, data_dir: str, quarantine_out: str | None = None) -> DataFrame:
     """One typed row per report; invalid bodies are written to a quarantine folder."""
-    parsed, quarantine = parse_reports(read_table(spark, data_dir, "carrier_reports"))
-    write_parquet(quarantine, quarantine_out or run_folder(spark, "report_quarantine"))
+    raw = read_table(spark, data_dir, "carrier_reports")
+    write_parquet(quarantined_reports(raw), quarantine_out or run_folder(spark, "report_quarantine"))
     d = F.col("r.data")
-    return parsed.select(
-        "report_id", "first_received", F.col("r.code").alias("code"),
-        F.col("r.code_description").alias("code_description"), d["_id"].alias("data_id"),
-        F.try_element_at(d["data_source"], F.lit(1))["account"].alias("account"),
-        F.try_to_timestamp(F.try_element_at(d["data_source"], F.lit(1))["binding_time"],
-                           F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("binding_time"),
-        F.try_to_timestamp(d["report"]["updt"]["date"], F.lit("yyyy-MM-dd'T'HH:mm:ssZ")).alias("updated_at"),
-        d["report"]["version"].alias("version"), d["person"]["gender"].alias("gender"),
-        d["person"]["age"].alias("age"), d["person"]["city"].alias("city"))
+    first_source = F.try_element_at(d["data_source"], F.lit(1))
+    u = unique_fields(raw, {
+        "code": F.col("r.code"), "code_description": F.col("r.code_description"), "data_id": d["_id"],
+        "account": first_source["account"], "binding_text": first_source["binding_time"],
+        "updt": d["report"]["updt"]["date"], "version": d["report"]["version"],
+        "gender": d["person"]["gender"], "age": d["person"]["age"], "city": d["person"]["city"]},
+        report_schema("_id", "data_source", "report", "person", envelope=True))
+    return u.select(
+        "report_id", "first_received", "code", "code_description", "data_id", "account",
+        F.try_to_timestamp("binding_text", F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("binding_time"),
+        F.try_to_timestamp("updt", F.lit("yyyy-MM-dd'T'HH:mm:ssZ")).alias("updated_at"),
+        "version", "gender", "age", "city")
 
 
 def report_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per report and contact with every call measure, as given."""
-    c = _parsed(spark, data_dir).select("report_id", F.explode("r.data.contact_list").alias("c"))
+    u = _unique(spark, data_dir, {"contacts": F.col("r.data.contact_list")}, "contact_list")
+    c = u.select("report_id", F.explode("contacts").alias("c"))
     return c.select("report_id", *[F.col(f"c.{n}").alias(n) for n, _ in CONTACT_FIELDS])
 
 
 def report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per behaviour or application check, with its 1-based position."""
-    p = _parsed(spark, data_dir)
+    p = _unique(spark, data_dir, {"behavior": F.col("r.data.behavior_check"),
+                                  "application": F.col("r.data.application_check")},
+                "behavior_check", "application_check")
     parts = []
-    for kind, field in (("behavior", "behavior_check"), ("application", "application_check")):
-        parts.append(p.select("report_id", F.lit(kind).alias("kind"),
-                              F.posexplode(f"r.data.{field}").alias("pos", "c")))
+    for kind in ("behavior", "application"):
+        parts.append(p.select("report_id", F.lit(kind).alias("kind"), F.posexplode(kind).alias("pos", "c")))
     checks = parts[0].unionByName(parts[1])
     return checks.select("report_id", "kind", (F.col("pos") + 1).cast("bigint").alias("position"),
                          "c.check_point", "c.score", "c.result", "c.evidence")
 
 
 def report_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = _parsed(spark, data_dir).select("report_id", F.explode("r.data.contact_region").alias("c"))
+    u = _unique(spark, data_dir, {"regions": F.col("r.data.contact_region")}, "contact_region")
+    c = u.select("report_id", F.explode("regions").alias("c"))
     return c.select("report_id", *[F.col(f"c.{n}").alias(n) for n, _ in REGION_FIELDS])
 
 
 def report_service_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _parsed(spark, data_dir).select("report_id", F.explode("r.data.main_service").alias("s"))
+    u = _unique(spark, data_dir, {"services": F.col("r.data.main_service")}, "main_service")
+    s = u.select("report_id", F.explode("services").alias("s"))
     m = s.select("report_id", "s.company_name", "s.company_type", "s.total_service_cnt",
                  F.explode("s.service_details").alias("m"))
     return m.select("report_id", "company_name", "company_type", "total_service_cnt",
@@ -141,7 +174,8 @@ def report_service_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_usage_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _parsed(spark, data_dir).select("report_id", F.explode("r.data.cell_behavior").alias("p"))
+    u = _unique(spark, data_dir, {"phones": F.col("r.data.cell_behavior")}, "cell_behavior")
+    p = u.select("report_id", F.explode("phones").alias("p"))
     m = p.select("report_id", F.col("p.phone_num").alias("phone_num"), F.explode("p.behavior").alias("m"))
     return m.select("report_id", "phone_num", *[F.col(f"m.{n}").alias(n) for n in (
         "cell_mth", "cell_loc", "cell_operator", "call_cnt", "call_in_cnt", "call_out_cnt", "call_in_time",
@@ -149,7 +183,8 @@ def report_usage_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _behavior_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _parsed(spark, data_dir).select("report_id", F.posexplode("r.data.behavior_check").alias("pos", "c"))
+    u = _unique(spark, data_dir, {"checks": F.col("r.data.behavior_check")}, "behavior_check")
+    return u.select("report_id", F.posexplode("checks").alias("pos", "c"))
 
 
 def report_power_off(spark: SparkSession, data_dir: str) -> DataFrame:
