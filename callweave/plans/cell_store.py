@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.operators import calls as call_ops
+from callweave.plans.call_graph import CALL_TRIANGLES_SQL
 from callweave.operators.triangles import triangle_counts
 from callweave.sources.cells import call_rows, typed_calls
 from callweave.sources.tables import read_table
@@ -60,3 +61,21 @@ FROM parsed
 WHERE me IS NOT NULL AND other IS NOT NULL
   AND regexp_full_match(CAST(other AS VARCHAR), '(1[347][0-9]|15[0-35-9]|18[05-9])[0-9]{8}')
 """
+
+# Rule-A triangles from the newest cells. Under rule A a value that is not
+# valid UTF-8 can never pass (it is neither all digits nor a direction word),
+# so decoding it to NULL gives the same edges as decoding it with U+FFFD.
+CELL_STORE_CALL_TRIANGLES_SQL = """
+WITH picked AS (
+  SELECT row_key, qualifier, arg_max(value, struct_pack(v := version, x := value)) AS value
+  FROM call_cells WHERE family = 'basic' AND qualifier IN ('cell_phone', 'other_cell_phone', 'init_type')
+  GROUP BY row_key, qualifier
+),
+call_records AS (
+  SELECT row_key,
+    max(CASE WHEN qualifier = 'cell_phone' THEN try(decode(value)) END) AS cell_phone,
+    max(CASE WHEN qualifier = 'other_cell_phone' THEN try(decode(value)) END) AS other_cell_phone,
+    max(CASE WHEN qualifier = 'init_type' THEN try(decode(value)) END) AS init_type
+  FROM picked GROUP BY row_key
+),
+""" + CALL_TRIANGLES_SQL.replace("WITH kept AS", "kept AS", 1)
