@@ -7,9 +7,12 @@
    its rank; every other delta becomes 0.
 4. Repeat until nothing is sent, then scale ranks to sum to the vertex count.
 
-Sinks keep their rank. The edge table is hash partitioned by
-``(src, salt)`` once and checkpointed, so each round shuffles only the
-senders and the map-side-combined message sums, never the edges. Sources
+Sinks keep their rank. The weighted edge table is prepared once for the
+per-round join with the senders. Its row count is measured first: if it is
+provably below the broadcast threshold it is checkpointed and broadcast;
+otherwise it is written as a table bucketed by ``(src, salt)``, so each
+round shuffles only the senders and the map-side-combined message sums,
+never the edges. Sources
 with very many out-edges get several salt buckets (chosen by the hash of the
 target), so a hub's edges are spread over several tasks instead of one.
 """
@@ -19,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callweave.session import cut_lineage
+from callweave.session import bucketed_table, cut_lineage, remove_own_folder, run_folder
 
 DEFAULT_MAX_ROUNDS = 1000
 # Rounds planned together between convergence checks. Once nothing is sent,
@@ -29,6 +32,9 @@ DEFAULT_MAX_ROUNDS = 1000
 ROUNDS_PER_CHECK = 1
 # Out-edges per salt bucket before a source's edges are split further.
 EDGES_PER_SALT = 1 << 17
+# Upper bound of the in-memory size of one weighted edge row (four fixed-width
+# fields plus row overhead), used to bound the broadcast size from a count.
+WEIGHTED_EDGE_BYTES = 64
 
 
 def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: float = 0.01,
@@ -49,7 +55,14 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
     weighted = e.join(out, "src").select(
         "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"),
         F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"))
-    weighted = cut_lineage(weighted.repartition(n_parts, "src", "salt"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("bB")
+    limit = int(threshold) if threshold.lstrip("-").isdigit() else -1
+    folder = table = None
+    if 0 < limit and e.count() * WEIGHTED_EDGE_BYTES <= limit:
+        weighted = F.broadcast(cut_lineage(weighted))
+    else:
+        folder = run_folder(spark, "pagerank_edges")
+        weighted, table = bucketed_table(weighted, ["src", "salt"], n_parts, folder)
 
     state = vertices.select("id").join(out.select(F.col("src").alias("id"), "n_salt"), "id", "left") \
         .select("id", F.coalesce("n_salt", F.lit(0)).alias("n_salt"),
@@ -69,13 +82,18 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
             "id", "n_salt", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
 
     rounds = 0
-    while not state.where(sending).isEmpty():
-        if rounds >= max_rounds:
-            raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-        for _ in range(max(1, rounds_per_check)):
-            state = one_round(state)
-            rounds += 1
-        state = cut_lineage(state)
+    try:
+        while not state.where(sending).isEmpty():
+            if rounds >= max_rounds:
+                raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+            for _ in range(max(1, rounds_per_check)):
+                state = one_round(state)
+                rounds += 1
+            state = cut_lineage(state)
+    finally:
+        if table:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            remove_own_folder(spark, folder)
 
     total = state.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()
     if not total["n"]:

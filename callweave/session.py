@@ -76,3 +76,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run.
+
+    Only for a job's own scratch output; never call it on a path that came
+    from an argument, a setting or the data.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
+def bucketed_table(df: DataFrame, keys: list[str], buckets: int, path: str) -> tuple[DataFrame, str]:
+    """Write ``df`` as a table bucketed by ``keys`` at ``path``; return it and its name.
+
+    Joins on exactly ``keys`` then shuffle only the other side, so a table
+    joined once per round of a loop is partitioned once, not every round.
+    """
+    spark = df.sparkSession
+    name = f"callweave_{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(buckets, *keys).option("path", path).saveAsTable(name)
+    return spark.table(name), name

@@ -177,3 +177,18 @@ def test_lognormal_graph_is_seeded_and_partition_independent(spark):
     assert a.edges.where("dst < 0 or dst >= 100").count() == 0
     # Median of floor(exp(4 + 1.3 Z)) is about e^4 = 55 before the < n redraw.
     assert 20 <= sorted(degs.values())[50] <= 60
+
+
+def test_pagerank_bucketed_path_matches_broadcast_path(spark):
+    edges = [(i, (i * 7 + 3) % 40) for i in range(40)] + [(0, i) for i in range(1, 40)]
+    g = _graph(spark, edges)
+    small = {r["id"]: r["rank"] for r in delta_pagerank(g.edges, g.vertices, tol=0.001).collect()}
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = {r["id"]: r["rank"] for r in delta_pagerank(g.edges, g.vertices, tol=0.001,
+                                                              edges_per_salt=4).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert set(small) == set(large)
+    assert all(abs(small[v] - large[v]) < 1e-9 for v in small)
