@@ -107,8 +107,9 @@ def test_two_component_labels_and_seed(spark, two_components):
 
 @pytest.fixture(scope="module")
 def property_graph(spark):
-    v = spark.createDataFrame([(2, "istoica", "prof"), (3, "rxin", "student"), (5, "franklin", "prof"),
-                               (7, "jgonzal", "postdoc")], "id bigint, name string, role string")
+    # Made-up people for the test.
+    v = spark.createDataFrame([(2, "ann", "prof"), (3, "bo", "student"), (5, "cy", "prof"),
+                               (7, "dee", "postdoc")], "id bigint, name string, role string")
     e = spark.createDataFrame([(3, 7, "collab"), (5, 3, "advisor"), (2, 5, "colleague"), (5, 7, "pi")],
                               "src bigint, dst bigint, relation string")
     return Graph.from_tables(v, e, {"role": "Missing"})
