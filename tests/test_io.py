@@ -109,3 +109,20 @@ def test_consume_files_once_and_cleanup_only_when_enabled(spark, scratch):
     out = consume_files(spark, os.path.join(scratch, "gone"), os.path.join(scratch, "o2"), cleanup=True)
     assert sorted(r["value"] for r in out.collect()) == ["1", "2", "3"]
     assert len(glob.glob(os.path.join(scratch, "gone", "*"))) < 3
+
+
+def test_tree_listing_and_scan_parameters(spark):
+    # Made-up file tree for the test.
+    tree = spark.createDataFrame([
+        ("/r/a.txt", "x\ny\n"), ("/r/_SUCCESS", ""), ("/r/.a.crc", "c"), ("/r/sub/b.txt", ""),
+        ("/r/sub/part-00000", "(1,2)"), ("/r/sub/c.log", "z"), ("/other/d.txt", "w\n"),
+    ], "path string, content string")
+    from callweave.sources.files import list_files, scan_text_tree
+    flat = {r["path"]: r["length"] for r in list_files(tree, "/r", recursive=False).collect()}
+    assert flat == {"/r/a.txt": 4}
+    deep = {r["path"] for r in list_files(tree, "/r").collect()}
+    assert deep == {"/r/a.txt", "/r/sub/b.txt", "/r/sub/part-00000", "/r/sub/c.log"}
+    lines = sorted((r["path"], r["value"]) for r in scan_text_tree(tree, "/r").collect())
+    assert lines == [("/r/a.txt", "x"), ("/r/a.txt", "y"), ("/r/sub/part-00000", "(1,2)")]
+    logs = [r["value"] for r in scan_text_tree(tree, "/r", suffix=".log", path_contains="nothing").collect()]
+    assert logs == ["z"]
