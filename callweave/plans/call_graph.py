@@ -84,6 +84,23 @@ def call_triangles(spark: SparkSession, data_dir: str, out: str | None = None) -
     return spark.read.parquet(out)
 
 
+def top_degree_numbers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` numbers with the highest total degree, and their share of all endpoints.
+
+    Degree counts distinct rule-A edges in and out (a self-loop counts twice);
+    ties go to the lower number. The share is degree over twice the edge
+    count, so the report shows how much of the graph hangs on its hubs. The
+    top-k is a distributed ``TakeOrderedAndProject``: each task keeps its own
+    best ``k``, never a sort of all vertices.
+    """
+    g = rule_a_graph(spark, data_dir, materialise=True)
+    deg = g.degrees()
+    total = deg.agg(F.sum("degree").alias("t")).first()["t"] or 0
+    top = deg.orderBy(F.col("degree").desc(), F.col("id").asc()).limit(k)
+    share = F.col("degree") / F.lit(float(total)) if total else F.lit(0.0)
+    return top.select("id", "degree", share.alias("endpoint_share"))
+
+
 def call_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakly connected component label of every number."""
     g = rule_a_graph(spark, data_dir, materialise=True)
@@ -375,3 +392,10 @@ SELECT verts.id, coalesce(idg.n, 0) AS in_degree, coalesce(od.n, 0) AS out_degre
 FROM verts LEFT JOIN idg ON idg.id = verts.id LEFT JOIN od ON od.src = verts.id
   JOIN tcount ON tcount.id = verts.id JOIN reach ON reach.id = verts.id JOIN scaled ON scaled.id = verts.id
 """
+
+# The 20 numbers with the highest total degree and their share of endpoints.
+TOP_DEGREE_NUMBERS_SQL = RULE_A_EDGES_SQL + """,
+deg AS (SELECT id, count(*) AS degree FROM (SELECT src AS id FROM edges UNION ALL SELECT dst FROM edges) GROUP BY id)
+SELECT id, degree, degree / (SELECT sum(degree) FROM deg) AS endpoint_share
+FROM deg ORDER BY degree DESC, id LIMIT 20
+"""
