@@ -44,11 +44,17 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    stats = e.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("hi").alias("k")).first()
-    if stats["n"] != stats["k"]:
-        return False
-    inner = e.select(F.col("lo").alias("hi")).join(e.select("hi"), "hi", "left_semi")
-    return inner.isEmpty()
+    """True when every node is the larger end of at most one edge and no node is
+    both a larger and a smaller end: each component is then one star.
+
+    One hash aggregate per node with map-side combining (a star centre with
+    millions of leaves is combined per task), and the job stops at the first
+    offending node.
+    """
+    ends = e.select(F.col("hi").alias("node"), F.lit(1).alias("child"), F.lit(0).alias("parent")) \
+        .unionByName(e.select(F.col("lo").alias("node"), F.lit(0).alias("child"), F.lit(1).alias("parent")))
+    per_node = ends.groupBy("node").agg(F.sum("child").alias("c"), F.sum("parent").alias("p"))
+    return per_node.where((F.col("c") > 1) | ((F.col("c") > 0) & (F.col("p") > 0))).isEmpty()
 
 
 def component_labels(edges: DataFrame, vertices: DataFrame | None = None,
