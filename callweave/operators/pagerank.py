@@ -7,8 +7,10 @@
    its rank; every other delta becomes 0.
 4. Repeat until nothing is sent, then scale ranks to sum to the vertex count.
 
-Sinks keep their rank. The weighted edge table is prepared once for the
-per-round join with the senders. Its row count is measured first: if it is
+Sinks keep their rank. A round touches only the frontier (the vertices that
+just received messages), never the whole vertex table, so late rounds with
+few active vertices are cheap. The weighted edge table is prepared once for
+the per-round join with the senders. Its row count is measured first: if it is
 provably below the broadcast threshold it is checkpointed and broadcast;
 otherwise it is written as a table bucketed by ``(src, salt)``, so each
 round shuffles only the senders and the map-side-combined message sums,
@@ -35,15 +37,24 @@ EDGES_PER_SALT = 1 << 17
 # Upper bound of the in-memory size of one weighted edge row (four fixed-width
 # fields plus row overhead), used to bound the broadcast size from a count.
 WEIGHTED_EDGE_BYTES = 64
+# Rounds of per-vertex deltas kept apart before they are summed into the ranks.
+FOLD_EVERY = 8
 
 
 def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: float = 0.01,
                    reset: float = 0.15, max_rounds: int = DEFAULT_MAX_ROUNDS,
-                   edges_per_salt: int = EDGES_PER_SALT, rounds_per_check: int = ROUNDS_PER_CHECK) -> DataFrame:
+                   edges_per_salt: int = EDGES_PER_SALT, rounds_per_check: int = ROUNDS_PER_CHECK,
+                   fold_every: int = FOLD_EVERY) -> DataFrame:
     """``(id, rank)`` for every vertex.
 
     ``vertices`` (column ``id``) defaults to all edge endpoints. Raises
     ``RuntimeError`` at ``max_rounds`` instead of returning partial ranks.
+
+    Each round works on the frontier only: the vertices that received
+    messages in the previous round, with their new delta. Every edge carries
+    its target's salt count, so the frontier never has to be joined back to
+    the full vertex table. A vertex's rank is ``reset`` plus the deltas it
+    received; the per-round deltas are summed every ``fold_every`` rounds.
     """
     spark = edges.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -52,8 +63,11 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
         vertices = e.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     out = out.withColumn("n_salt", F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(edges_per_salt))).cast("int"))
-    weighted = e.join(out, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"),
+    info = cut_lineage(vertices.select("id").join(out.select(F.col("src").alias("id"), "n_salt"), "id", "left")
+                       .select("id", F.coalesce("n_salt", F.lit(0)).alias("n_salt")))
+    weighted = e.join(out, "src").join(info.select(F.col("id").alias("dst"), F.col("n_salt").alias("dst_n_salt")),
+                                       "dst").select(
+        "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"), "dst_n_salt",
         F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"))
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("bB")
     limit = int(threshold) if threshold.lstrip("-").isdigit() else -1
@@ -64,38 +78,44 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
         folder = run_folder(spark, "pagerank_edges")
         weighted, table = bucketed_table(weighted, ["src", "salt"], n_parts, folder)
 
-    state = vertices.select("id").join(out.select(F.col("src").alias("id"), "n_salt"), "id", "left") \
-        .select("id", F.coalesce("n_salt", F.lit(0)).alias("n_salt"),
-                F.lit(reset).alias("rank"), F.lit(reset).alias("delta"))
-    state = cut_lineage(state.repartition(n_parts, "id"))
-
+    frontier = info.select("id", "n_salt", F.lit(reset).alias("delta"))
     sending = (F.col("delta") > F.lit(tol)) & (F.col("n_salt") > 0)
 
-    def one_round(st: DataFrame) -> DataFrame:
-        senders = st.where(sending).select(
+    def one_round(fr: DataFrame) -> DataFrame:
+        senders = fr.where(sending).select(
             F.col("id").alias("src"), "delta", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"))
         msgs = senders.join(weighted, ["src", "salt"]).select(
-            F.col("dst").alias("id"), (F.col("delta") * F.col("w")).alias("m"))
-        received = msgs.groupBy("id").agg(F.sum("m").alias("s"))
-        new_delta = F.coalesce(F.lit(1.0 - reset) * F.col("s"), F.lit(0.0))
-        return st.join(received, "id", "left").select(
-            "id", "n_salt", (F.col("rank") + new_delta).alias("rank"), new_delta.alias("delta"))
+            F.col("dst").alias("id"), (F.col("delta") * F.col("w")).alias("m"), F.col("dst_n_salt").alias("n_salt"))
+        return msgs.groupBy("id").agg(F.max("n_salt").alias("n_salt"),
+                                      (F.lit(1.0 - reset) * F.sum("m")).alias("delta"))
+
+    def fold(acc: DataFrame | None, parts: list[DataFrame]) -> DataFrame:
+        frames = ([acc] if acc is not None else []) + parts
+        union = frames[0]
+        for f in frames[1:]:
+            union = union.unionByName(f)
+        return cut_lineage(union.groupBy("id").agg(F.sum("delta").alias("delta")))
 
-    rounds = 0
+    acc, pending, rounds = None, [frontier.select("id", "delta")], 0
     try:
-        while not state.where(sending).isEmpty():
+        while not frontier.where(sending).isEmpty():
             if rounds >= max_rounds:
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
             for _ in range(max(1, rounds_per_check)):
-                state = one_round(state)
+                frontier = one_round(frontier)
                 rounds += 1
-            state = cut_lineage(state)
+            frontier = cut_lineage(frontier)
+            pending.append(frontier.select("id", "delta"))
+            if len(pending) >= fold_every:
+                acc, pending = fold(acc, pending), []
+        if pending:
+            acc = fold(acc, pending)
     finally:
         if table:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
             remove_own_folder(spark, folder)
 
-    total = state.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()
+    total = acc.agg(F.sum("delta").alias("t"), F.count(F.lit(1)).alias("n")).first()
     if not total["n"]:
-        return state.select("id", "rank")
-    return state.select("id", (F.col("rank") * F.lit(float(total["n"]) / total["t"])).alias("rank"))
+        return acc.select("id", F.col("delta").alias("rank"))
+    return acc.select("id", (F.col("delta") * F.lit(float(total["n"]) / total["t"])).alias("rank"))
