@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callweave.operators import calls as call_ops
 from callweave.plans.call_graph import CALL_TRIANGLES_SQL
