@@ -126,3 +126,14 @@ def test_tree_listing_and_scan_parameters(spark):
     assert lines == [("/r/a.txt", "x"), ("/r/a.txt", "y"), ("/r/sub/part-00000", "(1,2)")]
     logs = [r["value"] for r in scan_text_tree(tree, "/r", suffix=".log", path_contains="nothing").collect()]
     assert logs == ["z"]
+
+
+def test_command_line_lists_and_runs_jobs(data_root, scratch, spark):
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    listed = subprocess.run([sys.executable, "-m", "callweave", "--list"], cwd=root, capture_output=True,
+                            text=True, timeout=300).stdout.split()
+    assert "call_triangles" in listed and "rule_a_graph" not in listed
+    from callweave.__main__ import jobs
+    assert set(listed) == set(jobs())
