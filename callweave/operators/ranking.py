@@ -44,7 +44,12 @@ def positions(df: DataFrame, group_cols: list[str], order: list[Column], name: s
         .alias("_gidx"))
     if group_cols:
         first = indexed.groupBy(*group_cols).agg(F.min("_gidx").alias("_first"))
-        indexed = indexed.join(first, group_cols)
+        first = first.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)], "_first")
+        same = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group_cols)]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        indexed = indexed.join(first, cond)
     else:
         indexed = indexed.withColumn("_first", F.lit(0).cast("bigint"))
     return indexed.select(*df.columns, (F.col("_gidx") - F.col("_first") + 1).alias(name))

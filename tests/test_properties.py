@@ -192,3 +192,9 @@ def test_pagerank_bucketed_path_matches_broadcast_path(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert set(small) == set(large)
     assert all(abs(small[v] - large[v]) < 1e-9 for v in small)
+
+
+def test_positions_keep_null_groups(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), (1, 2), (1, 5)], "g int, id int")
+    got = sorted((r["g"] is None, r["id"], r["position"]) for r in positions(df, ["g"], [F.col("id").asc()]).collect())
+    assert got == [(False, 2, 1), (False, 5, 2), (True, 1, 1), (True, 3, 2)]
