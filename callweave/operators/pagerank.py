@@ -14,9 +14,9 @@ the per-round join with the senders. Its row count is measured first: if it is
 provably below the broadcast threshold it is checkpointed and broadcast;
 otherwise it is written as a table bucketed by ``(src, salt)``, so each
 round shuffles only the senders and the map-side-combined message sums,
-never the edges. Sources
-with very many out-edges get several salt buckets (chosen by the hash of the
-target), so a hub's edges are spread over several tasks instead of one.
+never the edges. Sources with very many out-edges get several salt buckets
+(chosen by the hash of the target), so a hub's edges are spread over several
+tasks instead of one.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@ Each report is one JSON document. Reports delivered twice carry the same id
 and body. Every job parses bodies in place with a declared schema, projects
 only the fields it needs (Catalyst prunes the JSON schema to them), and then
 merges delivered copies by ``report_id``, so the shuffle carries those
-fields and never whole bodies. Bodies that are not
-valid JSON are quarantined, never returned.
+fields and never whole bodies. Bodies that are not valid JSON are
+quarantined, never returned.
 """
 
 from __future__ import annotations
