@@ -42,3 +42,29 @@ def run_available(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+# Upper bound of the in-memory size of one key row, used to bound a broadcast
+# of a micro-batch's keys from their count.
+KEY_ROW_BYTES = 64
+
+
+def unseen(new: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Rows of ``new`` whose ``keys`` do not occur in ``stored``.
+
+    A micro-batch is small next to the history it is checked against. When
+    the batch's distinct keys are provably below the broadcast threshold
+    (counted, not guessed), they are broadcast and the stored keys are only
+    scanned and semi-joined; the history is never shuffled. Otherwise this is
+    a plain anti-join.
+    """
+    if stored is None:
+        return new
+    spark = new.sparkSession
+    batch_keys = new.select(*keys).distinct()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("bB")
+    limit = int(threshold) if threshold.lstrip("-").isdigit() else -1
+    if 0 < limit and batch_keys.count() * KEY_ROW_BYTES <= limit:
+        seen = stored.select(*keys).join(F.broadcast(batch_keys), keys, "left_semi").distinct()
+        return new.join(seen, keys, "left_anti")
+    return new.join(stored.select(*keys), keys, "left_anti")

@@ -2,8 +2,10 @@
 
 Re-delivered copies arrive days or weeks after the original, so exact
 deduplication needs every key ever seen. Rather than hold that in executor
-memory, each micro-batch anti-joins against the keys stored by earlier
-batches (:mod:`callweave.streaming.batches`) and writes only what is new.
+memory, each micro-batch checks its keys against those stored by earlier
+batches (:func:`callweave.streaming.batches.unseen`, which broadcasts the
+batch's keys under a counted bound so the history is scanned, not shuffled)
+and writes only what is new.
 Aggregates are stored as per-batch deltas and summed when read, so no late
 row is ever dropped and a restarted batch replaces its own deltas.
 """
@@ -19,7 +21,7 @@ from callweave.operators.calls import rule_a_edges
 from callweave.plans.activity import directed_calls, monthly_usage_of
 from callweave.session import run_folder
 from callweave.sources.tables import stream_table
-from callweave.streaming.batches import earlier_batches, read_batches, run_available, write_batch
+from callweave.streaming.batches import earlier_batches, read_batches, run_available, unseen, write_batch
 
 EDGE_SCHEMA = "src BIGINT, dst BIGINT, first_seen TIMESTAMP_NTZ"
 DEGREE_DELTA_SCHEMA = "id BIGINT, d_in BIGINT, d_out BIGINT"
@@ -40,9 +42,7 @@ def maintain_call_edges(spark: SparkSession, records: DataFrame, out: str) -> No
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = rule_a_edges(batch, keep=["ingest_ts"]).groupBy("src", "dst") \
             .agg(F.min("ingest_ts").alias("first_seen"))
-        before = earlier_batches(spark, edges_path, batch_id)
-        if before is not None:
-            new = new.join(before.select("src", "dst"), ["src", "dst"], "left_anti")
+        new = unseen(new, earlier_batches(spark, edges_path, batch_id), ["src", "dst"])
         write_batch(new, edges_path, batch_id)
         stored = spark.read.parquet(edges_path).where(F.col("batch_id") == batch_id)
         deltas = stored.select(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")) \
@@ -58,10 +58,7 @@ def maintain_monthly_usage(spark: SparkSession, records: DataFrame, out: str) ->
     seen_path, deltas_path = os.path.join(out, "seen_calls"), os.path.join(out, "usage_deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["call_id"])
-        before = earlier_batches(spark, seen_path, batch_id)
-        if before is not None:
-            fresh = fresh.join(before.select("call_id"), "call_id", "left_anti")
+        fresh = unseen(batch.dropDuplicates(["call_id"]), earlier_batches(spark, seen_path, batch_id), ["call_id"])
         write_batch(fresh, seen_path, batch_id)
         stored = spark.read.parquet(seen_path).where(F.col("batch_id") == batch_id).drop("batch_id")
         write_batch(monthly_usage_of(directed_calls(stored)), deltas_path, batch_id)

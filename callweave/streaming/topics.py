@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callweave.functions.text import is_valid_utf8, utf8_text
 from callweave.session import run_folder
-from callweave.streaming.batches import earlier_batches, read_batches, run_available, write_batch
+from callweave.streaming.batches import earlier_batches, read_batches, run_available, unseen, write_batch
 from callweave.streaming.sources import topic_stream
 
 TOPICS = ("call_lines", "call_events")
@@ -77,13 +77,12 @@ def ingest_call_events(spark: SparkSession, records: DataFrame, out: str) -> Dat
     calls_path, bad_path = os.path.join(out, "calls"), os.path.join(out, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         good, bad = parse_call_events(batch)
-        good = good.dropDuplicates(["call_id"])
-        before = earlier_batches(spark, calls_path, batch_id)
-        if before is not None:
-            good = good.join(before.select("call_id"), "call_id", "left_anti")
+        good = unseen(good.dropDuplicates(["call_id"]), earlier_batches(spark, calls_path, batch_id), ["call_id"])
         write_batch(good, calls_path, batch_id)
         write_batch(bad, bad_path, batch_id)
+        batch.unpersist()
 
     q = records.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out, "_checkpoint")) \
         .trigger(availableNow=True).start()

@@ -105,3 +105,18 @@ def test_call_line_and_record_consumers_are_exactly_once(spark, data_root, scrat
     assert lines.select("partition", "offset").distinct().count() == lines.count()
     bad = spark.read.parquet(os.path.join(scratch, "l", "quarantine"))
     assert lines.count() + bad.count() == total.where("topic = 'call_lines'").count()
+
+
+def test_unseen_same_rows_with_and_without_broadcast(spark):
+    from callweave.streaming.batches import unseen
+    new = spark.createDataFrame([(1, 2, "a"), (3, 4, "b"), (5, 6, "c")], "src bigint, dst bigint, x string")
+    stored = spark.createDataFrame([(3, 4, 0), (3, 4, 1), (7, 8, 0)], "src bigint, dst bigint, batch_id bigint")
+    small = sorted(tuple(r) for r in unseen(new, stored, ["src", "dst"]).collect())
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = sorted(tuple(r) for r in unseen(new, stored, ["src", "dst"]).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert small == plain == [(1, 2, "a"), (5, 6, "c")]
+    assert sorted(tuple(r) for r in unseen(new, None, ["src", "dst"]).collect()) == sorted(tuple(r) for r in new.collect())
