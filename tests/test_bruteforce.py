@@ -7,6 +7,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from callweave.plans import cell_store, documents, reports
 
@@ -181,3 +182,21 @@ def test_dump_collection_round_trip(spark, data_root, scale, scratch):
     assert len(rows) == len(bodies)
     for r in rows:
         assert json.loads(r["document"]) == bodies[(r["collection"], r["doc_id"])]
+
+
+def test_report_quarantine_and_copy_merge(spark):
+    # Made-up carrier reports for the test: a report delivered twice, one with
+    # a body cut short, and one without a data_source.
+    good = json.dumps({"code": 1, "data": {"_id": "x", "data_source": [{"account": "a1"}],
+                                            "behavior_check": [{"check_point": "关机情况",
+                                                                "evidence": "近180天内关机7天，连续3天以上关机1次"}]}})
+    rows = [("r1", dt.datetime(2017, 3, 2), good), ("r1", dt.datetime(2017, 3, 1), good),
+            ("r2", dt.datetime(2017, 3, 1), good[:40]), ("r3", dt.datetime(2017, 3, 5), '{"code": 2, "data": {}}')]
+    raw = spark.createDataFrame(rows, "report_id string, received_ts timestamp_ntz, body string")
+    bad = reports.quarantined_reports(raw).collect()
+    assert [(r["report_id"], r["reason"]) for r in bad] == [("r2", "invalid JSON")]
+    u = reports.unique_fields(raw, {"account": F.try_element_at(F.col("r.data.data_source"), F.lit(1))["account"],
+                                    "checks": F.col("r.data.behavior_check")},
+                              reports.report_schema("data_source", "behavior_check"))
+    got = {r["report_id"]: (r["first_received"], r["account"], len(r["checks"] or [])) for r in u.collect()}
+    assert got == {"r1": (dt.datetime(2017, 3, 1), "a1", 1), "r3": (dt.datetime(2017, 3, 5), None, 0)}
