@@ -137,3 +137,11 @@ def test_command_line_lists_and_runs_jobs(data_root, scratch, spark):
     assert "call_triangles" in listed and "rule_a_graph" not in listed
     from callweave.__main__ import jobs
     assert set(listed) == set(jobs())
+
+
+def test_unknown_or_no_seeds_give_no_rows(spark, data_root):
+    from callweave.plans import call_graph
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert call_graph.seed_component_triangles(spark, data_dir, seed=1).count() == 0
+    assert call_graph.seed_component_members(spark, data_dir, seeds=[1, 2]).count() == 0
+    assert call_graph.seed_component_members(spark, data_dir, seeds=[]).count() == 0
