@@ -101,10 +101,13 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
         while not frontier.where(sending).isEmpty():
             if rounds >= max_rounds:
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+            planned = []
             for _ in range(max(1, rounds_per_check)):
                 frontier = one_round(frontier)
+                planned.append(frontier)
                 rounds += 1
             frontier = cut_lineage(frontier)
+            pending.extend(p.select("id", "delta") for p in planned[:-1])
             pending.append(frontier.select("id", "delta"))
             if len(pending) >= fold_every:
                 acc, pending = fold(acc, pending), []

@@ -198,3 +198,11 @@ def test_positions_keep_null_groups(spark):
     df = spark.createDataFrame([(None, 3), (None, 1), (1, 2), (1, 5)], "g int, id int")
     got = sorted((r["g"] is None, r["id"], r["position"]) for r in positions(df, ["g"], [F.col("id").asc()]).collect())
     assert got == [(False, 2, 1), (False, 5, 2), (True, 1, 1), (True, 3, 2)]
+
+
+def test_pagerank_several_rounds_per_check_is_exact(spark):
+    edges = [(i, (i * 5 + 1) % 30) for i in range(30)] + [(i, (i + 2) % 30) for i in range(0, 30, 3)]
+    g = _graph(spark, edges)
+    got = {r["id"]: r["rank"] for r in delta_pagerank(g.edges, g.vertices, tol=0.001, rounds_per_check=3).collect()}
+    exp = _brute_pagerank(edges, 0.001)
+    assert set(got) == set(exp) and all(abs(got[v] - exp[v]) < 1e-9 for v in exp)
