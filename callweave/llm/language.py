@@ -120,18 +120,18 @@ def _calibrated(model: Model, rows: list[tuple[str, np.ndarray, np.ndarray]], la
     return model._replace(sharpness=float(sharpness), least_confidence=least)
 
 
-def learn(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
+def learn(labelled: DataFrame, key: str = "doc_id", per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     """A model of the ``lang`` of ``text``, from about ``per_language`` rows of each language.
 
-    Rows are chosen by a hash of the text. The driver receives one number per
+    Rows are chosen by a hash of ``key``. The driver receives one number per
     subword bucket of each chosen text, so long texts stay bounded too.
     """
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(key, "lang", "text")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return train([])
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.where(draw < F.element_at(shares, F.col("lang"))).withColumn("text", F.lower("text"))
     counted = sample.mapInArrow(_bucket_counts, "lang string, buckets array<int>, counts array<int>").toArrow()
     return train(sorted(((r["lang"], r["buckets"], r["counts"]) for r in counted.to_pylist()), key=str))
