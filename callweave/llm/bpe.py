@@ -20,6 +20,7 @@ import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType
 
 from callweave.sources.tables import table_path
 
@@ -172,7 +173,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in names] + [pa.array(ids, pa.list_(pa.int32()))], [*names, "token_ids"])
 
-    schema = docs.select(*names).schema.add("token_ids", "array<int>")
+    schema = docs.select(*names).schema.add("token_ids", ArrayType(IntegerType()))
     return docs.select(*names, "text").mapInArrow(encode, schema)
 
 

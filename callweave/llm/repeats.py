@@ -26,7 +26,7 @@ MINIMISER = 4
 BUCKET_BYTES = 8 << 20
 
 _CODEC = pa.Codec("zstd", 3)
-_PIECES = "bucket int, ids binary, starts binary, counts binary, offsets binary, text binary, raw bigint"
+_PIECES = "bucket int, settled boolean, n int, packed binary, raw bigint"
 _SPANS = "doc_id bigint, start int, n int"
 
 
@@ -64,9 +64,18 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins, np.diff(np.append(begins, len(breaks)))
 
 
-def _row(bucket: int, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, offsets: np.ndarray, text: bytes) -> tuple:
-    packed = (a.astype(t).tobytes() for a, t in ((ids, np.int64), (starts, np.int32), (counts, np.int32), (offsets, np.int32)))
-    return (bucket, *packed, _CODEC.compress(text, asbytes=True), len(text))
+def _row(bucket: int, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text: bytes | None = None) -> tuple:
+    """One compressed row: ids as steps, first words, and bytes of text (without text: windows) per piece."""
+    steps = np.diff(ids, prepend=0)
+    raw = b"".join((steps.astype(np.int64).tobytes(), starts.astype(np.int32).tobytes(), sizes.astype(np.int32).tobytes(), text or b""))
+    return bucket, text is None, len(ids), _CODEC.compress(raw, asbytes=True), len(raw)
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, first words, sizes and text of the pieces in a row."""
+    n, raw = row["n"], np.frombuffer(_CODEC.decompress(row["packed"], row["raw"], asbytes=True), np.uint8)
+    steps, starts, sizes, text = np.split(raw, [8 * n, 12 * n, 16 * n])
+    return np.cumsum(steps.view(np.int64)), starts.view(np.int32), sizes.view(np.int32), text
 
 
 def _pack(block: Block, ids: np.ndarray, buckets: int) -> Iterator[tuple]:
@@ -92,7 +101,7 @@ def _pack(block: Block, ids: np.ndarray, buckets: int) -> Iterator[tuple]:
     if len(settled):
         first, count = _runs(np.append(True, np.diff(at[settled]) != 1))
         first = settled[first]
-        yield _row(int(least[first[0]] % np.uint64(buckets)), ids[first], starts[first], count, np.empty(0), b"")
+        yield _row(int(least[first[0]] % np.uint64(buckets)), ids[first], starts[first], count)
 
     fresh = np.flatnonzero(~late)
     if len(fresh):
@@ -106,8 +115,7 @@ def _pack(block: Block, ids: np.ndarray, buckets: int) -> Iterator[tuple]:
         for g, n in zip(groups.tolist(), sizes.tolist()):
             part = slice(g, g + n)
             pieces = [text[a:b] for a, b in zip(begin[part].tolist(), end[part].tolist())]
-            offsets = np.append(0, np.cumsum(end[part] - begin[part]))
-            yield _row(int(target[g]), ids[first[part]], starts[first[part]], count[part], offsets, b"".join(pieces))
+            yield _row(int(target[g]), ids[first[part]], starts[first[part]], end[part] - begin[part], b"".join(pieces))
 
 
 def _spans(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
@@ -116,20 +124,16 @@ def _spans(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
 
 def _find_repeats(bucket: pa.Table) -> pa.Table:
     """Runs of repeated windows among a bucket's pieces: document, first window and number of windows."""
-    found, data, offsets, ids, starts = [], [], [np.zeros(1, np.int64)], [], []
-    size = 0
-    for r in bucket.to_pylist():
-        piece_ids, piece_starts = np.frombuffer(r["ids"], np.int64), np.frombuffer(r["starts"], np.int32)
-        if not r["raw"]:
-            found.append(_spans(piece_ids, piece_starts, np.frombuffer(r["counts"], np.int32)))
+    found, data, sizes, ids, starts = [], [], [], [], []
+    for row in bucket.to_pylist():
+        piece_ids, piece_starts, piece_sizes, text = _unpack(row)
+        if row["settled"]:
+            found.append(_spans(piece_ids, piece_starts, piece_sizes))
             continue
-        data.append(np.frombuffer(_CODEC.decompress(r["text"], r["raw"], asbytes=True), np.uint8))
-        offsets.append(np.frombuffer(r["offsets"], np.int32)[1:].astype(np.int64) + size)
-        ids.append(piece_ids)
-        starts.append(piece_starts)
-        size += r["raw"]
+        for whole, part in ((ids, piece_ids), (starts, piece_starts), (sizes, piece_sizes), (data, text)):
+            whole.append(part)
     if data:
-        block = Block(0, np.concatenate(data), np.concatenate(offsets))
+        block = Block(0, np.concatenate(data), np.append(0, np.cumsum(np.concatenate(sizes), dtype=np.int64)))
         ids, starts = np.concatenate(ids), np.concatenate(starts).astype(np.int64)
         words = split_words(block)
         keys = hash_windows(hash_words(block.data, words), WINDOW)
@@ -156,7 +160,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in _PIECES.split(", ")]
-        types = [pa.int32(), *[pa.binary()] * 5, pa.int64()]
+        types = [pa.int32(), pa.bool_(), pa.int32(), pa.binary(), pa.int64()]
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 ids = batch.column("doc_id").slice(block.first, len(block.offsets) - 1).to_numpy(zero_copy_only=False)
