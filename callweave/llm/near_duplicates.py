@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callweave.llm.words import Block, hash_windows, hash_words, mix, split_words, text_blocks
@@ -27,6 +27,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Two texts with a similarity of 0.8 miss each other in all bands with a chance of 3 in 100,000.
 BANDS, BAND_ROWS = 20, 4
+#: Texts of a bucket that are compared with the others: one at first, then so many times more in each round.
+MORE_LEADS = 64
 
 _STEP, _PLACE = np.uint64(0xD1342543DE82EF95), np.uint64(0xAF251AF3B0F025B5)
 
@@ -145,33 +147,39 @@ def _alike(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (``src``, ``dst``) that connect all similar texts sharing a bucket.
+def _connect(members: DataFrame, sets: DataFrame) -> DataFrame | None:
+    """``id`` and ``component`` of the texts with a similar one in one of their buckets; None if there are none.
 
-    ``members`` holds ``bucket`` and ``id``. In each round the lowest id of a
-    bucket is compared with all others there and then leaves it. Texts that are
-    connected by now need no comparison, and a bucket is done when what is left in
-    it is connected. So a large group of near copies costs one comparison per text
-    rather than one per pair, and still no similar pair stays apart.
+    ``members`` holds ``bucket``, ``id`` and a first ``label``, the id. In each round
+    a few texts of a bucket, the leads, are compared with all others there and
+    then leave it. Texts that are connected by now need no comparison, and a bucket
+    is done when all that is left in it is connected. Leads come from outside the
+    bucket's largest connected group. So a large group of near copies costs one
+    comparison per text rather than one per pair, and still no similar pair in a
+    bucket stays apart.
     """
-    links = None
+    links = labels = None
+    leads_at_once = 1
     while True:
-        grouped = members.groupBy("bucket")
-        leads = cut_lineage(grouped.agg(F.min("id").alias("lead"), F.min("label").alias("low"), F.max("label").alias("high"))
-                            .where("low < high").select("bucket", "lead"))
+        groups = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket") \
+            .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+        members = cut_lineage(members.join(cut_lineage(groups.where("groups > 1").drop("groups")), "bucket"))
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
+        leads = cut_lineage(members.where("label <> largest").withColumn("turn", turn).where(F.col("turn") <= leads_at_once)
+                            .select("bucket", F.col("id").alias("lead"), F.col("label").alias("lead_label")))
         if leads.isEmpty():
-            return links
-        members = cut_lineage(members.join(leads, "bucket"))
-        labels_of_leads = members.where("id = lead").select("bucket", F.col("label").alias("lead_label"))
-        pairs = members.where("id > lead").join(labels_of_leads, "bucket").where("label <> lead_label") \
-            .select(F.col("id").alias("src"), F.col("lead").alias("dst")).distinct()
+            return labels
+        pairs = members.join(leads, "bucket").where("label <> lead_label") \
+            .select(F.least("id", "lead").alias("src"), F.greatest("id", "lead").alias("dst")).distinct()
         both = pairs.join(sets.select(F.col("id").alias("src"), F.col("grams").alias("a")), "src") \
             .join(sets.select(F.col("id").alias("dst"), F.col("grams").alias("b")), "dst").select("src", "dst", "a", "b")
-        found = cut_lineage(both.mapInArrow(_alike, "src bigint, dst bigint"))
-        links = found if links is None else cut_lineage(links.unionByName(found))
-        labels = component_labels(links).withColumnRenamed("component", "new")
-        members = members.where("id > lead").select("bucket", "id").join(labels, "id", "left") \
-            .select("bucket", "id", F.coalesce("new", "id").alias("label"))
+        found = both.mapInArrow(_alike, "src bigint, dst bigint")
+        links = cut_lineage(found if links is None else found.unionByName(links))
+        labels = cut_lineage(component_labels(links))
+        gone = leads.select("bucket", F.col("lead").alias("id"))
+        members = members.select("bucket", "id").join(gone, ["bucket", "id"], "left_anti").join(labels, "id", "left") \
+            .select("bucket", "id", F.coalesce("component", "id").alias("label"))
+        leads_at_once *= MORE_LEADS
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -193,10 +201,10 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     met = members.select("id").distinct()
     sets = cut_lineage(texts.select("id", "text").join(met, "id").mapInArrow(_shingle_sets, "id bigint, grams binary"))
 
-    links = _links(members, sets)
-    firsts = copies.withColumn("class_id", F.col("first"))
-    if links is not None:
-        firsts = copies.join(component_labels(links), F.col("first") == F.col("id"), "left") \
+    labels = _connect(members, sets)
+    firsts = copies.select("digest", F.col("first").alias("class_id"))
+    if labels is not None:
+        firsts = copies.join(labels, F.col("first") == F.col("id"), "left") \
             .select("digest", F.coalesce("component", "first").alias("class_id"))
     classes = signed.select("id", "digest").join(cut_lineage(firsts), "digest").select("id", "class_id")
     alone = docs.where(F.col("text").isNull() | F.col(key).isNull()) \
