@@ -5,8 +5,10 @@ into the ranges (0, 1], (1, 2], (2, 4], ... and each range emits the points of a
 Poisson process of its own, thinned to the part that the weight covers. A
 signature keeps the earliest point that falls on each register, so two texts
 agree on a register with a chance equal to their weighted Jaccard similarity
-(Ertl, "BagMinHash", KDD 2018). Texts that agree on a whole band of registers are
-compared by exact multiset overlap.
+(Ertl, "BagMinHash", KDD 2018). Texts that agree on a whole band of registers meet
+in a bucket and are compared: all of them with the bucket's most central text, and
+those that this leaves apart with each other, first by longer signatures. A link
+needs an exact multiset overlap.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.llm.words import Block, hash_windows, hash_words, mix, split_words, text_blocks
@@ -27,8 +29,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Two texts with a similarity of 0.8 miss each other in all bands with a chance of 3 in 100,000.
 BANDS, BAND_ROWS = 20, 4
-#: Texts of a bucket that are compared with the others: one at first, then so many times more in each round.
-MORE_LEADS = 64
+#: Registers of the longer signature, one byte each. Texts with a similarity of 0.8 agree on less than the
+#: least agreement with a chance of 3 in 100,000.
+SKETCH, LEAST_AGREEMENT = 1024, 0.75
+#: Texts of one bucket that are held together.
+BLOCK_ROWS = 256
 
 _STEP, _PLACE = np.uint64(0xD1342543DE82EF95), np.uint64(0xAF251AF3B0F025B5)
 
@@ -120,25 +125,28 @@ def _bands(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's multiset of shingles as a set: the k-th copy of a run counts as a run of its own."""
+    """Each text's longer signature, and its multiset of shingles as a set: the k-th copy of a run is a run of its own.
+
+    Runs are told apart by 32 bits, ample between two texts.
+    """
     for batch in texts:
         for block in text_blocks(batch.column("text")):
-            grams, rows = shingles(block)
+            (grams, rows), n = shingles(block), len(block.offsets) - 1
+            sketches = mix(signatures(grams, rows, n, SKETCH).view(np.uint64)).astype(np.uint8)
             order, begins, sizes = _counted(grams, rows)
             copy = np.arange(len(grams)) - np.repeat(begins, sizes)
-            tagged, rows = mix(grams[order] + copy.astype(np.uint64) * _STEP), rows[order]
-            by_row = np.argsort(rows, kind="stable")
-            n = len(block.offsets) - 1
-            sets = np.split(tagged[by_row], np.cumsum(np.bincount(rows, minlength=n))[:-1])
+            tagged, rows = mix(grams[order] + copy.astype(np.uint64) * _STEP).astype(np.uint32), rows[order]
+            sets = np.split(tagged[np.argsort(rows, kind="stable")], np.cumsum(np.bincount(rows, minlength=n))[:-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(block.first, n), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "grams"])
+                [batch.column("id").slice(block.first, n), pa.array([x.tobytes() for x in sketches], pa.binary()),
+                 pa.array([x.tobytes() for x in sets], pa.binary())], ["id", "sketch", "grams"])
 
 
 def _alike(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
         keep = []
         for a, b in zip(batch.column("a"), batch.column("b")):
-            a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+            a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
             if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
                 keep.append(False)
                 continue
@@ -147,39 +155,56 @@ def _alike(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _connect(members: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """``id`` and ``component`` of the texts with a similar one in one of their buckets; None if there are none.
-
-    ``members`` holds ``bucket``, ``id`` and a first ``label``, the id. In each round
-    a few texts of a bucket, the leads, are compared with all others there and
-    then leave it. Texts that are connected by now need no comparison, and a bucket
-    is done when all that is left in it is connected. Leads come from outside the
-    bucket's largest connected group. So a large group of near copies costs one
-    comparison per text rather than one per pair, and still no similar pair in a
-    bucket stays apart.
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (``src``, ``dst``) whose multisets overlap enough."""
+    both = pairs.join(sets.select(F.col("id").alias("src"), F.col("grams").alias("a")), "src") \
+        .join(sets.select(F.col("id").alias("dst"), F.col("grams").alias("b")), "dst").select("src", "dst", "a", "b")
+    return cut_lineage(both.mapInArrow(_alike, "src bigint, dst bigint"))
+
+
+def _close_pairs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs from two blocks of a bucket that are not connected yet and whose longer signatures agree."""
+    for batch in blocks:
+        src, dst = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for r in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
+            (ids, labels, points), (ids_b, labels_b, points_b) = (
+                (np.array([x["id"] for x in side]), np.array([x["label"] for x in side]),
+                 np.frombuffer(b"".join(x["sketch"] for x in side), np.uint8).reshape(-1, SKETCH)) for side in (r["a"], r["b"]))
+            for i, label, own in zip(ids, labels, points):
+                apart = np.flatnonzero(labels_b != label)
+                near = apart[(points_b[apart] == own).sum(1) >= LEAST_AGREEMENT * SKETCH]
+                src.append(np.minimum(i, ids_b[near]))
+                dst.append(np.maximum(i, ids_b[near]))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
+
+
+def _connect(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the texts with a similar one in one of their buckets.
+
+    ``members`` holds ``bucket``, its size ``n``, and ``id``. A group of near copies
+    mostly shares its buckets, and the text that meets most others is closest to
+    what they were copied from. Comparing each bucket with that text connects
+    the group at one comparison per text. What stays apart from it is compared
+    with everything else in the bucket, block by block, so no similar pair
+    in a bucket is missed.
     """
-    links = labels = None
-    leads_at_once = 1
-    while True:
-        groups = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket") \
-            .agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-        members = cut_lineage(members.join(cut_lineage(groups.where("groups > 1").drop("groups")), "bucket"))
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("id"))
-        leads = cut_lineage(members.where("label <> largest").withColumn("turn", turn).where(F.col("turn") <= leads_at_once)
-                            .select("bucket", F.col("id").alias("lead"), F.col("label").alias("lead_label")))
-        if leads.isEmpty():
-            return labels
-        pairs = members.join(leads, "bucket").where("label <> lead_label") \
-            .select(F.least("id", "lead").alias("src"), F.greatest("id", "lead").alias("dst")).distinct()
-        both = pairs.join(sets.select(F.col("id").alias("src"), F.col("grams").alias("a")), "src") \
-            .join(sets.select(F.col("id").alias("dst"), F.col("grams").alias("b")), "dst").select("src", "dst", "a", "b")
-        found = both.mapInArrow(_alike, "src bigint, dst bigint")
-        links = cut_lineage(found if links is None else found.unionByName(links))
-        labels = cut_lineage(component_labels(links))
-        gone = leads.select("bucket", F.col("lead").alias("id"))
-        members = members.select("bucket", "id").join(gone, ["bucket", "id"], "left_anti").join(labels, "id", "left") \
-            .select("bucket", "id", F.coalesce("component", "id").alias("label"))
-        leads_at_once *= MORE_LEADS
+    central = members.groupBy("id").agg(F.sum("n").alias("met"))
+    members = cut_lineage(members.join(cut_lineage(central), "id"))
+    leads = cut_lineage(members.groupBy("bucket").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("lead")))
+    pairs = members.join(leads, "bucket").where("id <> lead") \
+        .select(F.least("id", "lead").alias("src"), F.greatest("id", "lead").alias("dst")).distinct()
+    links = _links(pairs, sets)
+
+    labelled = cut_lineage(members.join(cut_lineage(component_labels(links)), "id", "left")
+                           .select("bucket", "n", "id", F.coalesce("component", "id").alias("label")))
+    apart = cut_lineage(labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                        .where("low < high").select("bucket"))
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS)).alias("block")
+    blocks = cut_lineage(labelled.join(apart, "bucket").join(sets.select("id", "sketch"), "id")
+                         .groupBy("bucket", block).agg(F.collect_list(F.struct("id", "label", "sketch")).alias("rows")))
+    a, b = blocks.select("bucket", "block", F.col("rows").alias("a")), blocks.select("bucket", F.col("block").alias("other"), F.col("rows").alias("b"))
+    close = a.join(b, "bucket").where("block <= other").select("a", "b").mapInArrow(_close_pairs, "src bigint, dst bigint").distinct()
+    return component_labels(links.unionByName(_links(close, sets)))
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -196,16 +221,12 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     copies = cut_lineage(signed.groupBy("digest").agg(F.min("id").alias("first")))
     distinct = signed.join(copies.select(F.col("first").alias("id")), "id")
     members = cut_lineage(distinct.select("id", F.explode("bands").alias("bucket")))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = cut_lineage(members.join(cut_lineage(shared), "bucket").select("bucket", "id", F.col("id").alias("label")))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = cut_lineage(members.join(cut_lineage(shared), "bucket"))
     met = members.select("id").distinct()
-    sets = cut_lineage(texts.select("id", "text").join(met, "id").mapInArrow(_shingle_sets, "id bigint, grams binary"))
-
-    labels = _connect(members, sets)
-    firsts = copies.select("digest", F.col("first").alias("class_id"))
-    if labels is not None:
-        firsts = copies.join(labels, F.col("first") == F.col("id"), "left") \
-            .select("digest", F.coalesce("component", "first").alias("class_id"))
+    sets = cut_lineage(texts.select("id", "text").join(met, "id").mapInArrow(_shingle_sets, "id bigint, sketch binary, grams binary"))
+    firsts = copies.join(_connect(members, sets), F.col("first") == F.col("id"), "left") \
+        .select("digest", F.coalesce("component", "first").alias("class_id"))
     classes = signed.select("id", "digest").join(cut_lineage(firsts), "digest").select("id", "class_id")
     alone = docs.where(F.col("text").isNull() | F.col(key).isNull()) \
         .select(F.col(key).cast("bigint").alias("id"), F.col(key).cast("bigint").alias("class_id"))

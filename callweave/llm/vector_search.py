@@ -81,25 +81,24 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _list_blocks(vectors: DataFrame, index: Index) -> DataFrame:
-    """The vectors (``id``, ``vector``) packed by list, at most ``BLOCK_ROWS`` to a row."""
+    """The vectors (``id``, ``vector``) packed by list, about ``BLOCK_ROWS`` to a row.
+
+    A list longer than that is dealt over several rows, so no list is too long for a task.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(index)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            ids, data = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
-            nearest = _distances(data, shared.value.centres).argmin(1)
-            rows = []
-            for place in np.unique(nearest):
-                own = np.flatnonzero(nearest == place)
-                rows += [(int(place), len(b), ids[b].tobytes(), data[b].tobytes())
-                         for b in np.array_split(own, -(-len(own) // BLOCK_ROWS))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                ["list", "n", "ids", "data"])
+            if len(batch):
+                data = _matrix(batch.column("vector"))
+                places = _distances(data, shared.value.centres).argmin(1).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(places), batch.column("id"), pa.array([v.tobytes() for v in data], pa.binary())], ["list", "id", "data"])
 
-    return vectors.mapInArrow(deal, "list int, n int, ids binary, data binary")
+    dealt = cut_lineage(vectors.mapInArrow(deal, "list int, id bigint, data binary"))
+    sizes = F.broadcast(dealt.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")))
+    return dealt.join(sizes, "list").groupBy("list", F.pmod(F.xxhash64("id"), "blocks").alias("block")) \
+        .agg(F.count(F.lit(1)).alias("n"), F.collect_list(F.struct("id", "data")).alias("rows"))
 
 
 def _query_packs(queries: DataFrame, index: Index, sizes: np.ndarray, k: int) -> DataFrame:
@@ -180,8 +179,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
-                ids, query_ids = np.frombuffer(r["ids"], np.int64), np.frombuffer(r["query_ids"], np.int64)
-                block = np.frombuffer(r["data"], np.float64).reshape(len(ids), -1)
+                ids, query_ids = np.array([x["id"] for x in r["rows"]]), np.frombuffer(r["query_ids"], np.int64)
+                block = np.frombuffer(b"".join(x["data"] for x in r["rows"]), np.float64).reshape(len(ids), -1)
                 own = np.frombuffer(r["queries"], np.float64).reshape(len(query_ids), -1)
                 turned_block, turned = block @ shared.value, own @ shared.value
                 found = [scan(q, t, turned_block, block, ids, k + 1) for q, t in zip(own, turned)]
@@ -190,7 +189,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
                     pa.array(ids[np.concatenate([p for p, _ in found])]),
                     pa.array(np.concatenate([d for _, d in found]))], ["query_id", "vec_id", "score"])
 
-    found = blocks.join(packs, "list").select("ids", "data", "query_ids", "queries") \
+    found = blocks.join(packs, "list").select("rows", "query_ids", "queries") \
         .mapInArrow(search, "query_id bigint, vec_id bigint, score double").where("vec_id <> query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
