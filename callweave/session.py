@@ -78,6 +78,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder stands at ``path``, in any store that Spark reads."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run.
 
@@ -92,9 +98,10 @@ def bucketed_table(df: DataFrame, keys: list[str], buckets: int, path: str) -> t
     """Write ``df`` as a table bucketed by ``keys`` at ``path``; return it and its name.
 
     Joins on exactly ``keys`` then shuffle only the other side, so a table
-    joined once per round of a loop is partitioned once, not every round.
+    joined once per round of a loop is partitioned once, not every round. The
+    rows are dealt by the keys first, so each bucket is one file.
     """
     spark = df.sparkSession
     name = f"callweave_{uuid.uuid4().hex}"
-    df.write.format("parquet").bucketBy(buckets, *keys).option("path", path).saveAsTable(name)
+    df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).option("path", path).saveAsTable(name)
     return spark.table(name), name

@@ -33,15 +33,6 @@ def write_tuple_text(df: DataFrame, path: str, line_col: str, partition_by: str
         df.select(line_col).write.mode(mode).text(path)
 
 
-def write_json_lines(df: DataFrame, path: str, max_records_per_file: int | None = None,
-                     mode: str = "errorifexists") -> None:
-    """One JSON document per line; ``max_records_per_file`` bounds file size."""
-    writer = df.write.mode(mode)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.text(path) if df.columns == ["value"] else writer.json(path)
-
-
 def write_text_files(df: DataFrame, path: str, n_files: int, mode: str = "append") -> None:
     """Lines of ``value`` into exactly ``n_files`` text files (fewer if there are fewer rows)."""
     df.select(F.col("value")).repartition(n_files).write.mode(mode).text(path)

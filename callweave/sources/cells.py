@@ -19,18 +19,18 @@ from callweave.functions.text import utf8_text
 CALL_QUALIFIERS = ("cell_phone", "other_cell_phone", "init_type", "start_time", "duration")
 
 
-def newest_cells(cells: DataFrame, wanted: dict[str, tuple[str, ...]]) -> DataFrame:
+def newest_cells(cells: DataFrame, wanted: dict[str, tuple[str, ...]], all_rows: bool = False) -> DataFrame:
     """``row_key`` plus one text column per wanted ``family:qualifier``.
 
     ``wanted`` maps a family to its qualifiers. Columns are named by
     qualifier (qualifiers must be unique across families). Values are
     decoded as UTF-8 with malformed bytes replaced by U+FFFD; a missing cell
-    is NULL.
+    is NULL. Rows without any wanted cell are left out, unless ``all_rows``.
     """
     cond = F.lit(False)
     for fam, quals in wanted.items():
         cond = cond | ((F.col("family") == F.lit(fam)) & F.col("qualifier").isin(*quals))
-    picked = cells.where(cond).select("row_key", "family", "qualifier", "version", "value")
+    picked = (cells if all_rows else cells.where(cond)).select("row_key", "family", "qualifier", "version", "value")
     aggs = []
     for fam, quals in wanted.items():
         for q in quals:
@@ -47,7 +47,7 @@ def call_rows(cells: DataFrame) -> DataFrame:
 
 def typed_calls(cells: DataFrame) -> DataFrame:
     """One typed row per call: numbers, label, start time, duration and source."""
-    wide = newest_cells(cells, {"basic": CALL_QUALIFIERS, "meta": ("src",)})
+    wide = newest_cells(cells, {"basic": CALL_QUALIFIERS, "meta": ("src",)}, all_rows=True)
     return wide.select(
         "row_key", "cell_phone", "other_cell_phone", "init_type",
         F.try_to_timestamp("start_time", F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("start_time"),

@@ -22,6 +22,7 @@ PROFILE_DOCS_SCHEMA = "collection STRING, doc_id STRING, body STRING, updated_ts
 TOPIC_RECORDS_SCHEMA = (
     "topic STRING, `partition` INT, `offset` BIGINT, key BINARY, value BINARY, event_ts TIMESTAMP_NTZ")
 CARRIER_REPORTS_SCHEMA = "report_id STRING, received_ts TIMESTAMP_NTZ, body STRING"
+REPORT_INBOX_SCHEMA = CARRIER_REPORTS_SCHEMA
 
 SCHEMAS = {
     "call_records": CALL_RECORDS_SCHEMA,
@@ -32,6 +33,7 @@ SCHEMAS = {
     "profile_docs": PROFILE_DOCS_SCHEMA,
     "topic_records": TOPIC_RECORDS_SCHEMA,
     "carrier_reports": CARRIER_REPORTS_SCHEMA,
+    "report_inbox": REPORT_INBOX_SCHEMA,
 }
 
 
@@ -47,10 +49,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One raw table of ``data_dir`` as a streaming source.
 
-    New Parquet files that match the table's name are picked up as they land;
+    The table may be one file, a folder of part files, or several of either
+    whose names begin with the table's. New files are picked up as they land;
     ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")

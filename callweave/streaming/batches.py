@@ -1,18 +1,26 @@
-"""Idempotent micro-batch tables for ``foreachBatch`` sinks.
+"""Micro-batch tables for ``foreachBatch`` sinks, and state that outgrows memory.
 
 Each micro-batch writes its rows into its own ``batch_id`` partition with
-dynamic partition overwrite, so a batch re-run after a failure replaces its
-earlier attempt instead of adding to it. Jobs that deduplicate against what
-is already stored compare only with *earlier* batches, so a re-run computes
-exactly the same rows. State therefore lives in distributed storage and
-grows with the data, not in executor memory.
+dynamic partition overwrite, so a batch that runs again after a failure replaces
+its earlier attempt instead of adding to it.
+
+What a job must remember, such as the keys it has seen, is kept by Spark in a
+RocksDB state store: on local disk, saved to the streaming checkpoint, and looked
+up by key.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from callweave.session import path_exists
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -21,20 +29,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``; None when nothing is stored yet."""
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
-    except AnalysisException:
-        return None
-
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All stored rows without the batch column; empty with ``schema`` if none."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except AnalysisException:
+def read_batches(spark: SparkSession, path: str, schema: str, batch_id: int | None = None) -> DataFrame:
+    """Stored rows without the batch column, of one batch or of all; empty if there are none yet."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path)
+    return (rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)).drop("batch_id")
 
 
 def run_available(query) -> None:
@@ -44,27 +44,13 @@ def run_available(query) -> None:
         raise query.exception()
 
 
-# Upper bound of the in-memory size of one key row, used to bound a broadcast
-# of a micro-batch's keys from their count.
-KEY_ROW_BYTES = 64
-
-
-def unseen(new: DataFrame, stored: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Rows of ``new`` whose ``keys`` do not occur in ``stored``.
-
-    A micro-batch is small next to the history it is checked against. When
-    the batch's distinct keys are provably below the broadcast threshold
-    (counted, not guessed), they are broadcast and the stored keys are only
-    scanned and semi-joined; the history is never shuffled. Otherwise this is
-    a plain anti-join.
-    """
-    if stored is None:
-        return new
-    spark = new.sparkSession
-    batch_keys = new.select(*keys).distinct()
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("bB")
-    limit = int(threshold) if threshold.lstrip("-").isdigit() else -1
-    if 0 < limit and batch_keys.count() * KEY_ROW_BYTES <= limit:
-        seen = stored.select(*keys).join(F.broadcast(batch_keys), keys, "left_semi").distinct()
-        return new.join(seen, keys, "left_anti")
-    return new.join(stored.select(*keys), keys, "left_anti")
+def start_stateful(rows: DataFrame, handle: Callable[[DataFrame, int], None], out: str) -> None:
+    """Run a query with state over all rows that are there, passing what changed to ``handle``."""
+    conf = rows.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        run_available(rows.writeStream.outputMode("update").foreachBatch(handle)
+                      .option("checkpointLocation", os.path.join(out, "_checkpoint")).trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE, before)

@@ -1,11 +1,9 @@
 """Streaming call-graph and usage jobs over call records arriving as a stream.
 
 Re-delivered copies arrive days or weeks after the original, so exact
-deduplication needs every key ever seen. Rather than hold that in executor
-memory, each micro-batch checks its keys against those stored by earlier
-batches (:func:`callweave.streaming.batches.unseen`, which broadcasts the
-batch's keys under a counted bound so the history is scanned, not shuffled)
-and writes only what is new.
+deduplication needs every key ever seen. Spark's state store on disk keeps
+them (:func:`callweave.streaming.batches.start_stateful`): a micro-batch looks
+up its own keys and never reads the history again.
 Aggregates are stored as per-batch deltas and summed when read, so no late
 row is ever dropped and a restarted batch replaces its own deltas.
 """
@@ -21,7 +19,7 @@ from callweave.operators.calls import rule_a_edges
 from callweave.plans.activity import directed_calls, monthly_usage_of
 from callweave.session import run_folder
 from callweave.sources.tables import stream_table
-from callweave.streaming.batches import earlier_batches, read_batches, run_available, unseen, write_batch
+from callweave.streaming.batches import read_batches, start_stateful, write_batch
 
 EDGE_SCHEMA = "src BIGINT, dst BIGINT, first_seen TIMESTAMP_NTZ"
 DEGREE_DELTA_SCHEMA = "id BIGINT, d_in BIGINT, d_out BIGINT"
@@ -29,41 +27,33 @@ USAGE_DELTA_SCHEMA = ("subscriber STRING, month STRING, call_cnt BIGINT, call_in
                       "call_in_time DOUBLE, call_out_time DOUBLE")
 
 
-def _start(records: DataFrame, handle, out: str) -> None:
-    q = records.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out, "_checkpoint")) \
-        .trigger(availableNow=True).start()
-    run_available(q)
-
-
 def maintain_call_edges(spark: SparkSession, records: DataFrame, out: str) -> None:
-    """Keep ``<out>/edges`` (new rule-A edges) and ``<out>/degree_deltas`` current."""
+    """Keep ``<out>/edges`` (new rule-A edges) and ``<out>/degree_deltas`` current.
+
+    State holds when each edge was first seen, by its record's arrival and by
+    the clock of the micro-batch. An edge is new if no earlier batch had it.
+    """
     edges_path, deltas_path = os.path.join(out, "edges"), os.path.join(out, "degree_deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = rule_a_edges(batch, keep=["ingest_ts"]).groupBy("src", "dst") \
-            .agg(F.min("ingest_ts").alias("first_seen"))
-        new = unseen(new, earlier_batches(spark, edges_path, batch_id), ["src", "dst"])
-        write_batch(new, edges_path, batch_id)
-        stored = spark.read.parquet(edges_path).where(F.col("batch_id") == batch_id)
+        write_batch(batch.where("first_batch = last_batch").select("src", "dst", "first_seen"), edges_path, batch_id)
+        stored = read_batches(spark, edges_path, EDGE_SCHEMA, batch_id)
         deltas = stored.select(F.col("src").alias("id"), F.lit(0).alias("i"), F.lit(1).alias("o")) \
             .unionByName(stored.select(F.col("dst").alias("id"), F.lit(1).alias("i"), F.lit(0).alias("o"))) \
             .groupBy("id").agg(F.sum("i").cast("bigint").alias("d_in"), F.sum("o").cast("bigint").alias("d_out"))
         write_batch(deltas, deltas_path, batch_id)
 
-    _start(records, handle, out)
+    edges = rule_a_edges(records, keep=["ingest_ts"]).withColumn("now", F.current_timestamp()).groupBy("src", "dst").agg(
+        F.min("ingest_ts").alias("first_seen"), F.min("now").alias("first_batch"), F.max("now").alias("last_batch"))
+    start_stateful(edges, handle, out)
 
 
 def maintain_monthly_usage(spark: SparkSession, records: DataFrame, out: str) -> None:
-    """Keep ``<out>/seen_calls`` and ``<out>/usage_deltas`` current."""
-    seen_path, deltas_path = os.path.join(out, "seen_calls"), os.path.join(out, "usage_deltas")
-
+    """Keep ``<out>/usage_deltas`` current, counting each call once."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen(batch.dropDuplicates(["call_id"]), earlier_batches(spark, seen_path, batch_id), ["call_id"])
-        write_batch(fresh, seen_path, batch_id)
-        stored = spark.read.parquet(seen_path).where(F.col("batch_id") == batch_id).drop("batch_id")
-        write_batch(monthly_usage_of(directed_calls(stored)), deltas_path, batch_id)
+        write_batch(monthly_usage_of(directed_calls(batch)), os.path.join(out, "usage_deltas"), batch_id)
 
-    _start(records, handle, out)
+    start_stateful(records.dropDuplicates(["call_id"]), handle, out)
 
 
 def streaming_call_edges(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -54,7 +54,9 @@ def text_file_stream(spark: SparkSession, root: str, glob: str | None = "*.txt",
         if archive_dir:
             reader = reader.option("sourceArchiveDir", archive_dir)
     # ``text`` sets ``wholetext`` from its own argument, overriding any option.
-    lines = reader.text(root, wholetext=whole_file).select(F.col("_metadata.file_path").alias("path"), "value")
+    # Spark gives the path as a URI, in which a plus sign is itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = reader.text(root, wholetext=whole_file).select(path.alias("path"), "value")
     if whole_file:
         lines = lines.where(F.col("value") != "")
     return lines

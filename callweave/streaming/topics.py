@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.functions.text import is_valid_utf8, utf8_text
 from callweave.session import run_folder
-from callweave.streaming.batches import earlier_batches, read_batches, run_available, unseen, write_batch
+from callweave.streaming.batches import read_batches, run_available, start_stateful, write_batch
 from callweave.streaming.sources import topic_stream
 
 TOPICS = ("call_lines", "call_events")
@@ -35,23 +35,27 @@ def _to_ts(c) -> F.Column:
     return F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
 
 
-def parse_call_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(good, bad)``: JSON call events with an integer ``call_id``, and the rest."""
+def event_call_id() -> Column:
+    """The ``call_id`` of a JSON call event in ``value``; NULL if it isn't a readable one with an integer id."""
     v = F.try_parse_json(F.col("value").cast("string"))
-    ok_utf8 = is_valid_utf8("value")
     cid = F.try_variant_get(v, "$.call_id", "variant")
-    good_cond = ok_utf8 & v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") \
+    readable = is_valid_utf8("value") & v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") \
         & F.schema_of_variant(cid).isin(*INTEGER_TYPES)
-    tagged = records.withColumn("v", v).withColumn("ok", F.coalesce(good_cond, F.lit(False)))
+    return F.when(readable, F.try_variant_get(v, "$.call_id", "bigint"))
+
+
+def parse_call_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(good, bad)``: JSON call events with an integer ``call_id``, and the rest."""
+    tagged = records.withColumns({"call_id": event_call_id(), "v": F.try_parse_json(F.col("value").cast("string"))})
     dur = F.try_variant_get("v", "$.duration_s", "variant")
-    good = tagged.where("ok").select(
-        F.try_variant_get("v", "$.call_id", "bigint").alias("call_id"),
+    good = tagged.where("call_id IS NOT NULL").select(
+        "call_id",
         *[F.try_variant_get("v", f"$.{n}", "string").alias(n) for n in ("cell_phone", "other_cell_phone", "init_type")],
         _to_ts(F.try_variant_get("v", "$.call_ts", "string")).alias("call_ts"),
         F.when(F.schema_of_variant(dur).isin(*INTEGER_TYPES), F.try_variant_get(dur, "$", "bigint")).alias("duration_s"))
-    bad = tagged.where(~F.col("ok")).select(
+    bad = tagged.where("call_id IS NULL").select(
         "topic", "partition", "offset", F.col("value"),
-        F.when(~ok_utf8, F.lit("not UTF-8")).otherwise(F.lit("not a JSON call event")).alias("reason"))
+        F.when(~is_valid_utf8("value"), F.lit("not UTF-8")).otherwise(F.lit("not a JSON call event")).alias("reason"))
     return good, bad
 
 
@@ -77,16 +81,14 @@ def ingest_call_events(spark: SparkSession, records: DataFrame, out: str) -> Dat
     calls_path, bad_path = os.path.join(out, "calls"), os.path.join(out, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         good, bad = parse_call_events(batch)
-        good = unseen(good.dropDuplicates(["call_id"]), earlier_batches(spark, calls_path, batch_id), ["call_id"])
         write_batch(good, calls_path, batch_id)
         write_batch(bad, bad_path, batch_id)
-        batch.unpersist()
 
-    q = records.writeStream.foreachBatch(handle).option("checkpointLocation", os.path.join(out, "_checkpoint")) \
-        .trigger(availableNow=True).start()
-    run_available(q)
+    # Unreadable events have no id to be copies by; each stands for itself.
+    place = F.when(event_call_id().isNull(), F.struct("topic", "partition", "offset"))
+    once = records.withColumns({"event_id": event_call_id(), "place": place}).dropDuplicates(["event_id", "place"])
+    start_stateful(once.drop("event_id", "place"), handle, out)
     return read_batches(spark, calls_path, CALL_EVENT_SCHEMA)
 
 

@@ -10,7 +10,7 @@ from callweave.plans.call_graph import write_component_results
 from callweave.sinks.tables import append_rows
 from callweave.sources.files import list_file_sizes, read_file_tree
 from callweave.sources.tables import read_table
-from callweave.streaming.files import consume_files, publish_text_files
+from callweave.streaming.files import consume_folder, publish_folder
 
 
 def _write_tree(root, files_):
@@ -90,23 +90,23 @@ def test_publish_lines_and_whole_files(spark, scratch):
     # Made-up call lines for the test.
     _write_tree(scratch, {"tree/d1/a.txt": "l1\n\nl3\n", "tree/d2/b.txt": "m1", "tree/d2/c.log": "x\n",
                           "tree/d3/e.txt": ""})
-    got = publish_text_files(spark, os.path.join(scratch, "tree"), os.path.join(scratch, "out"))
+    got = publish_folder(spark, os.path.join(scratch, "tree"), os.path.join(scratch, "out"))
     assert sorted(r[0] for r in got.collect()) == ["", "l1", "l3", "m1"]
-    whole = publish_text_files(spark, os.path.join(scratch, "tree"), os.path.join(scratch, "out2"), whole_file=True)
+    whole = publish_folder(spark, os.path.join(scratch, "tree"), os.path.join(scratch, "out2"), whole_file=True)
     assert sorted(r[0] for r in whole.collect()) == ["l1\n\nl3\n", "m1"]
     # A rerun with the same checkpoint publishes nothing new.
-    again = publish_text_files(spark, os.path.join(scratch, "tree"), os.path.join(scratch, "out"))
+    again = publish_folder(spark, os.path.join(scratch, "tree"), os.path.join(scratch, "out"))
     assert again.count() == 4
 
 
 def test_consume_files_once_and_cleanup_only_when_enabled(spark, scratch):
     # Made-up call lines for the test.
     _write_tree(scratch, {"keep/a.txt": "1\n2\n", "keep/b.txt": "3\n"})
-    out = consume_files(spark, os.path.join(scratch, "keep"), os.path.join(scratch, "o1"))
+    out = consume_folder(spark, os.path.join(scratch, "keep"), os.path.join(scratch, "o1"))
     assert sorted(r["value"] for r in out.collect()) == ["1", "2", "3"]
     assert len(glob.glob(os.path.join(scratch, "keep", "*"))) == 2
     _write_tree(scratch, {"gone/a.txt": "1\n", "gone/b.txt": "2\n", "gone/c.txt": "3\n"})
-    out = consume_files(spark, os.path.join(scratch, "gone"), os.path.join(scratch, "o2"), cleanup=True)
+    out = consume_folder(spark, os.path.join(scratch, "gone"), os.path.join(scratch, "o2"), cleanup=True)
     assert sorted(r["value"] for r in out.collect()) == ["1", "2", "3"]
     assert len(glob.glob(os.path.join(scratch, "gone", "*"))) < 3
 

@@ -2,13 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from callweave.plans.activity import directed_calls, monthly_usage_of
 from callweave.operators.calls import rule_a_edges
 from callweave.sources.tables import read_table, stream_table
 from callweave.streaming import calls as stream_calls
-from callweave.streaming import topics
+from callweave.streaming import files, topics
 from callweave.streaming.sources import topic_stream
 
 
@@ -107,16 +108,35 @@ def test_call_line_and_record_consumers_are_exactly_once(spark, data_root, scrat
     assert lines.count() + bad.count() == total.where("topic = 'call_lines'").count()
 
 
-def test_unseen_same_rows_with_and_without_broadcast(spark):
-    from callweave.streaming.batches import unseen
-    new = spark.createDataFrame([(1, 2, "a"), (3, 4, "b"), (5, 6, "c")], "src bigint, dst bigint, x string")
-    stored = spark.createDataFrame([(3, 4, 0), (3, 4, 1), (7, 8, 0)], "src bigint, dst bigint, batch_id bigint")
-    small = sorted(tuple(r) for r in unseen(new, stored, ["src", "dst"]).collect())
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plain = sorted(tuple(r) for r in unseen(new, stored, ["src", "dst"]).collect())
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert small == plain == [(1, 2, "a"), (5, 6, "c")]
-    assert sorted(tuple(r) for r in unseen(new, None, ["src", "dst"]).collect()) == sorted(tuple(r) for r in new.collect())
+def _as_part_files(spark, data_dir, target):
+    """The stream tables as folders of part files, as any large table is."""
+    for name in ("call_records", "topic_records", "file_tree"):
+        read_table(spark, data_dir, name).repartition(3).write.parquet(os.path.join(target, f"{name}.parquet"))
+    return target
+
+
+@pytest.mark.parametrize("job", [
+    stream_calls.streaming_call_edges, stream_calls.streaming_monthly_usage, stream_calls.streaming_degrees,
+    topics.topic_call_ingest, topics.topic_line_calls, topics.consume_topic_records,
+    files.publish_text_files, files.consume_and_delete_files])
+def test_folder_tables_give_the_same_rows(spark, data_root, tmp_path_factory, job):
+    data_dir = os.path.join(data_root, "sf0.001")
+    folder = _as_part_files(spark, data_dir, str(tmp_path_factory.mktemp("parts")))
+    got, expected = (sorted(map(repr, job(spark, d).collect())) for d in (folder, data_dir))
+    assert got == expected and got
+
+
+def test_first_batch_without_edges(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    calls = read_table(spark, data_dir, "call_records")
+    calls.where("other_cell_phone IS NULL").coalesce(1).write.parquet(os.path.join(scratch, "a", "call_records.parquet"))
+    assert stream_calls.streaming_call_edges(spark, os.path.join(scratch, "a")).count() == 0
+    assert stream_calls.streaming_degrees(spark, os.path.join(scratch, "a")).count() == 0
+
+
+def test_published_names_may_begin_with_a_dot_or_underscore(spark, scratch):
+    rows = [("/texts/a/_x.txt", "1\n2\n"), ("/texts/.y.txt", "\n3"), ("/texts/z.TXT", "4"), ("/other/z.txt", "5"), ("/texts/e.txt", "")]
+    files_table = spark.createDataFrame(rows, "path string, content string").selectExpr("path", "TIMESTAMP_NTZ'2017-01-01' modified_ts", "content")
+    files_table.write.parquet(os.path.join(scratch, "file_tree.parquet"))
+    assert sorted(r[0] for r in files.publish_text_files(spark, scratch).collect()) == ["", "1", "2", "3"]
+    assert sorted(r[0] for r in files.publish_text_files(spark, scratch, whole_file=True).collect()) == ["\n3", "1\n2\n"]
