@@ -6,6 +6,9 @@ al. ("Connected Components in MapReduce and Beyond", SoCC 2014), which
 converges in O(log^2 n) rounds whatever the diameter. Each round is a few
 joins and aggregates on the edge table; the edge table is checkpointed every
 round so plans stay small and a lost executor recomputes one round at most.
+The minima of a round are checkpointed before they are joined, because
+adaptive execution splits a hub's edges only if both sides of the join are
+shuffled for it.
 
 Edges are kept as ``(hi, lo)`` pairs with ``hi > lo``. The loop stops when
 the pairs form a forest of stars: every ``hi`` has exactly one ``lo`` and no
@@ -20,7 +23,6 @@ from pyspark.sql import functions as F
 
 from callweave.session import cut_lineage
 
-DEFAULT_MAX_ROUNDS = 200
 # Large-star/small-star rounds planned between convergence checks. On a star
 # forest both operations return their input, so extra rounds are exact.
 ROUNDS_PER_CHECK = 1
@@ -30,13 +32,13 @@ def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to u's smallest neighbour (or u)."""
     nbr = e.select(F.col("lo").alias("id"), F.col("hi").alias("n")) \
            .unionByName(e.select(F.col("hi").alias("id"), F.col("lo").alias("n")))
-    m = nbr.groupBy("id").agg(F.least(F.min("n"), F.col("id")).alias("m"))
+    m = cut_lineage(nbr.groupBy("id").agg(F.least(F.min("n"), F.col("id")).alias("m")))
     return e.join(m, e["lo"] == m["id"]).select(F.col("hi"), F.col("m").alias("lo")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
-    m = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    m = cut_lineage(e.groupBy("hi").agg(F.min("lo").alias("m")))
     joined = e.join(m, "hi")
     moved = joined.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
     centre = m.select("hi", F.col("m").alias("lo"))
@@ -57,26 +59,20 @@ def _is_star_forest(e: DataFrame) -> bool:
     return per_node.where((F.col("c") > 1) | ((F.col("c") > 0) & (F.col("p") > 0))).isEmpty()
 
 
-def component_labels(edges: DataFrame, vertices: DataFrame | None = None,
-                     max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def component_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``(id, component)`` for every vertex; direction is ignored.
 
     ``vertices`` (column ``id``) defaults to all edge endpoints; isolated
-    vertices label themselves. Raises ``RuntimeError`` rather than returning
-    partial labels if ``max_rounds`` is reached.
+    vertices label themselves.
     """
     if vertices is None:
         vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     e = edges.where(F.col("src") != F.col("dst")) \
         .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
     e = cut_lineage(e)
-    rounds = 0
     while not _is_star_forest(e):
-        if rounds >= max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         for _ in range(ROUNDS_PER_CHECK):
             e = _small_star(_large_star(e))
-            rounds += 1
         e = cut_lineage(e)
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return vertices.select("id").join(labels, "id", "left") \
@@ -85,6 +81,7 @@ def component_labels(edges: DataFrame, vertices: DataFrame | None = None,
 
 def component_sizes(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """``(component, n_vertices, n_edges)``; edges are counted as given."""
+    labels = cut_lineage(labels)
     nv = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_vertices"))
     ne = edges.join(labels.select(F.col("id").alias("src"), "component"), "src") \
         .groupBy("component").agg(F.count(F.lit(1)).alias("n_edges"))

@@ -87,12 +87,14 @@ class Graph:
 
         Endpoint attributes come out as ``src_<name>`` and ``dst_<name>``.
         Both joins are equi-joins on an id; the vertex side is hash
-        partitioned (or broadcast when adaptive execution finds it small).
+        partitioned (or broadcast when adaptive execution finds it small). The
+        targets come first: rows are dealt again for the sources, so adaptive
+        execution can split the edges of a hub that is a target.
         """
         attrs = [c for c in self.vertices.columns if c != "id"]
         src_v = self.vertices.select(F.col("id").alias("src"), *[F.col(a).alias(f"src_{a}") for a in attrs])
         dst_v = self.vertices.select(F.col("id").alias("dst"), *[F.col(a).alias(f"dst_{a}") for a in attrs])
-        return self.edges.join(src_v, "src").join(dst_v, "dst")
+        return self.edges.join(dst_v, "dst").join(src_v, "src")
 
     def outer_join_vertices(self, table: DataFrame, exprs: dict[str, Column]) -> "Graph":
         """Left join a per-vertex table; ``exprs`` may ``coalesce`` its NULLs."""
@@ -113,8 +115,12 @@ class Graph:
         return Graph(v, e.select(*self.edges.columns))
 
     def subgraph_by_ids(self, ids: DataFrame) -> "Graph":
-        """Subgraph induced by an id list (column ``id``), original attributes kept."""
-        ids = ids.select("id").distinct()
+        """Subgraph induced by an id list (column ``id``), original attributes kept.
+
+        Repeated ids change nothing. Ids read straight from a table leave
+        adaptive execution free to split a hub's edges.
+        """
+        ids = ids.select("id")
         v = self.vertices.join(ids, "id", "left_semi")
         e = self.edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi") \
                       .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")

@@ -21,12 +21,13 @@ tasks instead of one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callweave.session import bucketed_table, cut_lineage, remove_own_folder, run_folder
 
-DEFAULT_MAX_ROUNDS = 1000
 # Rounds planned together between convergence checks. Once nothing is sent,
 # a further round changes no rank, so planning several rounds per check is
 # exact; measured, one round per check is fastest, as longer plans cost more
@@ -42,13 +43,14 @@ FOLD_EVERY = 8
 
 
 def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: float = 0.01,
-                   reset: float = 0.15, max_rounds: int = DEFAULT_MAX_ROUNDS,
+                   reset: float = 0.15,
                    edges_per_salt: int = EDGES_PER_SALT, rounds_per_check: int = ROUNDS_PER_CHECK,
                    fold_every: int = FOLD_EVERY) -> DataFrame:
     """``(id, rank)`` for every vertex.
 
-    ``vertices`` (column ``id``) defaults to all edge endpoints. Raises
-    ``RuntimeError`` at ``max_rounds`` instead of returning partial ranks.
+    ``vertices`` (column ``id``) defaults to all edge endpoints. Each round
+    leaves at most ``1 - reset`` of all deltas, so the vertex count bounds the
+    rounds that any graph can take; ``RuntimeError`` beyond them.
 
     Each round works on the frontier only: the vertices that received
     messages in the previous round, with their new delta. Every edge carries
@@ -63,6 +65,8 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
         vertices = e.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     out = e.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     out = out.withColumn("n_salt", F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(edges_per_salt))).cast("int"))
+    # Stored before its join with the edges, so that adaptive execution can split a hub's out-edges.
+    out = cut_lineage(out)
     info = cut_lineage(vertices.select("id").join(out.select(F.col("src").alias("id"), "n_salt"), "id", "left")
                        .select("id", F.coalesce("n_salt", F.lit(0)).alias("n_salt")))
     weighted = e.join(out, "src").join(info.select(F.col("id").alias("dst"), F.col("n_salt").alias("dst_n_salt")),
@@ -96,10 +100,11 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
             union = union.unionByName(f)
         return cut_lineage(union.groupBy("id").agg(F.sum("delta").alias("delta")))
 
+    max_rounds = 2 + math.ceil(math.log(max(1.0, reset * info.count() / tol)) / -math.log(1 - reset))
     acc, pending, rounds = None, [frontier.select("id", "delta")], 0
     try:
         while not frontier.where(sending).isEmpty():
-            if rounds >= max_rounds:
+            if rounds > max_rounds + rounds_per_check:
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
             planned = []
             for _ in range(max(1, rounds_per_check)):

@@ -26,7 +26,8 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
     ``ru`` and ``rv`` are the ``(degree, id)`` ranks of the endpoints.
     """
     und = undirected_simple_edges(edges)
-    deg = und.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
+    # Stored first: joined straight from the aggregate, a hub's edges could not be split over tasks.
+    deg = cut_lineage(und.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("deg")))
     da = deg.select(F.col("id").alias("a"), F.struct(F.col("deg").alias("d"), F.col("id").alias("i")).alias("ra"))
     db = deg.select(F.col("id").alias("b"), F.struct(F.col("deg").alias("d"), F.col("id").alias("i")).alias("rb"))
     ranked = und.join(da, "a").join(db, "b")
@@ -67,7 +68,3 @@ def triangle_counts(edges: DataFrame, vertices: DataFrame | None = None) -> Data
     return vertices.select("id").join(per_vertex, "id", "left") \
         .select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
 
-
-def triangle_total(edges: DataFrame) -> DataFrame:
-    """One row ``(triangles)``: the number of distinct triangles."""
-    return triangles(edges).agg(F.count(F.lit(1)).alias("triangles"))

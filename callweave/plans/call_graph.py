@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from callweave.operators import calls as call_ops
 from callweave.operators.components import component_labels, component_sizes, members_of
-from callweave.operators.graph import Graph
+from callweave.operators.distances import hops_from
+from callweave.operators.graph import Graph, sort_vertices, vertex_lookup
 from callweave.operators.pagerank import delta_pagerank
 from callweave.operators.ranking import positions
 from callweave.operators.triangles import triangle_counts
@@ -180,6 +181,38 @@ def seed_component_triangles(spark: SparkSession, data_dir: str, seed: int = DEF
     return positions(tri, [], [F.col("id").desc()]).select("id", "triangles", "position")
 
 
+def numbers_by_triangles(spark: SparkSession, data_dir: str, key: str = "triangles", descending: bool = True) -> DataFrame:
+    """All numbers in order of ``key`` (``triangles`` or ``id``), with their position; ties by number."""
+    g = rule_a_graph(spark, data_dir, materialise=True)
+    order = F.col(key).desc() if descending else F.col(key).asc()
+    placed = positions(triangle_counts(g.edges, g.vertices), [], [order, F.col("id").asc()])
+    return sort_vertices(placed, "position").select("id", "triangles", "position")
+
+
+def component_of_number(spark: SparkSession, data_dir: str, number: int = DEFAULT_SEED) -> DataFrame:
+    """The component label of one number; no row if it isn't in the graph."""
+    return vertex_lookup(call_components(spark, data_dir), number)
+
+
+def seed_component_rank(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, tol: float = 0.01) -> DataFrame:
+    """PageRank within the connected component of ``seed``.
+
+    No message leaves a component, so the edges of the others are left out first.
+    """
+    g = rule_a_graph(spark, data_dir, materialise=True)
+    labels = cut_lineage(component_labels(g.edges, g.vertices))
+    members = members_of(labels, spark.createDataFrame([(int(seed),)], "seed bigint"), max_seeds=1).select("id")
+    part = g.subgraph_by_ids(cut_lineage(members))
+    return delta_pagerank(part.edges, part.vertices, tol=tol)
+
+
+def call_distances(spark: SparkSession, data_dir: str, seeds: list[int] | None = None) -> DataFrame:
+    """Fewest calls between each seed and every number connected to it, direction ignored."""
+    g = rule_a_graph(spark, data_dir, materialise=True)
+    found = spark.createDataFrame([(int(s),) for s in seeds or [DEFAULT_SEED]], "seed bigint").distinct()
+    return hops_from(g.edges, found.join(g.vertices, found["seed"] == g.vertices["id"], "left_semi"))
+
+
 def write_component_results(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write ``(id,count)`` lines, one folder per component, into a new run folder.
 
@@ -399,3 +432,8 @@ deg AS (SELECT id, count(*) AS degree FROM (SELECT src AS id FROM edges UNION AL
 SELECT id, degree, degree / (SELECT sum(degree) FROM deg) AS endpoint_share
 FROM deg ORDER BY degree DESC, id LIMIT 20
 """
+
+NUMBERS_BY_TRIANGLES_SQL = f"""
+SELECT id, triangles, row_number() OVER (ORDER BY triangles DESC, id) AS position FROM ({CALL_TRIANGLES_SQL})
+"""
+COMPONENT_OF_NUMBER_SQL = f"SELECT * FROM ({CALL_COMPONENTS_SQL}) WHERE id = 13800000000"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.operators.components import component_labels
-from callweave.operators.graph import Graph
+from callweave.operators.graph import Graph, distinct_labels
 from callweave.operators.pagerank import delta_pagerank
 from callweave.operators.ranking import positions
 from callweave.operators.triangles import triangle_counts
@@ -64,6 +64,15 @@ def community_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("community", "id", "triangles", "position")
 
 
+def component_and_community_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(kind, label)``: the distinct labels of the follower graph's components and triangle communities."""
+    g = follower_graph(spark, data_dir)
+    kinds = {"component": distinct_labels(component_labels(g.edges, g.vertices), "component"),
+             "community": distinct_labels(communities(g), "community")}
+    found = [labels.select(F.lit(kind).alias("kind"), "label") for kind, labels in kinds.items()]
+    return found[0].unionByName(found[1])
+
+
 # -- reference SQL -------------------------------------------------------------------
 
 _EDGES = """

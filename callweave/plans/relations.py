@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from callweave.operators.components import component_labels
 from callweave.operators.graph import Graph, describe_edges
 from callweave.operators.triangles import triangle_counts
+from callweave.session import cut_lineage
 from callweave.sources.tables import read_table
 
 MISSING_ROLE = "Missing"
@@ -66,6 +67,8 @@ def out_degree_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each relation weighted by one over its source's out-degree."""
     g = _relations_graph(spark, data_dir)
     g = g.outer_join_vertices(g.out_degrees(), {"out_degree": F.coalesce("out_degree", F.lit(0))})
+    # Stored before its joins with the edges, so that adaptive execution can split a hub's edges.
+    g = Graph(cut_lineage(g.vertices), g.edges)
     weighted = g.map_triplets({"weight": F.lit(1.0) / F.col("src_out_degree")})
     return weighted.edges.select("src", "dst", "relation", "weight")
 

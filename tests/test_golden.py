@@ -107,36 +107,36 @@ def test_two_component_labels_and_seed(spark, two_components):
 
 @pytest.fixture(scope="module")
 def property_graph(spark):
-    # Made-up people for the test.
-    v = spark.createDataFrame([(2, "ann", "prof"), (3, "bo", "student"), (5, "cy", "prof"),
-                               (7, "dee", "postdoc")], "id bigint, name string, role string")
-    e = spark.createDataFrame([(3, 7, "collab"), (5, 3, "advisor"), (2, 5, "colleague"), (5, 7, "pi")],
-                              "src bigint, dst bigint, relation string")
+    """Six made-up relations between the staff of a small firm."""
+    v = spark.createDataFrame([(11, "ada", "lead"), (12, "ben", "clerk"), (14, "cat", "clerk"), (15, "dan", "lead"),
+                               (20, "eve", "driver")], "id bigint, name string, role string")
+    e = spark.createDataFrame([(11, 12, "manages"), (11, 14, "manages"), (12, 14, "helps"), (15, 20, "hires"),
+                               (20, 11, "drives"), (14, 11, "reports to")], "src bigint, dst bigint, relation string")
     return Graph.from_tables(v, e, {"role": "Missing"})
 
 
 def test_property_graph_counts_degrees_weights(property_graph):
     g = property_graph
-    counts = g.counts(F.col("role") == "postdoc", F.col("src") > F.col("dst")).first()
-    assert (counts["n_vertices"], counts["n_edges"]) == (1, 1)
+    counts = g.counts(F.col("role") == "clerk", F.col("src") > F.col("dst")).first()
+    assert (counts["n_vertices"], counts["n_edges"]) == (2, 2)
     filled = g.outer_join_vertices(g.out_degrees(), {"out_degree": F.coalesce("out_degree", F.lit(0))})
-    assert _as_dict(filled.vertices, value="out_degree") == {2: 1, 3: 1, 5: 2, 7: 0}
+    assert _as_dict(filled.vertices, value="out_degree") == {11: 2, 12: 1, 14: 1, 15: 1, 20: 1}
     weighted = filled.map_triplets({"w": F.lit(1.0) / F.col("src_out_degree")}).edges
     assert sorted((r["src"], r["dst"], r["w"]) for r in weighted.collect()) == \
-        [(2, 5, 1.0), (3, 7, 1.0), (5, 3, 0.5), (5, 7, 0.5)]
-    assert set(_as_dict(component_labels(g.edges, g.vertices)).values()) == {2}
+        [(11, 12, 0.5), (11, 14, 0.5), (12, 14, 1.0), (14, 11, 1.0), (15, 20, 1.0), (20, 11, 1.0)]
+    assert set(_as_dict(component_labels(g.edges, g.vertices)).values()) == {11}
 
 
 def test_property_graph_missing_vertex_subgraph_and_mask(spark, property_graph):
-    extra = spark.createDataFrame([(5, 0, "boss")], "src bigint, dst bigint, relation string")
+    extra = spark.createDataFrame([(12, 3, "owes")], "src bigint, dst bigint, relation string")
     g = Graph.from_tables(property_graph.vertices, property_graph.edges.unionByName(extra), {"role": "Missing"})
-    assert g.vertices.where("id = 0").first()["role"] == "Missing"
+    assert g.vertices.where("id = 3").first()["role"] == "Missing"
     labels = component_labels(g.edges, g.vertices)
-    assert set(_as_dict(labels).values()) == {0}
+    assert set(_as_dict(labels).values()) == {3}
     real = g.subgraph(vpred=F.col("role") != "Missing")
-    assert real.edges.count() == 4
+    assert real.edges.count() == 6
     masked = Graph(labels, g.edges).mask(real).vertices
-    assert _as_dict(masked) == {2: 0, 3: 0, 5: 0, 7: 0}
+    assert _as_dict(masked) == {11: 3, 12: 3, 14: 3, 15: 3, 20: 3}
 
 
 # Made-up call records: subscriber 13800000001 and one other party per row.
