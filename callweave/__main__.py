@@ -19,7 +19,7 @@ from callweave.session import build_session
 MODULES = ["callweave.plans.call_graph", "callweave.plans.relations", "callweave.plans.followers",
            "callweave.plans.files", "callweave.plans.documents", "callweave.plans.reports",
            "callweave.plans.activity", "callweave.plans.cell_store", "callweave.plans.ingest",
-           "callweave.plans.approx", "callweave.streaming.calls", "callweave.streaming.topics"]
+           "callweave.plans.approx", "callweave.streaming.calls", "callweave.streaming.files", "callweave.streaming.topics"]
 
 
 def jobs() -> dict[str, object]:

@@ -61,3 +61,13 @@ def split_lines(content: Column | str) -> Column:
     content = _col(content)
     return F.when(content.isNull() | (content == ""), F.array().cast("array<string>")) \
         .otherwise(F.split(F.regexp_replace(content, "\n\\z", ""), "\n", -1))
+
+
+def is_json(col: str) -> Column:
+    """Whether a text is exactly one JSON value; false for NULL and empty text.
+
+    The parser stops after the first value. Only a text that is one value stays
+    readable both as the one element of an array and as the one member of an object.
+    """
+    wrapped = (F.concat(F.lit(a), F.col(col), F.lit(b)) for a, b in (("[", "]"), ('{"v":', "}")))
+    return F.coalesce(F.try_parse_json(next(wrapped)).isNotNull() & F.try_parse_json(next(wrapped)).isNotNull(), F.lit(False))

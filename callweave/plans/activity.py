@@ -34,16 +34,17 @@ RECENCY_DAYS = (7, 30, 90)
 
 def directed_calls(calls: DataFrame) -> DataFrame:
     """``(subscriber, contact, region, call_ts, incoming, minutes)`` per unique call."""
-    unique = calls.dropDuplicates(["call_id"])
-    kept = unique.where(phones.digits_only("cell_phone") & F.col("other_cell_phone").isNotNull()
+    kept = calls.where(phones.digits_only("cell_phone") & F.col("other_cell_phone").isNotNull()
                         & (F.col("call_ts") != F.lit(LOST_CLOCK).cast("timestamp_ntz")))
     inc = phones.has_incoming_word("init_type")
     out = phones.has_outgoing_word("init_type")
     direction = F.when(inc & ~out, F.lit(True)).when(out & ~inc, F.lit(False))
     minutes = F.when(F.col("duration_s") > 0, F.col("duration_s") / F.lit(60.0)).otherwise(F.lit(0.0))
-    return kept.select(F.col("cell_phone").alias("subscriber"), F.col("other_cell_phone").alias("contact"),
+    # Copies are equal, so they pass the same tests and only what is left is shuffled to drop them.
+    return kept.select("call_id", F.col("cell_phone").alias("subscriber"), F.col("other_cell_phone").alias("contact"),
                        F.coalesce("other_loc", F.lit("未知")).alias("region"), "call_ts",
-                       direction.alias("incoming"), minutes.alias("minutes")).where(F.col("incoming").isNotNull())
+                       direction.alias("incoming"), minutes.alias("minutes")).where(F.col("incoming").isNotNull()) \
+        .dropDuplicates(["call_id"]).drop("call_id")
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ these jobs read it exactly as they would read a real folder through
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from callweave.sinks.tables import append_rows
 from callweave.sources import files as fsrc
 from callweave.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "file_tree")
@@ -43,7 +47,8 @@ def scan_user_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_edge_list(spark: SparkSession, data_dir: str, canonical: bool = False) -> DataFrame:
     files = _tree(spark, data_dir).where(F.col("path").contains("/graphs/") & F.col("path").endswith(".txt"))
-    edges, _ = fsrc.edge_list(files, canonical)
+    edges, rejected = fsrc.edge_list(files, canonical)
+    log.info("%d edge lines without two ids were dropped", rejected.count())
     return edges
 
 
@@ -86,7 +91,7 @@ def compact_text_files(spark: SparkSession, data_dir: str, n_files: int = 1, out
     lines = fsrc.tree_lines(_text_files(_tree(spark, data_dir))).select("value")
     out = out or run_folder(spark, "compact_text")
     write_text_files(lines, out, n_files, mode="append")
-    return spark.read.text(out)
+    return spark.read.text(out, lineSep="\n")
 
 
 # -- reference SQL -------------------------------------------------------------------

@@ -8,7 +8,7 @@ same or overlapping input, late rows included, leaves one row per call.
 
 The merge anti-joins on ``(call_month, call_id)``; the month equality lets
 Spark prune the target table to the months present in the batch instead of
-reading the whole history.
+reading the whole history. Quarantined deliveries are added once, too.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from callweave.functions import phones
 from callweave.plans.activity import LOST_CLOCK
-from callweave.session import run_folder
+from callweave.session import path_exists, run_folder
 from callweave.sources.tables import read_table
 
 CALL_COLUMNS = ["call_id", "cell_phone", "other_cell_phone", "init_type", "call_ts", "duration_s",
@@ -41,23 +40,19 @@ def classify_calls(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _read_existing(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
-
-
 def merge_calls(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Merge ``raw`` call records into ``table``; returns the table afterwards."""
     good, bad = classify_calls(raw)
+    if path_exists(spark, quarantine):
+        delivery = ["call_id", "ingest_ts"]
+        bad = bad.join(spark.read.schema(bad.schema).parquet(quarantine).select(*delivery), delivery, "left_anti")
     bad.write.mode("append").parquet(quarantine)
     batch = good.withColumn("call_month", F.date_format("call_ts", "yyyy-MM"))
-    existing = _read_existing(spark, table)
-    if existing is not None:
+    if path_exists(spark, table):
+        existing = spark.read.schema(batch.schema).parquet(table)
         batch = batch.join(existing.select("call_month", "call_id"), ["call_month", "call_id"], "left_anti")
     batch.write.mode("append").partitionBy("call_month").parquet(table)
-    return spark.read.parquet(table).select(*CALL_COLUMNS)
+    return spark.read.schema(batch.schema).parquet(table).select(*CALL_COLUMNS)
 
 
 def ingest_call_records(spark: SparkSession, data_dir: str, table: str | None = None,

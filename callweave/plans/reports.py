@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callweave.functions.text import digit_runs, last_element, nth_element
-from callweave.session import run_folder
+from callweave.functions.text import digit_runs, is_json, last_element, nth_element
+from callweave.session import cut_lineage, run_folder
 from callweave.sinks.files import write_parquet
 from callweave.sources.tables import read_table
 
@@ -92,7 +92,7 @@ POWER_OFF_CHECK = "关机情况"
 def parsed_reports(reports: DataFrame, schema: str = REPORT_SCHEMA) -> DataFrame:
     """Valid reports with the typed document in column ``r``; copies not yet merged."""
     valid = F.try_parse_json("body").isNotNull()
-    return reports.where(valid).select("report_id", "received_ts", F.from_json("body", schema).alias("r"))
+    return reports.where(valid).select("report_id", "received_ts", F.xxhash64("body").alias("body_hash"), F.from_json("body", schema).alias("r"))
 
 
 def quarantined_reports(reports: DataFrame) -> DataFrame:
@@ -107,12 +107,16 @@ def unique_fields(reports: DataFrame, fields: dict[str, Column], schema: str = R
     """One row per ``report_id`` with the earliest delivery and the given fields.
 
     ``fields`` are expressions over the typed document ``r`` parsed with
-    ``schema``; only they are shuffled to merge delivered copies, never
-    whole bodies. Copies are identical, so any copy's values will do.
+    ``schema``; only they are shuffled to merge deliveries, never whole
+    bodies. Where deliveries of one id differ, the earliest counts in every
+    job; of several at one time, the one whose body has the lowest hash.
     """
-    p = parsed_reports(reports, schema).select("report_id", "received_ts", *[c.alias(n) for n, c in fields.items()])
-    return p.groupBy("report_id").agg(F.min("received_ts").alias("first_received"),
-                                      *[F.first(n).alias(n) for n in fields])
+    p = parsed_reports(reports, schema).select(
+        "report_id", F.struct("received_ts", "body_hash").alias("place"),
+        F.struct(*[c.alias(n) for n, c in fields.items()]).alias("fields"))
+    first = p.groupBy("report_id").agg(F.min("place.received_ts").alias("first_received"),
+                                       F.min_by("fields", "place").alias("fields"))
+    return first.select("report_id", "first_received", "fields.*")
 
 
 def _unique(spark: SparkSession, data_dir: str, fields: dict[str, Column], *members: str) -> DataFrame:
@@ -138,13 +142,21 @@ def report_parse(spark: SparkSession, data_dir: str, quarantine_out: str | None
         "version", "gender", "age", "city")
 
 
-def report_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per report and contact with every call measure, as given."""
-    u = _unique(spark, data_dir, {"contacts": F.col("r.data.contact_list")}, "contact_list")
+def report_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries of ``report_inbox`` whose body is not one JSON value, as they arrived."""
+    return read_table(spark, data_dir, "report_inbox").where(~is_json("body"))
+
+
+def _contact_rows(u: DataFrame) -> DataFrame:
     c = u.select("report_id", F.explode("contacts").alias("c"))
     return c.select("report_id", *[F.col(f"c.{n}").alias(n) for n, _ in CONTACT_FIELDS])
 
 
+def report_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per report and contact with every call measure, as given."""
+    return _contact_rows(_unique(spark, data_dir, {"contacts": F.col("r.data.contact_list")}, "contact_list"))
+
+
 def report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per behaviour or application check, with its 1-based position."""
     p = _unique(spark, data_dir, {"behavior": F.col("r.data.behavior_check"),
@@ -158,12 +170,16 @@ def report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
                          "c.check_point", "c.score", "c.result", "c.evidence")
 
 
-def report_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    u = _unique(spark, data_dir, {"regions": F.col("r.data.contact_region")}, "contact_region")
+def _region_rows(u: DataFrame) -> DataFrame:
     c = u.select("report_id", F.explode("regions").alias("c"))
     return c.select("report_id", *[F.col(f"c.{n}").alias(n) for n, _ in REGION_FIELDS])
 
 
+def report_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per report and region with every measure, as given."""
+    return _region_rows(_unique(spark, data_dir, {"regions": F.col("r.data.contact_region")}, "contact_region"))
+
+
 def report_service_months(spark: SparkSession, data_dir: str) -> DataFrame:
     u = _unique(spark, data_dir, {"services": F.col("r.data.main_service")}, "main_service")
     s = u.select("report_id", F.explode("services").alias("s"))
@@ -272,8 +288,10 @@ REGION_MEASURES = ["uniq_num_cnt", "call_in_cnt", "call_out_cnt", "call_in_time"
 
 def report_region_reconcile(spark: SparkSession, data_dir: str, rel_tol: float = 1e-9) -> DataFrame:
     """Every region measure whose reported value differs from the recomputed one."""
-    recomputed = recompute_regions(report_contacts(spark, data_dir))
-    reported = report_regions(spark, data_dir).select(
+    both = cut_lineage(_unique(spark, data_dir, {"contacts": F.col("r.data.contact_list"), "regions": F.col("r.data.contact_region")},
+                               "contact_list", "contact_region"))
+    recomputed = recompute_regions(_contact_rows(both))
+    reported = _region_rows(both).select(
         "report_id", "region_loc", *[F.col(f"region_{m}").alias(m) for m in REGION_MEASURES])
     a, b = reported.alias("a"), recomputed.alias("b")
     on = (F.col("a.report_id") == F.col("b.report_id")) & F.col("a.region_loc").eqNullSafe(F.col("b.region_loc"))
@@ -353,3 +371,5 @@ UNION ALL SELECT report_id, phone_num, 'day_type' FROM t WHERE NOT day_type
 UNION ALL SELECT report_id, phone_num, 'recency' FROM t WHERE NOT recency
 UNION ALL SELECT report_id, phone_num, 'all_day' FROM t WHERE NOT all_day
 """)
+
+REPORT_PARSE_QUARANTINE_SQL = "SELECT report_id, received_ts, body FROM report_inbox WHERE NOT json_valid(body)"
