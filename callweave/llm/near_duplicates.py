@@ -152,14 +152,14 @@ def _alike(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             both = len(np.intersect1d(a, b, assume_unique=True))
             keep.append(both >= SIMILARITY * (len(a) + len(b) - both))
-        yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["src", "dst", "met"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``src``, ``dst``) whose multisets overlap enough."""
+    """The pairs (``src``, ``dst``, ``met``) whose multisets overlap enough."""
     both = pairs.join(sets.select(F.col("id").alias("src"), F.col("grams").alias("a")), "src") \
-        .join(sets.select(F.col("id").alias("dst"), F.col("grams").alias("b")), "dst").select("src", "dst", "a", "b")
-    return cut_lineage(both.mapInArrow(_alike, "src bigint, dst bigint"))
+        .join(sets.select(F.col("id").alias("dst"), F.col("grams").alias("b")), "dst").select("src", "dst", "met", "a", "b")
+    return cut_lineage(both.mapInArrow(_alike, "src bigint, dst bigint, met bigint"))
 
 
 def _close_pairs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,26 +184,28 @@ def _connect(members: DataFrame, sets: DataFrame) -> DataFrame:
     ``members`` holds ``bucket``, its size ``n``, and ``id``. A group of near copies
     mostly shares its buckets, and the text that meets most others is closest to
     what they were copied from. Comparing each bucket with that text connects
-    the group at one comparison per text. What stays apart from it is compared
-    with everything else in the bucket, block by block, so no similar pair
-    in a bucket is missed.
+    the group at one comparison per text; each text is labelled by the most
+    central one that it is linked to. Texts of a bucket with different labels are
+    then compared block by block, so no similar pair in a bucket is missed.
     """
     central = members.groupBy("id").agg(F.sum("n").alias("met"))
-    members = cut_lineage(members.join(cut_lineage(central), "id"))
-    leads = cut_lineage(members.groupBy("bucket").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("lead")))
-    pairs = members.join(leads, "bucket").where("id <> lead") \
-        .select(F.least("id", "lead").alias("src"), F.greatest("id", "lead").alias("dst")).distinct()
+    members = cut_lineage(members.join(central, "id"))
+    leads = cut_lineage(members.groupBy("bucket").agg(F.max(F.struct("met", F.col("id").alias("lead"))).alias("top"))
+                        .select("bucket", "top.lead", F.col("top.met").alias("lead_met")))
+    pairs = members.join(leads, "bucket").where("struct(met, id) < struct(lead_met, lead)") \
+        .select(F.col("id").alias("src"), F.col("lead").alias("dst"), F.col("lead_met").alias("met")).distinct()
     links = _links(pairs, sets)
 
-    labelled = cut_lineage(members.join(cut_lineage(component_labels(links)), "id", "left")
-                           .select("bucket", "n", "id", F.coalesce("component", "id").alias("label")))
+    nearest = links.groupBy(F.col("src").alias("id")).agg(F.max_by("dst", F.struct("met", "dst")).alias("lead"))
+    labelled = cut_lineage(members.join(nearest, "id", "left").select("bucket", "n", "id", F.coalesce("lead", "id").alias("label")))
     apart = cut_lineage(labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                         .where("low < high").select("bucket"))
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS)).alias("block")
     blocks = cut_lineage(labelled.join(apart, "bucket").join(sets.select("id", "sketch"), "id")
                          .groupBy("bucket", block).agg(F.collect_list(F.struct("id", "label", "sketch")).alias("rows")))
     a, b = blocks.select("bucket", "block", F.col("rows").alias("a")), blocks.select("bucket", F.col("block").alias("other"), F.col("rows").alias("b"))
-    close = a.join(b, "bucket").where("block <= other").select("a", "b").mapInArrow(_close_pairs, "src bigint, dst bigint").distinct()
+    close = a.join(b, "bucket").where("block <= other").select("a", "b").mapInArrow(_close_pairs, "src bigint, dst bigint") \
+        .distinct().withColumn("met", F.lit(0).cast("bigint"))
     return component_labels(links.unionByName(_links(close, sets)))
 
 
