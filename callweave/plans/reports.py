@@ -372,4 +372,7 @@ UNION ALL SELECT report_id, phone_num, 'recency' FROM t WHERE NOT recency
 UNION ALL SELECT report_id, phone_num, 'all_day' FROM t WHERE NOT all_day
 """)
 
-REPORT_PARSE_QUARANTINE_SQL = "SELECT report_id, received_ts, body FROM report_inbox WHERE NOT json_valid(body)"
+# DuckDB lets a comma stand before a closing bracket, which JSON does not.
+REPORT_PARSE_QUARANTINE_SQL = r"""
+SELECT report_id, received_ts, body FROM report_inbox WHERE NOT json_valid(body) OR regexp_matches(body, ',\s*[}\]]')
+"""
