@@ -108,8 +108,3 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
         total *= np.uint64(_BASE)
         total += hashes[i:i + count]
     return mix(total)
-
-
-def rows_of(bounds: np.ndarray) -> np.ndarray:
-    """The row that each word belongs to."""
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
