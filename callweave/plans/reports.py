@@ -220,13 +220,6 @@ def evidence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
                          last_element(runs).alias("last_number"))
 
 
-def _all_pass(*conds: Column) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out
-
-
 def contact_violations(contacts: DataFrame) -> DataFrame:
     """``(report_id, phone_num, failed_check)`` for every broken identity."""
     tod = ["contact_early_morning", "contact_morning", "contact_noon", "contact_afternoon", "contact_night"]
