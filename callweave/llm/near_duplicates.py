@@ -163,16 +163,21 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _close_pairs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from two blocks of a bucket that are not connected yet and whose longer signatures agree."""
+    """Pairs from two blocks of a bucket that are not connected yet and whose longer signatures agree.
+
+    A pair that shares several buckets comes from the lowest of them only.
+    """
     for batch in blocks:
         src, dst = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for r in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
             (ids, labels, points), (ids_b, labels_b, points_b) = (
                 (np.array([x["id"] for x in side]), np.array([x["label"] for x in side]),
                  np.frombuffer(b"".join(x["sketch"] for x in side), np.uint8).reshape(-1, SKETCH)) for side in (r["a"], r["b"]))
-            for i, label, own in zip(ids, labels, points):
-                apart = np.flatnonzero(labels_b != label)
+            met, met_b = ([set(x["buckets"]) for x in side] for side in (r["a"], r["b"]))
+            for i, label, own, buckets in zip(ids, labels, points, met):
+                apart = np.flatnonzero((labels_b != label) & ((ids_b > i) | (not r["same"])))
                 near = apart[(points_b[apart] == own).sum(1) >= LEAST_AGREEMENT * SKETCH]
+                near = np.array([k for k in near if min(buckets & met_b[k]) == r["bucket"]], np.int64)
                 src.append(np.minimum(i, ids_b[near]))
                 dst.append(np.maximum(i, ids_b[near]))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
@@ -188,8 +193,8 @@ def _connect(members: DataFrame, sets: DataFrame) -> DataFrame:
     central one that it is linked to. Texts of a bucket with different labels are
     then compared block by block, so no similar pair in a bucket is missed.
     """
-    central = members.groupBy("id").agg(F.sum("n").alias("met"))
-    members = cut_lineage(members.join(central, "id"))
+    central = cut_lineage(members.groupBy("id").agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets")))
+    members = cut_lineage(members.join(central.drop("buckets"), "id"))
     leads = cut_lineage(members.groupBy("bucket").agg(F.max(F.struct("met", F.col("id").alias("lead"))).alias("top"))
                         .select("bucket", "top.lead", F.col("top.met").alias("lead_met")))
     pairs = members.join(leads, "bucket").where("struct(met, id) < struct(lead_met, lead)") \
@@ -202,9 +207,11 @@ def _connect(members: DataFrame, sets: DataFrame) -> DataFrame:
                         .where("low < high").select("bucket"))
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS)).alias("block")
     blocks = cut_lineage(labelled.join(apart, "bucket").join(sets.select("id", "sketch"), "id")
-                         .groupBy("bucket", block).agg(F.collect_list(F.struct("id", "label", "sketch")).alias("rows")))
+                         .join(central.drop("met"), "id")
+                         .groupBy("bucket", block).agg(F.collect_list(F.struct("id", "label", "sketch", "buckets")).alias("rows")))
     a, b = blocks.select("bucket", "block", F.col("rows").alias("a")), blocks.select("bucket", F.col("block").alias("other"), F.col("rows").alias("b"))
-    close = a.join(b, "bucket").where("block <= other").select("a", "b").mapInArrow(_close_pairs, "src bigint, dst bigint") \
+    close = a.join(b, "bucket").where("block <= other") \
+        .select("bucket", F.expr("block = other").alias("same"), "a", "b").mapInArrow(_close_pairs, "src bigint, dst bigint") \
         .distinct().withColumn("met", F.lit(0).cast("bigint"))
     return component_labels(links.unionByName(_links(close, sets)))
 
