@@ -26,7 +26,8 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Label, key word, name and versions of each license. Names are matched on lower-case words with single
 #: spaces between them, so a version 2.0 reads "2 0".
 LICENSES = [
-    ("mit", "mit", r"(?:mit|mit x11|expat)", []),
+    ("mit", "mit", r"(?:mit|mit x11)", []),
+    ("mit", "expat", r"expat", []),
     ("apache", "apache", r"apache(?: software)?", ["1.0", "1.1", "2.0"]),
     ("gpl", "general public", r"(?:gnu )?general public", ["1.0", "2.0", "3.0"]),
     ("gpl", "gpl", r"(?:gnu )?gpl", ["1.0", "2.0", "3.0"]),
@@ -89,8 +90,8 @@ WORDINGS = [
     (3, 0.8, r"{name} licen[sc]e{version}"),
 ]
 
-#: A text without any of these names no license.
-KEY_WORDS = [b"licen", b"permission", b"redistribut", b"under the", b"public domain", b"as is"]
+#: Every wording and sentence holds one of these, so words without any of them name no license.
+KEY_WORDS = ["licen", "under", "permission", "redistribut", "public domain", "as is"]
 
 # Lower-cases A to Z; and the bytes between words: ASCII other than digits and lower-case letters.
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -162,8 +163,8 @@ def _scan(block: Block) -> Iterator[dict[str, object]]:
         text = lower.data[lower.offsets[row]:lower.offsets[row + 1]].tobytes()
         out = {"n_words": n_words, "n_base": 0, "first_word": None, "last_word": None, "base_labels": "", "labels": "",
                "score": 0.0, "detections": []}
-        if any(k in text for k in KEY_WORDS):
-            words = _GAPS.sub(" ", text.decode()).strip(" ")
+        words = _GAPS.sub(" ", text.decode()).strip(" ")
+        if any(k in words for k in KEY_WORDS):
             places, detections = _phrase_places(words), find_licenses(words)
             base = {label for _, label in places}
             out |= {"n_base": len(places), "base_labels": ",".join(sorted(base)),

@@ -37,6 +37,24 @@ def test_overlapping_detections_leave_the_most_telling(text, labels):
     assert [d.label for d in licenses.find_licenses(text)] == labels
 
 
+def test_scans_find_every_wording(make_docs):
+    """Made-up notices, with gaps of other characters than one space."""
+    texts = {
+        "Released under GPL version 2": "gpl-2.0", "Distributed under BSD": "bsd", "Published under\nthe  ISC": "isc",
+        "Available under Expat": "mit", "Free and unencumbered software": "",
+        "This is free and unencumbered software released into the public\ndomain": "unlicense",
+        "This software is provided 'as-is', without any express or implied warranty": "zlib"}
+    got = licenses.scan_licenses(make_docs(list(enumerate(texts)))).collect()
+    assert {list(texts)[r["doc_id"]]: r["labels"] for r in got} == texts
+
+
+def test_every_rule_passes_the_key_words():
+    for text in licenses.SENTENCES.values():
+        assert any(k in text for k in licenses.KEY_WORDS)
+    for wording in ("spdx license identifier {}", "released under {}", "{} license"):
+        assert any(k in wording for k in licenses.KEY_WORDS)
+
+
 def test_rules_are_ordered():
     rules = licenses.signature_rules()
     assert len(rules) > 200 and [r.priority for r in rules] == sorted(r.priority for r in rules)
