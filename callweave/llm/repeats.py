@@ -5,6 +5,10 @@ word runs inside it. Neighbouring windows mostly share theirs, so they travel
 together as one packed piece of text to the bucket of the minimiser. Equal
 windows have equal minimisers and meet there, where sorting finds each window
 that also starts earlier. The words under such windows are removed.
+
+A line that many documents share gives all windows around it one minimiser.
+Where a minimiser has more text than a bucket should hold, its windows travel as
+hashes, each to the bucket of its own hash, where equal windows meet as well.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.llm.words import Block, hash_windows, hash_words, split_words, text_blocks
+from callweave.llm.words import Block, Words, hash_windows, hash_words, split_words, text_blocks
 from callweave.sources.tables import table_path
 
 WINDOW = 20
@@ -24,9 +28,14 @@ WINDOW = 20
 MINIMISER = 4
 #: Text in one bucket, packed pieces included.
 BUCKET_BYTES = 8 << 20
+#: Minimisers are weighed in so many groups a bucket. A group with over a quarter of a bucket's text is hot.
+GROUPS = 16
+
+#: What a packed row holds: pieces of text, repeats found already, or hashes of single windows.
+TEXT, SETTLED, HASHED = range(3)
 
 _CODEC = pa.Codec("zstd", 3)
-_PIECES = "bucket int, settled boolean, n int, packed binary, raw bigint"
+_PIECES = "bucket int, kind int, n int, packed binary, raw bigint"
 _SPANS = "doc_id bigint, start int, n int"
 
 
@@ -64,46 +73,84 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins, np.diff(np.append(begins, len(breaks)))
 
 
-def _row(bucket: int, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text: bytes | None = None) -> tuple:
+def _row(bucket: int, kind: int, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: bytes = b"") -> tuple:
     """One compressed row: ids as steps, first words, and bytes of text (without text: windows) per piece."""
     steps = np.diff(ids, prepend=0)
-    raw = b"".join((steps.astype(np.int64).tobytes(), starts.astype(np.int32).tobytes(), sizes.astype(np.int32).tobytes(), text or b""))
-    return bucket, text is None, len(ids), _CODEC.compress(raw, asbytes=True), len(raw)
+    raw = b"".join((steps.astype(np.int64).tobytes(), starts.astype(np.int32).tobytes(), sizes.astype(np.int32).tobytes(), data))
+    return bucket, kind, len(ids), _CODEC.compress(raw, asbytes=True), len(raw)
 
 
 def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, first words, sizes and text of the pieces in a row."""
+    """Ids, first words, sizes, and text or hashes of the pieces in a row."""
     n, raw = row["n"], np.frombuffer(_CODEC.decompress(row["packed"], row["raw"], asbytes=True), np.uint8)
     steps, starts, sizes, text = np.split(raw, [8 * n, 12 * n, 16 * n])
     return np.cumsum(steps.view(np.int64)), starts.view(np.int32), sizes.view(np.int32), text
 
 
-def _pack(block: Block, ids: np.ndarray, buckets: int) -> Iterator[tuple]:
-    """The pieces of a block's texts, one row per bucket.
+def _windows(block: Block) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a block, the row of each, and the first word, hash and minimiser of each window inside one text."""
+    words = split_words(block)
+    hashes = hash_words(block.data, words)
+    keys = hash_windows(hashes, WINDOW)
+    row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    if not len(keys):
+        return words, row, np.empty(0, np.int64), keys, keys
+    at = np.flatnonzero(row[:len(keys)] == row[WINDOW - 1:])
+    return words, row, at, keys[at], _sliding_min(hash_windows(hashes, MINIMISER), WINDOW - MINIMISER + 1)[at]
+
+
+def _hot_groups(docs: DataFrame, groups: int) -> np.ndarray:
+    """Whether each group of minimisers has too much text for one bucket."""
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(groups)
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                words, _, at, _, least = _windows(block)
+                if len(at):
+                    first, count = _runs(np.append(True, (np.diff(at) != 1) | (least[1:] != least[:-1])))
+                    size = words.ends[at[first] + count + WINDOW - 2] - words.starts[at[first]]
+                    total += np.bincount((least[first] % np.uint64(groups)).astype(np.int64), size, groups)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some].astype(np.int64))], ["at", "size"])
+
+    found = docs.select("text").mapInArrow(weigh, "at bigint, size bigint").groupBy("at").agg(F.sum("size").alias("size")) \
+        .where(F.col("size") > BUCKET_BYTES // 4).select("at").toArrow()
+    hot = np.zeros(groups, bool)
+    hot[found["at"].to_numpy()] = True
+    return hot
+
+
+def _pack(block: Block, ids: np.ndarray, buckets: int, hot: np.ndarray) -> Iterator[tuple]:
+    """The pieces of a block's texts, one row per bucket, and the windows of ``hot`` minimisers.
 
     A window that repeats inside the block is settled here, and only its first
     place travels. So a passage that a third of all documents share reaches its
     bucket once per block, not once per document. Settled windows ride along in
     a row without text.
     """
-    words = split_words(block)
-    hashes = hash_words(block.data, words)
-    keys = hash_windows(hashes, WINDOW)
-    if not len(keys):
+    words, row, at, keys, least = _windows(block)
+    if not len(at):
         return
-    row = np.repeat(np.arange(len(ids)), np.diff(words.bounds))
-    at = np.flatnonzero(row[:len(keys)] == row[WINDOW - 1:])
-    least = _sliding_min(hash_windows(hashes, MINIMISER), WINDOW - MINIMISER + 1)[at]
     ids, starts = ids[row[at]], at - words.bounds[row[at]]
-    late = _repeated(keys[at], ids, starts)
+    late = _repeated(keys, ids, starts)
 
     settled = np.flatnonzero(late)
     if len(settled):
         first, count = _runs(np.append(True, np.diff(at[settled]) != 1))
         first = settled[first]
-        yield _row(int(least[first[0]] % np.uint64(buckets)), ids[first], starts[first], count)
+        yield _row(int(least[first[0]] % np.uint64(buckets)), SETTLED, ids[first], starts[first], count)
 
-    fresh = np.flatnonzero(~late)
+    alone = hot[(least % np.uint64(len(hot))).astype(np.int64)]
+    single = np.flatnonzero(~late & alone)
+    if len(single):
+        target = (keys[single] % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(target, kind="stable")
+        single, target = single[order], target[order]
+        for g, n in zip(*(x.tolist() for x in _runs(np.append(True, np.diff(target) != 0)))):
+            part = single[g:g + n]
+            yield _row(int(target[g]), HASHED, ids[part], starts[part], np.ones(n), keys[part].tobytes())
+
+    fresh = np.flatnonzero(~late & ~alone)
     if len(fresh):
         first, count = _runs(np.append(True, (np.diff(at[fresh]) != 1) | (np.diff(least[fresh].view(np.int64)) != 0)))
         first = fresh[first]
@@ -115,7 +162,7 @@ def _pack(block: Block, ids: np.ndarray, buckets: int) -> Iterator[tuple]:
         for g, n in zip(groups.tolist(), sizes.tolist()):
             part = slice(g, g + n)
             pieces = [text[a:b] for a, b in zip(begin[part].tolist(), end[part].tolist())]
-            yield _row(int(target[g]), ids[first[part]], starts[first[part]], end[part] - begin[part], b"".join(pieces))
+            yield _row(int(target[g]), TEXT, ids[first[part]], starts[first[part]], end[part] - begin[part], b"".join(pieces))
 
 
 def _spans(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
@@ -124,14 +171,21 @@ def _spans(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
 
 def _find_repeats(bucket: pa.Table) -> pa.Table:
     """Runs of repeated windows among a bucket's pieces: document, first window and number of windows."""
-    found, data, sizes, ids, starts = [], [], [], [], []
+    found, data, sizes, ids, starts, single = [], [], [], [], [], []
     for row in bucket.to_pylist():
         piece_ids, piece_starts, piece_sizes, text = _unpack(row)
-        if row["settled"]:
+        if row["kind"] == SETTLED:
             found.append(_spans(piece_ids, piece_starts, piece_sizes))
             continue
+        if row["kind"] == HASHED:
+            single.append((np.frombuffer(text.tobytes(), np.uint64), piece_ids, piece_starts))
+            continue
         for whole, part in ((ids, piece_ids), (starts, piece_starts), (sizes, piece_sizes), (data, text)):
             whole.append(part)
+    if single:
+        keys, single_ids, single_starts = (np.concatenate(x) for x in zip(*single))
+        late = _repeated(keys, single_ids, single_starts)
+        found.append(_spans(single_ids[late], single_starts[late], np.ones(late.sum())))
     if data:
         block = Block(0, np.concatenate(data), np.append(0, np.cumsum(np.concatenate(sizes), dtype=np.int64)))
         ids, starts = np.concatenate(ids), np.concatenate(starts).astype(np.int64)
@@ -157,14 +211,15 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     docs = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(-1 << 63)).alias("doc_id"), "text").where("text IS NOT NULL")
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     buckets = 1 + 3 * size // BUCKET_BYTES
+    hot = _hot_groups(docs, GROUPS * buckets)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in _PIECES.split(", ")]
-        types = [pa.int32(), pa.bool_(), pa.int32(), pa.binary(), pa.int64()]
+        types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.int64()]
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 ids = batch.column("doc_id").slice(block.first, len(block.offsets) - 1).to_numpy(zero_copy_only=False)
-                rows = list(_pack(block, ids, buckets))
+                rows = list(_pack(block, ids, buckets, hot))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from callweave.llm import repeats, words
@@ -43,6 +44,27 @@ def test_matches_brute_force(make_docs, rows, monkeypatch, block_bytes):
         == _brute_force(rows)
 
 
+def test_hot_minimisers_match_brute_force(make_docs, rows, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 10_000)
+    got = repeats.remove_repeats(make_docs(rows).repartition(7)).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in got} == {i: x[:2] for i, x in _brute_force(rows).items()}
+
+
+def test_a_shared_line_does_not_fill_one_bucket(make_docs, monkeypatch):
+    """Made-up texts with one line in common and other words around it."""
+    line = " ".join(f"line{k}" for k in range(15))
+    texts = [(i, " ".join(f"a{i}x{k}" for k in range(20)) + f" {line} " + " ".join(f"b{i}x{k}" for k in range(20)))
+             for i in range(3000)]
+
+    def weigh(bucket):
+        return pa.table({"doc_id": [sum(bucket["raw"].to_pylist())], "start": pa.array([0], pa.int32()), "n": pa.array([0], pa.int32())})
+
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 50_000)
+    monkeypatch.setattr(repeats, "_find_repeats", weigh)
+    sizes = [r["doc_id"] for r in repeats.repeated_spans(make_docs(texts)).collect()]
+    assert max(sizes) < 4 * 50_000
+
+
 def test_texts_without_repeats_stay_as_they_are(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     got = repeats.remove_repeats(docs)
