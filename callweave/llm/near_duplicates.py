@@ -243,9 +243,14 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that come first in their class. Rows with a null key or text stay."""
+    """The rows of ``docs`` that come first in their class. Rows with a null text stay.
+
+    Of rows with one key, or without a key, each text stays once.
+    """
     later = duplicate_classes(docs, key).where(F.col("class_id") < F.col(key)).select(F.col(key).alias("_later")).distinct()
-    return docs.join(later, F.col(key) == F.col("_later"), "left_anti")
+    first = docs.join(later, F.col(key) == F.col("_later"), "left_anti")
+    text = F.coalesce(F.md5("text"), F.monotonically_increasing_id().cast("string"))
+    return first.withColumn("_text", text).dropDuplicates([key, "_text"]).drop("_text")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

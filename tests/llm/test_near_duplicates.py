@@ -46,8 +46,8 @@ def test_classes_match_all_pairs(make_docs, odd_rows):
 
 
 def test_one_of_each_class_stays(make_docs, odd_rows):
-    docs = make_docs(odd_rows + [(None, "no id"), (None, "no id")])
+    docs = make_docs(odd_rows + [(None, "no id"), (None, "no id"), (None, None), (None, None), (4, "word")])
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.schema == docs.schema
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 0, 1, 2, 3, 4, 5, 7, 8, 9]
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 0, 0, 1, 2, 3, 4, 5, 7, 8, 9]
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
