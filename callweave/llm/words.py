@@ -19,6 +19,12 @@ BLOCK_BYTES = 4 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+# Lower-cases A to Z; and the bytes between terms: ASCII other than letters and digits.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+BETWEEN_TERMS = np.ones(256, bool)
+BETWEEN_TERMS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
+
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
