@@ -63,11 +63,31 @@ def split_lines(content: Column | str) -> Column:
         .otherwise(F.split(F.regexp_replace(content, "\n\\z", ""), "\n", -1))
 
 
-def is_json(col: str) -> Column:
+#: Only what RFC 8259 allows.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json(c: Column | str) -> Column:
     """Whether a text is exactly one JSON value; false for NULL and empty text.
 
-    The parser stops after the first value. Only a text that is one value stays
-    readable both as the one element of an array and as the one member of an object.
+    Names may repeat inside an object. The parser stops after the first value. Only
+    a text that is one value stays readable both as the one element of an array and
+    as the one member of an object.
+    """
+    as_element = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<string>", STRICT_JSON)
+    as_member = F.from_json(F.concat(F.lit('{"v":'), _col(c), F.lit("}")), "map<string,string>", STRICT_JSON)
+    return F.coalesce((F.size(as_element) == 1) & (F.size(as_member) == 1), F.lit(False))
+
+
+def json_object(c: Column | str, schema: str) -> Column:
+    """The fields of ``schema`` from a text that is exactly one JSON object; NULL for any other text.
+
+    BIGINT fields take integers only, STRING fields any value as text. Of fields
+    with one name the last counts.
     """
-    wrapped = (F.concat(F.lit(a), F.col(col), F.lit(b)) for a, b in (("[", "]"), ('{"v":', "}")))
-    return F.coalesce(F.try_parse_json(next(wrapped)).isNotNull() & F.try_parse_json(next(wrapped)).isNotNull(), F.lit(False))
+    return F.when(is_json(c) & _col(c).rlike("^[ \\t\\r\\n]*\\{"), F.from_json(_col(c), schema, STRICT_JSON))
+
+
+def valid_utf8_text(c: Column | str) -> Column:
+    """Bytes decoded as UTF-8; NULL if they are malformed."""
+    return F.when(is_valid_utf8(c), _col(c).cast("string"))

@@ -72,7 +72,7 @@ def component_labels(edges: DataFrame, vertices: DataFrame | None = None) -> Dat
     e = cut_lineage(e)
     while not _is_star_forest(e):
         for _ in range(ROUNDS_PER_CHECK):
-            e = _small_star(_large_star(e))
+            e = _small_star(cut_lineage(_large_star(e)))
         e = cut_lineage(e)
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return vertices.select("id").join(labels, "id", "left") \

@@ -209,7 +209,7 @@ def seed_component_rank(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 def call_distances(spark: SparkSession, data_dir: str, seeds: list[int] | None = None) -> DataFrame:
     """Fewest calls between each seed and every number connected to it, direction ignored."""
     g = rule_a_graph(spark, data_dir, materialise=True)
-    found = spark.createDataFrame([(int(s),) for s in seeds or [DEFAULT_SEED]], "seed bigint").distinct()
+    found = spark.createDataFrame([(int(s),) for s in ([DEFAULT_SEED] if seeds is None else seeds)], "seed bigint").distinct()
     return hops_from(g.edges, found.join(g.vertices, found["seed"] == g.vertices["id"], "left_semi"))
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callweave.operators import calls as call_ops
 from callweave.plans.call_graph import CALL_TRIANGLES_SQL
+from callweave.operators.graph import Graph
 from callweave.operators.triangles import triangle_counts
+from callweave.session import cut_lineage
 from callweave.sources.cells import call_rows, typed_calls
 from callweave.sources.tables import read_table
 
@@ -27,8 +29,8 @@ def cell_store_call_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_store_call_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triangles per number of the rule-A graph built from the newest cells."""
-    g = call_ops.rule_a_graph(call_rows(_cells(spark, data_dir)))
-    return triangle_counts(g.edges, g.vertices)
+    edges = cut_lineage(call_ops.rule_a_graph(call_rows(_cells(spark, data_dir))).edges)
+    return triangle_counts(edges, Graph.from_edges(edges).vertices)
 
 
 # -- reference SQL -------------------------------------------------------------------

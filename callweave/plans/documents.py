@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.functions.text import java_trim
+from callweave.functions.text import java_trim, json_object
 from callweave.session import run_folder
 from callweave.sources import files as fsrc
 from callweave.sources.tables import read_table
@@ -34,20 +34,12 @@ def typed_profiles(docs: DataFrame) -> DataFrame:
 
     ``age`` is taken from a JSON integer or from text of ASCII digits.
     """
-    v = F.try_parse_json("body")
-    age = F.try_variant_get(v, "$.age", "variant")
-    age_type = F.schema_of_variant(age)
-    age_text = F.try_variant_get(age, "$", "string")
-    return docs.select(
-        "doc_id",
-        F.try_variant_get(v, "$.phone", "string").alias("phone"),
-        F.try_variant_get(v, "$.name", "string").alias("name"),
-        F.when(age_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(age, "$", "bigint"))
-         .when((age_type == "STRING") & age_text.rlike("^[0-9]+\\z"), age_text.try_cast("bigint"))
-         .alias("age"),
-        F.try_variant_get(v, "$.address.province", "string").alias("province"),
-        F.try_variant_get(v, "$.address.city", "string").alias("city"),
-        F.try_variant_get(v, "$.tags", "array<string>").alias("tags"))
+    d = json_object("body", "phone STRING, name STRING, age BIGINT, address STRUCT<province: STRING, city: STRING>, tags ARRAY<STRING>")
+    age_text = json_object("body", "age STRING")["age"]
+    return docs.withColumn("d", d).select(
+        "doc_id", "d.phone", "d.name",
+        F.coalesce("d.age", F.when(age_text.rlike("^[0-9]+\\z"), age_text.try_cast("bigint"))).alias("age"),
+        "d.address.province", "d.address.city", "d.tags")
 
 
 def typed_documents(spark: SparkSession, data_dir: str, collection: str = "user_profile") -> DataFrame:
@@ -58,9 +50,10 @@ def typed_documents(spark: SparkSession, data_dir: str, collection: str = "user_
 def documents_to_json(docs: DataFrame) -> DataFrame:
     """``(collection, doc_id, document)`` with each body as one compact JSON line.
 
-    Nesting and NULL fields are kept.
+    Nesting and NULL fields are kept, and repeated names as well.
     """
-    return docs.select("collection", "doc_id", F.to_json(F.try_parse_json("body")).alias("document"))
+    line = F.coalesce(F.to_json(F.try_parse_json("body")), F.get_json_object("body", "$"))
+    return docs.select("collection", "doc_id", line.alias("document"))
 
 
 def _export(spark: SparkSession, docs: DataFrame, out: str, max_per_file: int | None) -> DataFrame:

@@ -91,13 +91,12 @@ POWER_OFF_CHECK = "关机情况"
 
 def parsed_reports(reports: DataFrame, schema: str = REPORT_SCHEMA) -> DataFrame:
     """Valid reports with the typed document in column ``r``; copies not yet merged."""
-    valid = F.try_parse_json("body").isNotNull()
-    return reports.where(valid).select("report_id", "received_ts", F.xxhash64("body").alias("body_hash"), F.from_json("body", schema).alias("r"))
+    return reports.where(is_json("body")).select("report_id", "received_ts", F.xxhash64("body").alias("body_hash"), F.from_json("body", schema).alias("r"))
 
 
 def quarantined_reports(reports: DataFrame) -> DataFrame:
     """Reports whose body is not valid JSON, once per ``report_id``."""
-    bad = reports.where(F.try_parse_json("body").isNull())
+    bad = reports.where(~is_json("body"))
     return bad.groupBy("report_id").agg(F.min("received_ts").alias("first_received"),
                                         F.first("body").alias("body")) \
         .withColumn("reason", F.lit("invalid JSON"))

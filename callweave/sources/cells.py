@@ -10,7 +10,9 @@ separate pivot-value job, and a deterministic winner on equal versions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callweave.functions.text import utf8_text
@@ -19,13 +21,14 @@ from callweave.functions.text import utf8_text
 CALL_QUALIFIERS = ("cell_phone", "other_cell_phone", "init_type", "start_time", "duration")
 
 
-def newest_cells(cells: DataFrame, wanted: dict[str, tuple[str, ...]], all_rows: bool = False) -> DataFrame:
+def newest_cells(cells: DataFrame, wanted: dict[str, tuple[str, ...]], all_rows: bool = False,
+                 decode: Callable[[str], Column] = utf8_text) -> DataFrame:
     """``row_key`` plus one text column per wanted ``family:qualifier``.
 
     ``wanted`` maps a family to its qualifiers. Columns are named by
     qualifier (qualifiers must be unique across families). Values are
-    decoded as UTF-8 with malformed bytes replaced by U+FFFD; a missing cell
-    is NULL. Rows without any wanted cell are left out, unless ``all_rows``.
+    decoded as UTF-8, by default with malformed bytes replaced by U+FFFD; a
+    missing cell is NULL. Rows without any wanted cell are left out, unless ``all_rows``.
     """
     cond = F.lit(False)
     for fam, quals in wanted.items():
@@ -37,12 +40,12 @@ def newest_cells(cells: DataFrame, wanted: dict[str, tuple[str, ...]], all_rows:
             hit = (F.col("family") == F.lit(fam)) & (F.col("qualifier") == F.lit(q))
             aggs.append(F.max(F.when(hit, F.struct("version", "value")))["value"].alias(q))
     wide = picked.groupBy("row_key").agg(*aggs)
-    return wide.select("row_key", *[utf8_text(q).alias(q) for quals in wanted.values() for q in quals])
+    return wide.select("row_key", *[decode(q).alias(q) for quals in wanted.values() for q in quals])
 
 
-def call_rows(cells: DataFrame) -> DataFrame:
+def call_rows(cells: DataFrame, decode: Callable[[str], Column] = utf8_text) -> DataFrame:
     """The three call columns the call-graph rules read, newest version each."""
-    return newest_cells(cells, {"basic": ("cell_phone", "other_cell_phone", "init_type")})
+    return newest_cells(cells, {"basic": ("cell_phone", "other_cell_phone", "init_type")}, decode=decode)
 
 
 def typed_calls(cells: DataFrame) -> DataFrame:

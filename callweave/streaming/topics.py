@@ -12,13 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.functions.text import is_valid_utf8, utf8_text
+from callweave.functions.text import is_valid_utf8, json_object, utf8_text, valid_utf8_text
 from callweave.session import run_folder
 from callweave.streaming.batches import read_batches, run_available, start_stateful, write_batch
 from callweave.streaming.sources import topic_stream
 
 TOPICS = ("call_lines", "call_events")
-INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 CALL_EVENT_SCHEMA = ("call_id BIGINT, cell_phone STRING, other_cell_phone STRING, init_type STRING, "
                      "call_ts TIMESTAMP_NTZ, duration_s BIGINT")
 CALL_LINE_SCHEMA = ("topic STRING, `partition` INT, `offset` BIGINT, cell_phone STRING, other_cell_phone STRING, "
@@ -35,25 +34,20 @@ def _to_ts(c) -> F.Column:
     return F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
 
 
-def event_call_id() -> Column:
-    """The ``call_id`` of a JSON call event in ``value``; NULL if it isn't a readable one with an integer id."""
-    v = F.try_parse_json(F.col("value").cast("string"))
-    cid = F.try_variant_get(v, "$.call_id", "variant")
-    readable = is_valid_utf8("value") & v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") \
-        & F.schema_of_variant(cid).isin(*INTEGER_TYPES)
-    return F.when(readable, F.try_variant_get(v, "$.call_id", "bigint"))
+EVENT_FIELDS = "call_id BIGINT, cell_phone STRING, other_cell_phone STRING, init_type STRING, call_ts STRING, duration_s BIGINT"
+
+
+def call_event() -> Column:
+    """The fields of the JSON call event in ``value``; NULL if it isn't exactly one readable object."""
+    return json_object(valid_utf8_text("value"), EVENT_FIELDS)
 
 
 def parse_call_events(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, bad)``: JSON call events with an integer ``call_id``, and the rest."""
-    tagged = records.withColumns({"call_id": event_call_id(), "v": F.try_parse_json(F.col("value").cast("string"))})
-    dur = F.try_variant_get("v", "$.duration_s", "variant")
-    good = tagged.where("call_id IS NOT NULL").select(
-        "call_id",
-        *[F.try_variant_get("v", f"$.{n}", "string").alias(n) for n in ("cell_phone", "other_cell_phone", "init_type")],
-        _to_ts(F.try_variant_get("v", "$.call_ts", "string")).alias("call_ts"),
-        F.when(F.schema_of_variant(dur).isin(*INTEGER_TYPES), F.try_variant_get(dur, "$", "bigint")).alias("duration_s"))
-    bad = tagged.where("call_id IS NULL").select(
+    tagged = records.withColumn("e", call_event())
+    good = tagged.where("e.call_id IS NOT NULL").select(
+        "e.call_id", "e.cell_phone", "e.other_cell_phone", "e.init_type", _to_ts(F.col("e.call_ts")).alias("call_ts"), "e.duration_s")
+    bad = tagged.where("e.call_id IS NULL").select(
         "topic", "partition", "offset", F.col("value"),
         F.when(~is_valid_utf8("value"), F.lit("not UTF-8")).otherwise(F.lit("not a JSON call event")).alias("reason"))
     return good, bad
@@ -86,8 +80,9 @@ def ingest_call_events(spark: SparkSession, records: DataFrame, out: str) -> Dat
         write_batch(bad, bad_path, batch_id)
 
     # Unreadable events have no id to be copies by; each stands for itself.
-    place = F.when(event_call_id().isNull(), F.struct("topic", "partition", "offset"))
-    once = records.withColumns({"event_id": event_call_id(), "place": place}).dropDuplicates(["event_id", "place"])
+    marked = records.withColumn("event_id", call_event()["call_id"])
+    once = marked.withColumn("place", F.when(F.col("event_id").isNull(), F.struct("topic", "partition", "offset"))) \
+        .dropDuplicates(["event_id", "place"])
     start_stateful(once.drop("event_id", "place"), handle, out)
     return read_batches(spark, calls_path, CALL_EVENT_SCHEMA)
 

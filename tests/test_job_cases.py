@@ -77,7 +77,8 @@ def test_earliest_delivery_counts_in_every_report_job(spark, scratch):
 
 @pytest.mark.parametrize("body,readable", [
     ('{"a": 1}', True), (' [1, 2]\n', True), ("3", True), ("", False), (" ", False), ('{"a": 1} {"a": 1}', False), ('{"a": 1}{"a": 1}', False),
-    ("{'a': 1}", False), ('{"a": 1,}', False), ("[1,,2]", False), ('{"a": 1', False), ("ok", False), ("<html></html>", False), ("{a: 1}", False)])
+    ("{'a': 1}", False), ('{"a": 1,}', False), ("[1,,2]", False), ('{"a": 1', False), ("ok", False), ("<html></html>", False), ("{a: 1}", False),
+    ('{"a": 1, "a": 2}', True), ('{"a": 1} junk', False), ("NaN", False), ("01", False), ('"a\tb"', False), ("1],[2", False), ("null", True)])
 def test_only_whole_json_values_are_readable(spark, scratch, body, readable):
     data = _write(spark, scratch, "report_inbox", [("r", DAY, body)], REPORTS)
     assert [r["body"] for r in reports.report_parse_quarantine(spark, data).collect()] == ([] if readable else [body])

@@ -10,8 +10,9 @@ import pytest
 
 MODULES = ["callweave.plans.call_graph", "callweave.plans.relations", "callweave.plans.files",
            "callweave.plans.followers", "callweave.plans.reports", "callweave.plans.activity",
-           "callweave.plans.cell_store", "callweave.plans.documents", "callweave.plans.ingest",
-           "callweave.streaming.calls", "callweave.streaming.files", "callweave.streaming.topics"]
+           "callweave.plans.cell_store", "callweave.plans.sources_compared", "callweave.plans.call_patterns",
+           "callweave.plans.documents", "callweave.plans.ingest",
+           "callweave.streaming.calls", "callweave.streaming.files", "callweave.streaming.topics", "callweave.streaming.reports"]
 TABLES = ["call_records", "call_cells", "subscribers", "relations", "file_tree", "profile_docs",
           "topic_records", "carrier_reports", "report_inbox"]
 # Jobs whose reference SQL has a different name than the function.
