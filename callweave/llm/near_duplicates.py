@@ -7,13 +7,14 @@ signature keeps the earliest point that falls on each register, so two texts
 agree on a register with a chance equal to their weighted Jaccard similarity
 (Ertl, "BagMinHash", KDD 2018). Texts that agree on a whole band of registers meet
 in a bucket and are compared: all of them with the bucket's most central text, and
-those that this leaves apart with each other, first by longer signatures. A link
-needs an exact multiset overlap.
+those that this leaves apart with the rest of the bucket, first by longer signatures
+of one bit a register. A link needs an exact multiset overlap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Two texts with a similarity of 0.8 miss each other in all bands with a chance of 3 in 100,000.
 BANDS, BAND_ROWS = 20, 4
-#: Registers of the longer signature, one byte each. Texts with a similarity of 0.8 agree on less than the
-#: least agreement with a chance of 3 in 100,000.
-SKETCH, LEAST_AGREEMENT = 1024, 0.75
+#: Registers of the longer signature, one bit each. Two texts with a similarity of 0.8 agree on nine of ten bits,
+#: and on less than the least agreement with a chance of 2 in 100,000.
+SKETCH, LEAST_AGREEMENT = 1024, 0.86
 #: Texts of one bucket that are held together.
-BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
 
 _STEP, _PLACE = np.uint64(0xD1342543DE82EF95), np.uint64(0xAF251AF3B0F025B5)
 
@@ -132,7 +133,8 @@ def _shingle_sets(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts:
         for block in text_blocks(batch.column("text")):
             (grams, rows), n = shingles(block), len(block.offsets) - 1
-            sketches = mix(signatures(grams, rows, n, SKETCH).view(np.uint64)).astype(np.uint8)
+            bits = mix(signatures(grams, rows, n, SKETCH).view(np.uint64)) & np.uint64(1)
+            sketches = np.packbits(bits.astype(bool), axis=1)
             order, begins, sizes = _counted(grams, rows)
             copy = np.arange(len(grams)) - np.repeat(begins, sizes)
             tagged, rows = mix(grams[order] + copy.astype(np.uint64) * _STEP).astype(np.uint32), rows[order]
@@ -152,68 +154,79 @@ def _alike(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             both = len(np.intersect1d(a, b, assume_unique=True))
             keep.append(both >= SIMILARITY * (len(a) + len(b) - both))
-        yield batch.select(["src", "dst", "met"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``src``, ``dst``, ``met``) whose multisets overlap enough."""
+    """The pairs (``src``, ``dst``) whose multisets overlap enough."""
     both = pairs.join(sets.select(F.col("id").alias("src"), F.col("grams").alias("a")), "src") \
-        .join(sets.select(F.col("id").alias("dst"), F.col("grams").alias("b")), "dst").select("src", "dst", "met", "a", "b")
-    return cut_lineage(both.mapInArrow(_alike, "src bigint, dst bigint, met bigint"))
+        .join(sets.select(F.col("id").alias("dst"), F.col("grams").alias("b")), "dst").select("src", "dst", "a", "b")
+    return cut_lineage(both.mapInArrow(_alike, "src bigint, dst bigint"))
+
+
+class _Side(NamedTuple):
+    """Texts of one bucket: ``rest`` marks those outside its largest group of linked texts."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    rest: np.ndarray
+    sketches: np.ndarray
+    buckets: list[set[int]]
+
+
+def _side(rows: list[dict]) -> _Side:
+    return _Side(np.array([x["id"] for x in rows]), np.array([x["label"] for x in rows]), np.array([x["rest"] for x in rows]),
+                 np.frombuffer(b"".join(x["sketch"] for x in rows), np.uint64).reshape(len(rows), -1), [set(x["buckets"]) for x in rows])
 
 
 def _close_pairs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from two blocks of a bucket that are not connected yet and whose longer signatures agree.
+    """Pairs from two blocks of a bucket that are not linked yet and whose longer signatures agree.
 
     A pair that shares several buckets comes from the lowest of them only.
     """
     for batch in blocks:
         src, dst = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for r in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
-            (ids, labels, points), (ids_b, labels_b, points_b) = (
-                (np.array([x["id"] for x in side]), np.array([x["label"] for x in side]),
-                 np.frombuffer(b"".join(x["sketch"] for x in side), np.uint8).reshape(-1, SKETCH)) for side in (r["a"], r["b"]))
-            met, met_b = ([set(x["buckets"]) for x in side] for side in (r["a"], r["b"]))
-            for i, label, own, buckets in zip(ids, labels, points, met):
-                apart = np.flatnonzero((labels_b != label) & ((ids_b > i) | (not r["same"])))
-                near = apart[(points_b[apart] == own).sum(1) >= LEAST_AGREEMENT * SKETCH]
-                near = np.array([k for k in near if min(buckets & met_b[k]) == r["bucket"]], np.int64)
-                src.append(np.minimum(i, ids_b[near]))
-                dst.append(np.maximum(i, ids_b[near]))
+            some, others = _side(r["a"]), _side(r["b"])
+            for i, label, _, own, buckets in zip(*some):
+                apart = np.flatnonzero((others.labels != label) & (~others.rest | (others.ids > i)))
+                near = apart[np.bitwise_count(others.sketches[apart] ^ own).sum(1) <= (1 - LEAST_AGREEMENT) * SKETCH]
+                near = np.array([k for k in near if min(buckets & others.buckets[k]) == r["bucket"]], np.int64)
+                src.append(np.minimum(i, others.ids[near]))
+                dst.append(np.maximum(i, others.ids[near]))
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
 
 
-def _connect(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _connect(members: DataFrame, central: DataFrame, sets: DataFrame) -> DataFrame:
     """``id`` and ``component`` of the texts with a similar one in one of their buckets.
 
-    ``members`` holds ``bucket``, its size ``n``, and ``id``. A group of near copies
-    mostly shares its buckets, and the text that meets most others is closest to
-    what they were copied from. Comparing each bucket with that text connects
-    the group at one comparison per text; each text is labelled by the most
-    central one that it is linked to. Texts of a bucket with different labels are
-    then compared block by block, so no similar pair in a bucket is missed.
+    ``members`` holds ``bucket``, its size ``n``, and ``id``; ``central`` how many texts
+    each ``id`` ``met``, and its ``buckets``. A group of near copies mostly shares its
+    buckets, and the text that meets most others is closest to what they were
+    copied from. Comparing each bucket with that text links most of the group at one
+    comparison per text, and texts that are linked over others share a label. What is
+    outside a bucket's largest label is then compared with the whole bucket, block by
+    block, so no similar pair in a bucket is missed.
     """
-    central = cut_lineage(members.groupBy("id").agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets")))
     members = cut_lineage(members.join(central.drop("buckets"), "id"))
     leads = cut_lineage(members.groupBy("bucket").agg(F.max(F.struct("met", F.col("id").alias("lead"))).alias("top"))
                         .select("bucket", "top.lead", F.col("top.met").alias("lead_met")))
     pairs = members.join(leads, "bucket").where("struct(met, id) < struct(lead_met, lead)") \
-        .select(F.col("id").alias("src"), F.col("lead").alias("dst"), F.col("lead_met").alias("met")).distinct()
-    links = _links(pairs, sets)
-
-    nearest = links.groupBy(F.col("src").alias("id")).agg(F.max_by("dst", F.struct("met", "dst")).alias("lead"))
-    labelled = cut_lineage(members.join(nearest, "id", "left").select("bucket", "n", "id", F.coalesce("lead", "id").alias("label")))
-    apart = cut_lineage(labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                        .where("low < high").select("bucket"))
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS)).alias("block")
-    blocks = cut_lineage(labelled.join(apart, "bucket").join(sets.select("id", "sketch"), "id")
-                         .join(central.drop("met"), "id")
-                         .groupBy("bucket", block).agg(F.collect_list(F.struct("id", "label", "sketch", "buckets")).alias("rows")))
-    a, b = blocks.select("bucket", "block", F.col("rows").alias("a")), blocks.select("bucket", F.col("block").alias("other"), F.col("rows").alias("b"))
-    close = a.join(b, "bucket").where("block <= other") \
-        .select("bucket", F.expr("block = other").alias("same"), "a", "b").mapInArrow(_close_pairs, "src bigint, dst bigint") \
-        .distinct().withColumn("met", F.lit(0).cast("bigint"))
-    return component_labels(links.unionByName(_links(close, sets)))
+        .select(F.col("id").alias("src"), F.col("lead").alias("dst")).distinct()
+    labels = cut_lineage(component_labels(_links(pairs, sets)))
+
+    labelled = cut_lineage(members.join(labels, "id", "left").select("bucket", "n", "id", F.coalesce("component", "id").alias("label")))
+    sizes = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"))
+    apart = cut_lineage(sizes.groupBy("bucket").agg(F.max(F.struct("k", "label")).alias("top"), F.count(F.lit(1)).alias("labels"))
+                        .where("labels > 1").select("bucket", F.col("top.label").alias("largest")))
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS))
+    rows = cut_lineage(labelled.join(apart, "bucket").select("bucket", "id", "label", (F.col("label") != F.col("largest")).alias("rest"), block.alias("block"))
+                       .join(sets.select("id", "sketch"), "id").join(central.drop("met"), "id"))
+    text = F.struct("id", "label", "rest", "sketch", "buckets")
+    a = rows.where("rest").groupBy("bucket", "block").agg(F.collect_list(text).alias("a")).drop("block")
+    b = rows.groupBy("bucket", "block").agg(F.collect_list(text).alias("b")).drop("block")
+    close = a.join(b, "bucket").select("bucket", "a", "b").mapInArrow(_close_pairs, "src bigint, dst bigint").distinct()
+    return component_labels(labels.toDF("src", "dst").unionByName(_links(close, sets)))
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -232,9 +245,9 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     members = cut_lineage(distinct.select("id", F.explode("bands").alias("bucket")))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = cut_lineage(members.join(cut_lineage(shared), "bucket"))
-    met = members.select("id").distinct()
-    sets = cut_lineage(texts.select("id", "text").join(met, "id").mapInArrow(_shingle_sets, "id bigint, sketch binary, grams binary"))
-    firsts = copies.join(_connect(members, sets), F.col("first") == F.col("id"), "left") \
+    central = cut_lineage(members.groupBy("id").agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets")))
+    sets = cut_lineage(texts.select("id", "text").join(central.select("id"), "id").mapInArrow(_shingle_sets, "id bigint, sketch binary, grams binary"))
+    firsts = copies.join(_connect(members, central, sets), F.col("first") == F.col("id"), "left") \
         .select("digest", F.coalesce("component", "first").alias("class_id"))
     classes = signed.select("id", "digest").join(cut_lineage(firsts), "digest").select("id", "class_id")
     alone = docs.where(F.col("text").isNull() | F.col(key).isNull()) \

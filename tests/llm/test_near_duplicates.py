@@ -1,13 +1,20 @@
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 
 from callweave.llm import near_duplicates
 
 
+@cache
+def _runs(text):
+    words = text.split()
+    return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+
+
 def _overlap(a, b):
-    runs = [Counter(tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4))) for t in (a, b)]
+    runs = _runs(a), _runs(b)
     return (runs[0] & runs[1]).total() / (runs[0] | runs[1]).total()
 
 
@@ -35,7 +42,7 @@ def test_registers_agree_as_often_as_multisets_overlap():
 def test_classes_match_all_pairs(make_docs, odd_rows):
     """Made-up texts: chains of edits, whose ends are connected only through the texts between."""
     r = random.Random(6)
-    rows = [(i, t) for i, t in odd_rows if i != 8]
+    rows = list(odd_rows)
     for chain in range(12):
         text = [f"{r.choice('abcdefgh')}{r.randint(0, 5000)}" for _ in range(r.randint(40, 150))]
         for step in range(8):
