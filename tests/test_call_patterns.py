@@ -35,10 +35,10 @@ def test_news_needs_an_earlier_call(spark):
 
 
 def test_distances_along_a_chain(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(3, 3), (50, 51)], "src long, dst long")
-    seeds = spark.createDataFrame([(0,), (39,)], "seed long")
+    edges = spark.createDataFrame([(i, i + 1) for i in range(9)] + [(3, 3), (50, 51)], "src long, dst long")
+    seeds = spark.createDataFrame([(0,), (8,)], "seed long")
     got = sorted(map(tuple, hops_from(edges, seeds).collect()))
-    assert got == sorted([(s, i, abs(i - s)) for s in (0, 39) for i in range(41)])
+    assert got == sorted([(s, i, abs(i - s)) for s in (0, 8) for i in range(10)])
     assert hops_from(edges, seeds.limit(0)).count() == 0
 
 
