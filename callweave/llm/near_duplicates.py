@@ -33,6 +33,8 @@ BANDS, BAND_ROWS = 20, 4
 #: Registers of the longer signature, one bit each. Two texts with a similarity of 0.8 agree on nine of ten bits,
 #: and on less than the least agreement with a chance of 2 in 100,000.
 SKETCH, LEAST_AGREEMENT = 1024, 0.86
+#: Texts that are signed together, and their bytes.
+SIGNED_ROWS, SIGNED_BYTES = 1000, 1 << 20
 #: Texts of one bucket that are held together.
 BLOCK_ROWS = 1024
 
@@ -111,7 +113,7 @@ def signatures(grams: np.ndarray, rows: np.ndarray, n_rows: int, registers: int
 
 def _bands(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts:
-        for block in text_blocks(batch.column("text")):
+        for block in text_blocks(batch.column("text"), SIGNED_BYTES):
             n = len(block.offsets) - 1
             points = signatures(*shingles(block), n)
             keys = points.view(np.uint64).reshape(n, BANDS, BAND_ROWS)
@@ -130,8 +132,8 @@ def _shingle_sets(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Runs are told apart by 32 bits, ample between two texts.
     """
-    for batch in texts:
-        for block in text_blocks(batch.column("text")):
+    for batch in (b.slice(i, SIGNED_ROWS) for b in texts for i in range(0, len(b), SIGNED_ROWS)):
+        for block in text_blocks(batch.column("text"), SIGNED_BYTES):
             (grams, rows), n = shingles(block), len(block.offsets) - 1
             bits = mix(signatures(grams, rows, n, SKETCH).view(np.uint64)) & np.uint64(1)
             sketches = np.packbits(bits.astype(bool), axis=1)

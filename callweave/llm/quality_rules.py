@@ -236,4 +236,6 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     names = docs.columns
     rules = learn_rules(with_statistics(label_sample(docs, labels)))
     judged = with_statistics(docs.select(F.struct(*names).alias("_doc"), "text"))
-    return judged.where(failed_rule(rules).isNull()).select("_doc.*")
+    # The generator keeps the filter behind it, so no statistic is computed again for each rule that reads it.
+    once = judged.select("_doc", F.inline(F.array(F.struct(*STATISTICS))))
+    return once.where(failed_rule(rules).isNull()).select("_doc.*")

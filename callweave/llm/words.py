@@ -7,6 +7,7 @@ A block holds whole texts only, so a very long text is a block of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
+#: Bytes that are hashed at once, so that a task's memory hardly grows with its blocks.
+HASHED_BYTES = 1 << 20
 
 # Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.zeros(256, bool)
@@ -27,7 +30,6 @@ BETWEEN_TERMS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *rang
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
 class Block(NamedTuple):
@@ -84,21 +86,31 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers["up"]) < size:
-        for key, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[key] = np.cumprod(steps, dtype=np.uint64)
-    return _powers["up"][:size], _powers["down"][:size]
+def _powers(base: int, size: int) -> np.ndarray:
+    steps = np.full(size, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+@cache
+def _power_tables() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, HASHED_BYTES + 1), _powers(pow(_BASE, -1, 2**64), HASHED_BYTES + 1)
 
 
 def hash_words(data: np.ndarray, words: Words) -> np.ndarray:
     """A 64-bit hash of each word's bytes, the same wherever the word stands."""
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * up[:-1], out=sums[1:])
-    return mix((sums[words.ends] - sums[words.starts]) * down[words.starts])
+    hashes, first = np.empty(len(words.starts), np.uint64), 0
+    while first < len(hashes):
+        base = words.starts[first]
+        last = max(first + 1, int(np.searchsorted(words.ends, base + HASHED_BYTES, "right")))
+        part = data[base:words.ends[last - 1]]
+        up, down = _power_tables() if len(part) <= HASHED_BYTES else (_powers(_BASE, len(part)), np.ones(1, np.uint64))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_CODES[part] * up[:len(part)], out=sums[1:])
+        starts = words.starts[first:last] - base
+        hashes[first:last] = mix((sums[words.ends[first:last] - base] - sums[starts]) * down[starts])
+        first = last
+    return hashes
 
 
 def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
