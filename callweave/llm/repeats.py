@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callweave.llm.words import Block, Words, hash_windows, hash_words, split_words, text_blocks
+from callweave.session import cut_lineage
 from callweave.sources.tables import table_path
 
 WINDOW = 20
@@ -31,12 +32,18 @@ BUCKET_BYTES = 8 << 20
 #: Minimisers are weighed in so many groups a bucket. A group with over a quarter of a bucket's text is hot.
 GROUPS = 16
 
+#: Up to so many repeated keys are sent to every task; more are joined by shuffling.
+BROADCAST_KEYS = 500_000
+
 #: What a packed row holds: pieces of text, repeats found already, or hashes of single windows.
 TEXT, SETTLED, HASHED = range(3)
 
 _CODEC = pa.Codec("zstd", 3)
 _PIECES = "bucket int, kind int, n int, packed binary, raw bigint"
-_SPANS = "doc_id bigint, start int, n int"
+_SPANS = "doc_id bigint, tag bigint, start int, n int"
+
+#: Stands for a null key, which comes first.
+_NO_KEY = -1 << 63
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -48,10 +55,10 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (size - reach)], values[size - reach:]) if size > reach else values
 
 
-def _repeated(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether each window has an equal one that starts earlier, by ``ids`` and then ``starts``.
+def _repeated(keys: np.ndarray, ids: np.ndarray, tags: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each window has an equal one that starts earlier, by ``ids``, ``tags`` and then ``starts``.
 
-    Rows with one id are copies of one document: the same window in them is one window.
+    Rows with one id and tag are copies of one document: the same window in them is one window.
     """
     late = np.zeros(len(keys), bool)
     order = np.argsort(keys)
@@ -59,11 +66,11 @@ def _repeated(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarr
     same = ordered[1:] == ordered[:-1]
     shared = np.concatenate((same, [False])) | np.concatenate(([False], same))
     some = order[shared]
-    some = some[np.lexsort((starts[some], ids[some], keys[some]))]
+    some = some[np.lexsort((starts[some], tags[some], ids[some], keys[some]))]
     if len(some):
         begins = np.concatenate(([True], keys[some][1:] != keys[some][:-1]))
         first = some[np.flatnonzero(begins)[np.cumsum(begins) - 1]]
-        late[some] = (ids[some] != ids[first]) | (starts[some] != starts[first])
+        late[some] = (ids[some] != ids[first]) | (tags[some] != tags[first]) | (starts[some] != starts[first])
     return late
 
 
@@ -73,18 +80,18 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins, np.diff(np.append(begins, len(breaks)))
 
 
-def _row(bucket: int, kind: int, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: bytes = b"") -> tuple:
-    """One compressed row: ids as steps, first words, and bytes of text (without text: windows) per piece."""
+def _row(bucket: int, kind: int, ids: np.ndarray, tags: np.ndarray, starts: np.ndarray, sizes: np.ndarray, data: bytes = b"") -> tuple:
+    """One compressed row: ids as steps, tags, first words, and bytes of text (without text: windows) per piece."""
     steps = np.diff(ids, prepend=0)
-    raw = b"".join((steps.astype(np.int64).tobytes(), starts.astype(np.int32).tobytes(), sizes.astype(np.int32).tobytes(), data))
+    raw = b"".join((steps.astype(np.int64).tobytes(), tags.astype(np.int64).tobytes(), starts.astype(np.int32).tobytes(), sizes.astype(np.int32).tobytes(), data))
     return bucket, kind, len(ids), _CODEC.compress(raw, asbytes=True), len(raw)
 
 
-def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, first words, sizes, and text or hashes of the pieces in a row."""
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, tags, first words, sizes, and text or hashes of the pieces in a row."""
     n, raw = row["n"], np.frombuffer(_CODEC.decompress(row["packed"], row["raw"], asbytes=True), np.uint8)
-    steps, starts, sizes, text = np.split(raw, [8 * n, 12 * n, 16 * n])
-    return np.cumsum(steps.view(np.int64)), starts.view(np.int32), sizes.view(np.int32), text
+    steps, tags, starts, sizes, text = np.split(raw, [8 * n, 16 * n, 20 * n, 24 * n])
+    return np.cumsum(steps.view(np.int64)), tags.view(np.int64), starts.view(np.int32), sizes.view(np.int32), text
 
 
 def _windows(block: Block) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -100,27 +107,23 @@ def _windows(block: Block) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, n
 
 
 def _hot_groups(docs: DataFrame, groups: int) -> np.ndarray:
-    """Whether each group of minimisers has too much text for one bucket."""
+    """The groups of minimisers with too much text for one bucket, in order."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(groups)
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 words, _, at, _, least = _windows(block)
                 if len(at):
                     first, count = _runs(np.append(True, (np.diff(at) != 1) | (least[1:] != least[:-1])))
                     size = words.ends[at[first] + count + WINDOW - 2] - words.starts[at[first]]
-                    total += np.bincount((least[first] % np.uint64(groups)).astype(np.int64), size, groups)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some].astype(np.int64))], ["at", "size"])
+                    seen, place = np.unique((least[first] % np.uint64(groups)).astype(np.int64), return_inverse=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(np.bincount(place, size).astype(np.int64))], ["at", "size"])
 
     found = docs.select("text").mapInArrow(weigh, "at bigint, size bigint").groupBy("at").agg(F.sum("size").alias("size")) \
         .where(F.col("size") > BUCKET_BYTES // 4).select("at").toArrow()
-    hot = np.zeros(groups, bool)
-    hot[found["at"].to_numpy()] = True
-    return hot
+    return np.sort(found["at"].to_numpy())
 
 
-def _pack(block: Block, ids: np.ndarray, buckets: int, hot: np.ndarray) -> Iterator[tuple]:
+def _pack(block: Block, ids: np.ndarray, tags: np.ndarray, buckets: int, hot: np.ndarray) -> Iterator[tuple]:
     """The pieces of a block's texts, one row per bucket, and the windows of ``hot`` minimisers.
 
     A window that repeats inside the block is settled here, and only its first
@@ -131,16 +134,16 @@ def _pack(block: Block, ids: np.ndarray, buckets: int, hot: np.ndarray) -> Itera
     words, row, at, keys, least = _windows(block)
     if not len(at):
         return
-    ids, starts = ids[row[at]], at - words.bounds[row[at]]
-    late = _repeated(keys, ids, starts)
+    ids, tags, starts = ids[row[at]], tags[row[at]], at - words.bounds[row[at]]
+    late = _repeated(keys, ids, tags, starts)
 
     settled = np.flatnonzero(late)
     if len(settled):
         first, count = _runs(np.append(True, np.diff(at[settled]) != 1))
         first = settled[first]
-        yield _row(int(least[first[0]] % np.uint64(buckets)), SETTLED, ids[first], starts[first], count)
+        yield _row(int(least[first[0]] % np.uint64(buckets)), SETTLED, ids[first], tags[first], starts[first], count)
 
-    alone = hot[(least % np.uint64(len(hot))).astype(np.int64)]
+    alone = np.isin((least % np.uint64(GROUPS * buckets)).astype(np.int64), hot)
     single = np.flatnonzero(~late & alone)
     if len(single):
         target = (keys[single] % np.uint64(buckets)).astype(np.int64)
@@ -148,7 +151,7 @@ def _pack(block: Block, ids: np.ndarray, buckets: int, hot: np.ndarray) -> Itera
         single, target = single[order], target[order]
         for g, n in zip(*(x.tolist() for x in _runs(np.append(True, np.diff(target) != 0)))):
             part = single[g:g + n]
-            yield _row(int(target[g]), HASHED, ids[part], starts[part], np.ones(n), keys[part].tobytes())
+            yield _row(int(target[g]), HASHED, ids[part], tags[part], starts[part], np.ones(n), keys[part].tobytes())
 
     fresh = np.flatnonzero(~late & ~alone)
     if len(fresh):
@@ -162,53 +165,68 @@ def _pack(block: Block, ids: np.ndarray, buckets: int, hot: np.ndarray) -> Itera
         for g, n in zip(groups.tolist(), sizes.tolist()):
             part = slice(g, g + n)
             pieces = [text[a:b] for a, b in zip(begin[part].tolist(), end[part].tolist())]
-            yield _row(int(target[g]), TEXT, ids[first[part]], starts[first[part]], end[part] - begin[part], b"".join(pieces))
+            yield _row(int(target[g]), TEXT, ids[first[part]], tags[first[part]], starts[first[part]], end[part] - begin[part], b"".join(pieces))
 
 
-def _spans(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int32()), "n": pa.array(counts, pa.int32())})
+def _spans(ids: np.ndarray, tags: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return pa.table({"doc_id": pa.array(ids, pa.int64()), "tag": pa.array(tags, pa.int64()), "start": pa.array(starts, pa.int32()), "n": pa.array(counts, pa.int32())})
 
 
 def _find_repeats(bucket: pa.Table) -> pa.Table:
     """Runs of repeated windows among a bucket's pieces: document, first window and number of windows."""
-    found, data, sizes, ids, starts, single = [], [], [], [], [], []
+    found, data, sizes, ids, tags, starts, single = [], [], [], [], [], [], []
     for row in bucket.to_pylist():
-        piece_ids, piece_starts, piece_sizes, text = _unpack(row)
+        piece_ids, piece_tags, piece_starts, piece_sizes, text = _unpack(row)
         if row["kind"] == SETTLED:
-            found.append(_spans(piece_ids, piece_starts, piece_sizes))
+            found.append(_spans(piece_ids, piece_tags, piece_starts, piece_sizes))
             continue
         if row["kind"] == HASHED:
-            single.append((np.frombuffer(text.tobytes(), np.uint64), piece_ids, piece_starts))
+            single.append((np.frombuffer(text.tobytes(), np.uint64), piece_ids, piece_tags, piece_starts))
             continue
-        for whole, part in ((ids, piece_ids), (starts, piece_starts), (sizes, piece_sizes), (data, text)):
+        for whole, part in ((ids, piece_ids), (tags, piece_tags), (starts, piece_starts), (sizes, piece_sizes), (data, text)):
             whole.append(part)
     if single:
-        keys, single_ids, single_starts = (np.concatenate(x) for x in zip(*single))
-        late = _repeated(keys, single_ids, single_starts)
-        found.append(_spans(single_ids[late], single_starts[late], np.ones(late.sum())))
+        keys, *place = (np.concatenate(x) for x in zip(*single))
+        late = _repeated(keys, *place)
+        found.append(_spans(*(x[late] for x in place), np.ones(late.sum())))
     if data:
         block = Block(0, np.concatenate(data), np.append(0, np.cumsum(np.concatenate(sizes), dtype=np.int64)))
-        ids, starts = np.concatenate(ids), np.concatenate(starts).astype(np.int64)
+        ids, tags, starts = np.concatenate(ids), np.concatenate(tags), np.concatenate(starts).astype(np.int64)
         words = split_words(block)
         keys = hash_windows(hash_words(block.data, words), WINDOW)
         row = np.repeat(np.arange(len(ids)), np.diff(words.bounds))
         at = np.flatnonzero(row[:len(keys)] == row[WINDOW - 1:])
         row = row[at]
-        ids, starts = ids[row], starts[row] + at - words.bounds[row]
-        late = np.flatnonzero(_repeated(keys[at], ids, starts))
+        ids, tags, starts = ids[row], tags[row], starts[row] + at - words.bounds[row]
+        late = np.flatnonzero(_repeated(keys[at], ids, tags, starts))
         if len(late):
             first, count = _runs(np.append(True, np.diff(at[late]) != 1))
-            found.append(_spans(ids[late[first]], starts[late[first]], count))
-    return pa.concat_tables(found) if found else _spans(np.empty(0), np.empty(0), np.empty(0))
+            found.append(_spans(ids[late[first]], tags[late[first]], starts[late[first]], count))
+    return pa.concat_tables(found) if found else _spans(*[np.empty(0)] * 4)
+
+
+def with_tags(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with ``_id`` and ``_tag``, which tell documents apart.
+
+    The tag is 0, but a hash of the text where different texts share a ``key`` or lack one.
+    """
+    named = docs.withColumns({"_id": F.coalesce(F.col(key).cast("bigint"), F.lit(_NO_KEY)), "_hash": F.xxhash64("text")})
+    mixed = cut_lineage(named.groupBy(F.col("_id").alias("_mixed")).agg(F.min("_hash").alias("low"), F.max("_hash").alias("high"))
+                        .where("low < high").select("_mixed"))
+    if mixed.count() <= BROADCAST_KEYS:
+        mixed = F.broadcast(mixed)
+    return named.join(mixed, F.col("_id") == F.col("_mixed"), "left") \
+        .withColumn("_tag", F.when(F.col("_mixed").isNull(), 0).otherwise(F.col("_hash"))).drop("_hash", "_mixed")
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``doc_id``, ``start`` and ``n``: ``n`` windows from word ``start`` on also start earlier.
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``tag``, ``start`` and ``n``: ``n`` windows from word ``start`` on also start earlier.
 
-    Earlier means in a row with a smaller ``key`` (an integer; null comes first),
-    or in the same text. The number of buckets follows the size of all texts.
+    ``docs`` comes from ``with_tags``. Earlier means in a row with a smaller id, in one
+    with the same id and a smaller tag, or in the same text. The number of buckets
+    follows the size of all texts.
     """
-    docs = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit(-1 << 63)).alias("doc_id"), "text").where("text IS NOT NULL")
+    docs = docs.select(F.col("_id").alias("doc_id"), F.col("_tag").alias("tag"), "text").where("text IS NOT NULL")
     size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     buckets = 1 + 3 * size // BUCKET_BYTES
     hot = _hot_groups(docs, GROUPS * buckets)
@@ -218,8 +236,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.int64()]
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                ids = batch.column("doc_id").slice(block.first, len(block.offsets) - 1).to_numpy(zero_copy_only=False)
-                rows = list(_pack(block, ids, buckets, hot))
+                ids, tags = (batch.column(c).slice(block.first, len(block.offsets) - 1).to_numpy() for c in ("doc_id", "tag"))
+                rows = list(_pack(block, ids, tags, buckets, hot))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
@@ -257,14 +275,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     A word goes if a window of 20 words over it also starts earlier; windows are
     judged on the texts as they come. A removed word takes the white space after
-    it along. Null texts stay null, texts under 20 words stay whole. ``key``
-    identifies documents: rows that repeat it count as copies of one. Columns
-    named like the new ones are replaced.
+    it along. Null texts stay null, texts under 20 words stay whole. Rows with one
+    ``key`` and text count as copies of one document, those with one key and
+    different texts as several. Columns named like the new ones are replaced.
     """
     names = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    spans = repeated_spans(docs, key).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
-    same = F.coalesce(F.col(key).cast("bigint"), F.lit(-1 << 63)) == F.col("_doc")
-    joined = docs.join(spans.withColumnRenamed("doc_id", "_doc"), same, "left").select(*names, "text", "_spans")
+    tagged = with_tags(docs, key)
+    spans = repeated_spans(tagged).groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")) \
+        .agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
+    joined = tagged.join(spans, ["_id", "_tag"], "left").select(*names, "text", "_spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

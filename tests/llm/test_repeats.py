@@ -57,11 +57,11 @@ def test_a_shared_line_does_not_fill_one_bucket(make_docs, monkeypatch):
              for i in range(3000)]
 
     def weigh(bucket):
-        return pa.table({"doc_id": [sum(bucket["raw"].to_pylist())], "start": pa.array([0], pa.int32()), "n": pa.array([0], pa.int32())})
+        return pa.table({"doc_id": [sum(bucket["raw"].to_pylist())], "tag": [0], "start": pa.array([0], pa.int32()), "n": pa.array([0], pa.int32())})
 
     monkeypatch.setattr(repeats, "BUCKET_BYTES", 50_000)
     monkeypatch.setattr(repeats, "_find_repeats", weigh)
-    sizes = [r["doc_id"] for r in repeats.repeated_spans(make_docs(texts)).collect()]
+    sizes = [r["doc_id"] for r in repeats.repeated_spans(repeats.with_tags(make_docs(texts), "doc_id")).collect()]
     assert max(sizes) < 4 * 50_000
 
 
@@ -77,3 +77,14 @@ def test_copies_of_a_row_count_as_one(make_docs):
     text = " ".join(f"w{i}" for i in range(50))
     got = repeats.remove_repeats(make_docs([(1, text), (1, text), (None, text), (None, text)])).collect()
     assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in got) == [(0, 0), (0, 0), (1, 50), (1, 50)]
+
+
+def test_texts_that_share_an_id_are_cut_on_their_own(make_docs):
+    """Made-up texts: a long one and a short one under one id, and under none, with one passage in common."""
+    passage = " ".join(f"p{i}" for i in range(30))
+    texts = lambda n: [passage, f"short{n} {passage}", " ".join(f"x{n}y{i}" for i in range(300))]
+    rows = [(None, t) for t in texts(1)] + [(7, t) for t in texts(2)]
+    got = repeats.remove_repeats(make_docs(rows).repartition(3)).collect()
+    assert sorted(r["n_words"] for r in got) == sorted(len(t.split()) for _, t in rows)
+    assert sum(r["n_removed"] for r in got) == 3 * 30
+    assert {r["text"] for r in got} >= {texts(1)[2], texts(2)[2]}
