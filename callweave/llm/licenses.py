@@ -9,6 +9,7 @@ detections overlap, one inside another of the same or a higher priority is dropp
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -69,18 +70,34 @@ LICENSES = [
     ("cc0", "cc0", r"cc0", ["1.0"]),
 ]
 
-#: Sentences that only the text of one license holds.
-SENTENCES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy",
-    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee",
-    "apache-2.0": "you may not use this file except in compliance with the license",
-    "gpl": "you can redistribute it and or modify it under the terms of the gnu general public license",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "boost-1.0": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software",
-    "unlicense": "this is free and unencumbered software released into the public domain",
-    "zlib": "this software is provided as is without any express or implied warranty",
-}
+#: Sentences that only the text or the notice of one license holds.
+SENTENCES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    ("apache-2.0", "you may not use this file except in compliance with the license"),
+    ("apache-2.0", "subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("gpl-2.0", "the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-3.0", "the gnu general public license is a free copyleft license for software and other kinds of works"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu library general public license"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl", "the accompanying materials are made available under the terms of the eclipse public license"),
+    ("boost-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "this software is provided as is without any express or implied warranty"),
+    ("zlib", "the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("artistic-1.0", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("ofl-1.1", "this font software is licensed under the sil open font license version 1 1"),
+    ("cc0-1.0", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("python-2.0", "psf is making python available to licensee on an as is basis"),
+]
 
 #: How a license is named: priority (low first), confidence, and the words around its name and version.
 _UNDER = r"(?:licensed|released|distributed|published|available|provided|made available) under (?:the )?(?:terms of (?:the )?)?"
@@ -91,7 +108,7 @@ WORDINGS = [
 ]
 
 #: Every wording and sentence holds one of these, so words without any of them name no license.
-KEY_WORDS = ["licen", "under", "permission", "redistribut", "public domain", "as is"]
+KEY_WORDS = ["licen", "under", "permission", "redistribut", "public domain", "as is", "misrepresented", "advertising materials"]
 
 # Lower-cases A to Z; and the bytes between words: ASCII other than digits and lower-case letters.
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -123,7 +140,7 @@ class Detection(NamedTuple):
 def signature_rules() -> list[Rule]:
     """All rules, by priority; with a version they come before those without."""
     whole = lambda pattern: re.compile(f"(?<![^ ]){pattern}(?![^ ])")
-    rules = [Rule(0, 1.0, label, text, whole(text)) for label, text in SENTENCES.items()]
+    rules = [Rule(0, 1.0, label, text, whole(text)) for label, text in SENTENCES]
     for priority, confidence, wording in WORDINGS:
         for label, keyword, name, versions in LICENSES:
             for version in versions:
@@ -135,24 +152,44 @@ def signature_rules() -> list[Rule]:
     return rules
 
 
+def _word_starts(words: str) -> np.ndarray:
+    """Where each word but the first starts."""
+    return np.flatnonzero(np.frombuffer(words.encode("utf-32-le"), np.uint32) == 32) + 1
+
+
+class _Widest:
+    """Intervals of which none lies inside another, in order of their starts and so of their ends."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Take in an interval unless it lies inside one that is there; those inside it go."""
+        place = bisect_right(self.starts, start)
+        if place and self.ends[place - 1] >= end:
+            return False
+        first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+        self.starts[first:last], self.ends[first:last] = [start], [end]
+        return True
+
+
 def find_licenses(words: str) -> list[Detection]:
     """Detections in lower-case words with single spaces between them, in order of place."""
-    found = []
+    found, starts = [], _word_starts(words)
     for rule in signature_rules():
         if rule.keyword in words:
-            for m in rule.pattern.finditer(words):
-                start = words.count(" ", 0, m.start())
-                found.append(Detection(start, start + m.group().count(" ") + 1, rule.priority, rule.confidence, rule.label))
-    kept: list[Detection] = []
-    for d in sorted(found, key=lambda d: (d.priority, d.start - d.end, -d.confidence)):
-        if not any(k.start <= d.start and d.end <= k.end for k in kept):
-            kept.append(d)
-    return sorted(kept)
+            spans = np.array([m.span() for m in rule.pattern.finditer(words)]).reshape(-1, 2)
+            first, last = (np.searchsorted(starts, side, "right").tolist() for side in (spans[:, 0], spans[:, 1]))
+            found += [Detection(a, b + 1, rule.priority, rule.confidence, rule.label) for a, b in zip(first, last)]
+    widest = _Widest()
+    return sorted(d for d in sorted(found, key=lambda d: (d.priority, d.start - d.end, -d.confidence)) if widest.add(d.start, d.end))
 
 
 def _phrase_places(words: str) -> list[tuple[int, str]]:
     """First word and label of every place of a plain phrase."""
-    return sorted((words.count(" ", 0, m.start()), label) for phrase, label in PHRASES.items()
+    starts = _word_starts(words)
+    return sorted((int(np.searchsorted(starts, m.start(), "right")), label) for phrase, label in PHRASES.items()
                   for m in re.finditer(f"(?<![^ ]){phrase}(?![^ ])", words))
 
 

@@ -32,6 +32,8 @@ def test_plain_phrases_match_brute_force(make_docs, odd_rows):
     ("spdx license identifier mpl 2 0", ["mpl-2.0"]),
     ("permission is hereby granted free of charge to any person obtaining a copy of this software", ["mit"]),
     ("they permit a license to travel", []),
+    ("neither name may be used to endorse or promote products derived from this software without specific prior written permission",
+     ["bsd-3-clause"]),
 ])
 def test_overlapping_detections_leave_the_most_telling(text, labels):
     assert [d.label for d in licenses.find_licenses(text)] == labels
@@ -49,12 +51,19 @@ def test_scans_find_every_wording(make_docs):
 
 
 def test_every_rule_passes_the_key_words():
-    for text in licenses.SENTENCES.values():
+    for _, text in licenses.SENTENCES:
         assert any(k in text for k in licenses.KEY_WORDS)
     for wording in ("spdx license identifier {}", "released under {}", "{} license"):
         assert any(k in wording for k in licenses.KEY_WORDS)
 
 
+def test_long_texts_take_time_in_proportion():
+    """A made-up text of half a million words with a notice every few words, each found at its place."""
+    notice = "released under the mit license and then some more words "
+    found = licenses.find_licenses((notice * 50_000).strip())
+    assert [d.start for d in found] == list(range(0, 500_000, 10)) and {d.label for d in found} == {"mit"}
+
+
 def test_rules_are_ordered():
     rules = licenses.signature_rules()
     assert len(rules) > 200 and [r.priority for r in rules] == sorted(r.priority for r in rules)
