@@ -3,7 +3,9 @@
 The words of each source are summed, which gives the rate at which the source
 must be repeated to reach its target. A document is then emitted floor(rate)
 times, plus once more with a chance equal to the fraction. The draw is a hash of
-the document and a seed, so reruns and lost tasks give the same mix.
+the document and a seed, so reruns and lost tasks give the same mix. Few or very
+uneven documents can miss a target by far under one seed, so each source uses the
+one of several seeds that comes closest.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ WORD = r"[^ \t-\r]+"
 
 #: No document is taken more often than this, so no target exceeds its source's size times this.
 MAX_REPEATS = 3
+#: Seeds that are tried for every source.
+SEEDS = 32
 #: Source tables up to this many bytes are sent to every task; larger ones are joined by shuffling.
 BROADCAST_BYTES = 8 << 20
 
@@ -54,6 +58,20 @@ def source_targets(sizes: DataFrame, weight=cyclic_weight, max_repeats: int = MA
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)).alias("rate"))
 
 
+def _copies(key: str, seed: Column) -> Column:
+    """How often a document is taken: its source's rate, rounded up or down at random."""
+    draw = F.pmod(F.xxhash64(key, seed), F.lit(1 << 52)) / (1 << 52)
+    whole = F.floor("rate")
+    return (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")
+
+
+def _best_seeds(docs: DataFrame, key: str, seed: int) -> DataFrame:
+    """``_source`` and the seed under which its taken words come closest to its target."""
+    taken = F.array(*[F.struct(F.abs(F.sum(F.col("size") * _copies(key, F.lit(s))) - F.first("target")).alias("miss"), F.lit(s).alias("seed"))
+                      for s in range(seed, seed + SEEDS)])
+    return docs.groupBy("_source").agg(F.array_min(taken)["seed"].alias("_seed"))
+
+
 def with_copies(docs: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``copies``.
 
@@ -65,13 +83,11 @@ def with_copies(docs: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFram
         "size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"))
     targets = cut_lineage(source_targets(docs.select("source", "size"))).withColumnRenamed("source", "_source")
     bytes_held = targets.agg(F.sum(F.coalesce(F.octet_length("_source"), F.lit(0)) + 64)).first()[0] or 0
-    if bytes_held <= BROADCAST_BYTES:
-        targets = F.broadcast(targets)
-    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
-    whole = F.floor("rate")
-    return docs.join(targets, F.col("source").eqNullSafe(F.col("_source"))) \
-        .withColumn("copies", (whole + (draw < F.col("rate") - whole).cast("int")).cast("int")) \
-        .drop("_source", "rate")
+    sent = F.broadcast if bytes_held <= BROADCAST_BYTES else lambda df: df
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    seeds = _best_seeds(docs.select(key, "source", "size").join(sent(targets), same), key, seed).withColumnRenamed("_source", "_name")
+    seeded = cut_lineage(targets.join(seeds, F.col("_source").eqNullSafe(F.col("_name"))).drop("_name"))
+    return docs.join(sent(seeded), same).withColumn("copies", _copies(key, F.col("_seed"))).drop("_source", "rate", "_seed")
 
 
 def mix_documents(docs: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:

@@ -39,6 +39,13 @@ def test_mix_comes_near_targets_and_repeats_itself(make_docs):
     assert dict(mixed[0]) == dict(counted.where("copies > 0").select("doc_id", "copies").collect())
 
 
+def test_few_uneven_documents_come_near_their_targets(make_docs):
+    """Made-up sources of 30 documents, of which a few hold most words."""
+    docs = make_docs([(i, "word " * (20 + 400 * (i % 13 == 0)), None, f"s{i % 6}") for i in range(180)])
+    by_source = mixing.with_copies(docs).groupBy("source").agg(F.sum(F.col("size") * F.col("copies")), F.first("target")).collect()
+    assert len(by_source) == 6 and all(taken == pytest.approx(target, rel=0.05) for _, taken, target in by_source)
+
+
 def test_odd_rows_keep_their_columns(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     mixed = mixing.mix_documents(docs)
