@@ -106,17 +106,25 @@ def _windows(block: Block) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, n
     return words, row, at, keys[at], _sliding_min(hash_windows(hashes, MINIMISER), WINDOW - MINIMISER + 1)[at]
 
 
+def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different key with the sum of its values."""
+    different, place = np.unique(keys, return_inverse=True)
+    return different, np.bincount(place, values, len(different))
+
+
 def _hot_groups(docs: DataFrame, groups: int) -> np.ndarray:
     """The groups of minimisers with too much text for one bucket, in order."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(np.empty(0, np.int64), np.empty(0))]
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 words, _, at, _, least = _windows(block)
                 if len(at):
                     first, count = _runs(np.append(True, (np.diff(at) != 1) | (least[1:] != least[:-1])))
                     size = words.ends[at[first] + count + WINDOW - 2] - words.starts[at[first]]
-                    seen, place = np.unique((least[first] % np.uint64(groups)).astype(np.int64), return_inverse=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(np.bincount(place, size).astype(np.int64))], ["at", "size"])
+                    found.append(_sums((least[first] % np.uint64(groups)).astype(np.int64), size))
+        seen, sizes = _sums(*(np.concatenate(x) for x in zip(*found)))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(sizes.astype(np.int64))], ["at", "size"])
 
     found = docs.select("text").mapInArrow(weigh, "at bigint, size bigint").groupBy("at").agg(F.sum("size").alias("size")) \
         .where(F.col("size") > BUCKET_BYTES // 4).select("at").toArrow()
