@@ -1,16 +1,19 @@
-"""Scoring texts with a hierarchical Pitman-Yor language model.
-
-The context of a word is the last anchor before it, one of the most frequent
-words, so contexts tell languages and styles apart wherever they begin. Every
-context is a restaurant whose guests are the words that follow. A guest joins a
-table that serves its word or opens one, and each new table sends one guest to
-the parent restaurant that all contexts share. Seatings are sampled by Gibbs
-sweeps, and the predictive probabilities of the later sweeps are averaged.
-
-Context restaurants serve the most frequent words, and one dish that stands for
-all others. Those words share a Pitman-Yor restaurant of their own, in which each
-new table is a new word. So the tables that leave Spark have a fixed size, while
-the counts of all words stay distributed.
+"""Scoring texts with a hierarchical Pitman-Yor language model of word pairs.
+
+Every word is a context with a restaurant of its own, whose guests are the words
+that follow it. A guest joins a table that serves its word or opens one, and each
+new table sends one guest to the parent restaurant that all contexts share. The
+number of contexts and words grows with the texts; none is left out.
+
+Work is dealt in three ways, each a grouped job over compressed rows:
+
+1. Pairs of words go to buckets by their context. Gibbs sweeps seat the guests of a
+   bucket's contexts there, next to the bucket's own picture of the parent.
+2. The tables of all buckets are summed per word. That is the parent's seating.
+3. Both answers return to the block of texts that asked, where chances are combined.
+
+Blocks ask for each pair once, however often it occurs in them, and a frequent
+context is spread over several buckets by the words that follow it.
 """
 
 from __future__ import annotations
@@ -20,106 +23,170 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callweave.llm.words import Block, hash_words, split_words, text_blocks
-from callweave.session import cut_lineage
+from callweave.llm.words import LOWER, Block, hash_words, mix, split_words, text_blocks
+from callweave.session import remove_own_folder, run_folder
 from callweave.sources.tables import table_path
 
-#: Most words with context restaurants, and the anchors that name contexts.
-DISHES, ANCHORS = 1 << 16, 24
-SWEEPS, BURN_IN = 16, 6
+SWEEPS, BURN_IN = 8, 3
 STRENGTH = 1.0
 
-#: Stands for the end of a text among the hashes of words.
-END = np.uint64(0)
+#: Bytes of text whose pairs one bucket holds, and bytes of text in a block.
+BUCKET_BYTES, BLOCK_BYTES = 12 << 20, 8 << 20
+
+#: Frequent words travel as short codes. They come from a sample of about so many
+#: texts, which decides how rows are packed and dealt, never what is counted.
+CODES, SAMPLED_TEXTS = (1 << 16) - 1, 4000
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Hashes of words have 56 bits; ``END`` stands for the end of a text.
+_HASH_BITS, END = np.uint64(56), np.uint64(0)
 
+_CODEC = pa.Codec("zstd", 1)
+_PACKED = "kind string, block bigint, bucket int, packed binary"
+_NAMES = ["kind", "block", "bucket", "packed"]
 
-class Dishes(NamedTuple):
-    """Frequent words: ``hashes`` ascending, their ``counts``, and the context that each opens (0: none)."""
+
+class Frequent(NamedTuple):
+    """Hashes of frequent words, ascending, and over how many buckets the pairs of each are spread."""
 
     hashes: np.ndarray
-    counts: np.ndarray
-    opens: np.ndarray
+    spread: np.ndarray
+
+
+def pack(*arrays: np.ndarray) -> bytes:
+    """Arrays of 8-byte numbers, compressed byte by byte position, so that small numbers take little."""
+    head = np.array([len(arrays), *map(len, arrays)], np.int64)
+    raw = b"".join([head.tobytes(), *(np.ascontiguousarray(a).view(np.uint8).reshape(-1, 8).T.tobytes() for a in arrays)])
+    return len(raw).to_bytes(8, "little") + _CODEC.compress(raw, asbytes=True)
+
+
+def unpack(packed: bytes, *types: type) -> list[np.ndarray]:
+    """The arrays that ``pack`` was given, as ``types``."""
+    raw = _CODEC.decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
+    sizes, at, out = np.frombuffer(raw, np.int64, len(types), 8), 8 * (len(types) + 1), []
+    for size, kind in zip(sizes.tolist(), types):
+        planes = np.frombuffer(raw, np.uint8, 8 * size, at).reshape(8, size)
+        out.append(np.ascontiguousarray(planes.T).view(kind).reshape(size))
+        at += 8 * size
+    return out
+
+
+def _short(values: np.ndarray) -> np.ndarray:
+    """Values in single precision, which pack well."""
+    return values.astype(np.float32).astype(np.float64)
+
+
+def _encode(hashes: np.ndarray, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
+    """The code of each word (``CODES`` for others), and whether it has none."""
+    code = np.minimum(np.searchsorted(frequent.hashes, hashes), len(frequent.hashes) - 1)
+    other = frequent.hashes[code] != hashes
+    return np.where(other, CODES, code), other
+
+
+def _decode(codes: np.ndarray, others: np.ndarray, frequent: Frequent) -> np.ndarray:
+    hashes = frequent.hashes[np.minimum(codes, len(frequent.hashes) - 1)]
+    hashes[codes == CODES] = others
+    return hashes
+
 
+def _spread(hashes: np.ndarray, frequent: Frequent) -> np.ndarray:
+    codes, other = _encode(hashes, frequent)
+    return np.where(other, 1, frequent.spread[np.minimum(codes, len(frequent.hashes) - 1)])
 
-class Model(NamedTuple):
-    """``log_chances`` by context and dish; the last dish stands for all other words."""
 
-    dishes: Dishes
-    log_chances: np.ndarray
-    tokens: int
-    words: int
-    other_discount: float
-    other_tokens: int
-    other_words: int
+def _home(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each word; it never falls as hashes rise."""
+    return ((hashes >> np.uint64(24)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def _pair_buckets(context: np.ndarray, follower: np.ndarray, home: np.ndarray, spread: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each pair, given as places in a block's list of words."""
+    return (home[context] + home[follower] % spread[context]) % buckets
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a block's words, A to Z in lower case, with ``END`` after each text; and the rows."""
-    lower = Block(block.first, _LOWER[block.data], block.offsets)
+    """Hashes of a block's words, A to Z in lower case, with ``END`` after each text; and tokens per text."""
+    lower = Block(block.first, LOWER[block.data], block.offsets)
     words = split_words(lower)
-    hashes = np.maximum(hash_words(lower.data, words), np.uint64(1))
-    row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    return np.insert(hashes, words.bounds[1:], END), np.insert(row, words.bounds[1:], np.arange(len(words.bounds) - 1))
+    hashes = np.maximum(hash_words(lower.data, words) >> (np.uint64(64) - _HASH_BITS), np.uint64(1))
+    return np.insert(hashes, words.bounds[1:], END), np.diff(words.bounds) + 1
+
+
+def _pairs(word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context and follower of each different pair, in order, and the pair of each token.
+
+    The first word of a text follows the end of the one before, word 0.
+    """
+    different, place = np.unique(np.concatenate(([0], word[:-1])) * size + word, return_inverse=True)
+    return different // size, different % size, place
 
 
-def _find_dishes(hashes: np.ndarray, rows: np.ndarray, dishes: Dishes) -> tuple[np.ndarray, np.ndarray]:
-    """The dish of each token (the last for other words), and its context."""
-    dish = np.minimum(np.searchsorted(dishes.hashes, hashes), len(dishes.hashes) - 1)
-    opens = np.where(dishes.hashes[dish] == hashes, dishes.opens[dish], 0)
-    dish = np.where(dishes.hashes[dish] == hashes, dish, len(dishes.hashes))
-    # The last anchor before each token; a text's END closes the context too.
-    opened = np.maximum.accumulate(np.where((opens > 0) | (hashes == END), np.arange(len(hashes)), 0))
-    before = np.concatenate(([0], opened[:-1]))
-    return dish, np.where(rows[before] == rows, opens[before], 0) * (np.arange(len(hashes)) > 0)
+def _bounds(ordered: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each value in a sorted array with its first place and the place after its last."""
+    values, first = np.unique(ordered, return_index=True)
+    return zip(values.tolist(), first.tolist(), np.append(first[1:], len(ordered)).tolist())
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` (a hash) and ``c``, its count in the column ``text``; null counts as empty."""
+def _find_frequent(docs: DataFrame, rows: int, buckets: int) -> Frequent:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 words, counts = np.unique(_tokens(block)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "c"])
 
-    return texts.select("text").mapInArrow(count, "word bigint, c bigint").groupBy("word").agg(F.sum("c").alias("c"))
-
-
-def _choose_dishes(counts: DataFrame) -> Dishes:
-    """The most frequent words that occur at least twice, and the end of a text."""
-    top = counts.where((F.col("c") > 1) | (F.col("word") == 0)) \
-        .orderBy(F.col("word") != 0, F.desc("c"), "word").limit(DISHES).toArrow()
+    sample = docs.select("text").sample(min(1.0, SAMPLED_TEXTS / max(rows, 1)), seed=3)
+    counts = sample.mapInArrow(count, "word bigint, c bigint").groupBy("word").agg(F.sum("c").alias("c"))
+    top = counts.orderBy(F.desc("c"), "word").limit(CODES).toArrow()
     hashes, seen = top["word"].to_numpy().view(np.uint64), top["c"].to_numpy()
-    opens = np.zeros(len(hashes), np.int64)
-    anchors = np.flatnonzero(hashes != END)[:ANCHORS]
-    opens[anchors] = np.arange(1, len(anchors) + 1)
+    if not len(hashes):
+        return Frequent(np.array([END]), np.ones(1, np.int64))
     order = np.argsort(hashes)
-    return Dishes(hashes[order], seen[order], opens[order])
+    spread = np.ceil(4 * buckets * seen / seen.sum()).astype(np.int64)
+    return Frequent(hashes[order], np.clip(spread, 1, buckets)[order])
 
 
-def _context_counts(texts: DataFrame, dishes: Dishes) -> np.ndarray:
-    """How often each dish follows each context, over all texts."""
-    shared, width = texts.sparkSession.sparkContext.broadcast(dishes), len(dishes.hashes) + 1
+def _split_blocks(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame:
+    """Blocks of texts as rows of three kinds: ``texts``, and by bucket their ``words`` and ``pairs``."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((ANCHORS + 1) * width, np.int64)
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, number = shared.value, TaskContext.get().partitionId() << 32
         for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                dish, context = _find_dishes(*_tokens(block), shared.value)
-                seen += np.bincount(context * width + dish, minlength=len(seen))
-        cells = np.flatnonzero(seen)
-        for part in np.array_split(cells, len(cells) // 100_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(seen[part])], ["cell", "n"])
-
-    found = texts.select("text").mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros((ANCHORS + 1) * width, np.int64)
-    out[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(ANCHORS + 1, width)
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+                number += 1
+                here = slice(block.first, block.first + len(block.offsets) - 1)
+                keys = batch.column("key").slice(here.start, here.stop - here.start)
+                learns = batch.column("learns").to_numpy(zero_copy_only=False)[here].astype(bool)
+                tokens, sizes = _tokens(block)
+                words, word = np.unique(tokens, return_inverse=True)
+                home, spread = _home(words, buckets), _spread(words, common)
+                yield _rows([("texts", number, -1, pack(
+                    keys.fill_null(0).to_numpy(), np.asarray(keys.is_null()).astype(np.int64), sizes, word,
+                    np.bincount(home, minlength=buckets), spread))])
+                codes, other = _encode(words, common)
+                yield _rows([("words", number, b, pack(codes[i:j], words[i:j][other[i:j]])) for b, i, j in _bounds(home)])
+
+                context, follower, place = _pairs(word, len(words))
+                count = np.bincount(place, np.repeat(learns, sizes), len(context)).astype(np.int64)
+                bucket = _pair_buckets(context, follower, home, spread, buckets)
+                order = np.argsort(bucket, kind="stable")
+                out = []
+                for b, i, j in _bounds(bucket[order]):
+                    at = order[i:j]
+                    c, runs = np.unique(context[at], return_counts=True)
+                    w = follower[at]
+                    out.append(("pairs", number, b, pack(codes[c], words[c[other[c]]], runs, codes[w], words[w[other[w]]], count[at])))
+                yield _rows(out)
+
+    return docs.mapInArrow(split, _PACKED)
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    kind, block, bucket, packed = zip(*rows)
+    return pa.RecordBatch.from_arrays([pa.array(kind), pa.array(block, pa.int64()), pa.array(bucket, pa.int32()), pa.array(packed, pa.binary())], _NAMES)
 
 
 def _discount(counts: np.ndarray) -> float:
@@ -147,95 +214,169 @@ def seat(guests: np.ndarray, opening: np.ndarray, discount: float, rng: np.rando
     return tables
 
 
-def sample_chances(counts: np.ndarray, seed: int = 5) -> np.ndarray:
-    """Averaged chance of each dish in each context, from how often it was served there."""
+def sample_tables(context: np.ndarray, dish: np.ndarray, guests: np.ndarray, spread: np.ndarray, seed: int = 5) -> tuple[np.ndarray, float]:
+    """Mean tables of each pair over the later Gibbs sweeps, and the discount of a table.
+
+    ``spread`` tells for each context over how many buckets its dishes lie, of
+    which these are one.
+    """
     rng = np.random.default_rng(seed)
-    contexts, width = counts.shape
-    context, dish = np.nonzero(counts)
-    guests, total = counts[context, dish], counts.sum(axis=1)
-    own, shared = _discount(guests), _discount(counts.sum(axis=0))
-    parent, tables = np.full(width, 1 / width), np.ones(len(guests))
-    average = np.zeros(counts.shape)
+    own, average = _discount(guests), np.zeros(len(guests))
+    if not len(guests):
+        return average, own
+    width, tables = int(dish.max()) + 1, np.ones(len(guests))
+    served = np.bincount(dish, guests, width)
+    parent, shared = served / served.sum(), _discount(served)
     for sweep in range(SWEEPS):
-        held = np.bincount(context, tables, contexts)
+        held = np.bincount(context, tables, len(spread)) * spread
         tables = seat(guests, (STRENGTH + own * held)[context] * parent[dish], own, rng)
         sent = np.bincount(dish, tables, width).astype(np.int64)
         above = seat(sent, np.full(width, (STRENGTH + shared * np.count_nonzero(sent)) / width), shared, rng)
         parent = (sent - shared * above + (STRENGTH + shared * above.sum()) / width) / (STRENGTH + sent.sum())
         if sweep >= BURN_IN:
-            held = np.bincount(context, tables, contexts)
-            chances = (STRENGTH + own * held)[:, None] * parent
-            chances[context, dish] += guests - own * tables
-            average += chances / (STRENGTH + total)[:, None]
-    return average / (SWEEPS - BURN_IN)
-
-
-def learn(texts: DataFrame, counts: DataFrame) -> Model:
-    """A model of the column ``text``, given its ``count_words``."""
-    dishes = _choose_dishes(counts)
-    size = counts.agg(F.sum("c"), F.count(F.lit(1)), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
-    tokens, words = size[0] or 0, size[1]
-    if not len(dishes.hashes):
-        dishes = Dishes(np.array([END]), np.zeros(1, np.int64), np.zeros(1, np.int64))
-    once, twice = (max(n - int((dishes.counts == k).sum()), 0) for k, n in ((1, size[2]), (2, size[3])))
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
-    chances = sample_chances(_context_counts(texts, dishes))
-    return Model(dishes, np.log10(chances).astype(np.float32), tokens, words, discount,
-                 tokens - int(dishes.counts.sum()), words - int(np.count_nonzero(dishes.counts)))
-
-
-def _other_chance(c: Column, model: Model) -> Column:
-    """The chance of a word without a dish, among such words; all words never seen are one."""
-    total = STRENGTH + model.other_tokens
-    return F.when(c > 0, (c - model.other_discount) / total) \
-        .otherwise(F.lit((STRENGTH + model.other_discount * model.other_words) / total))
-
-
-def score(docs: DataFrame, counts: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
-    """Per ``key`` its tokens, known tokens and log10 probability, by the model and by plain add-one counts.
-
-    Frequent words are scored where the text is. Only the others travel, to
-    their counts, and come back as sums. ``key`` must be unique and an integer;
-    a null text is an empty one.
+            average += tables
+    return average / (SWEEPS - BURN_IN), own
+
+
+def _seat_pairs(pairs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame:
+    """``seated``: guests less discounts of each pair that a block asked for; ``sums``: tables, guests and discounts by word."""
+    shared = pairs.sparkSession.sparkContext.broadcast(frequent)
+
+    def learn(table: pa.Table) -> pa.Table:
+        common, parts = shared.value, []
+        for packed in table["packed"]:
+            c, c_other, runs, w, w_other, n = unpack(packed.as_py(), np.int64, np.uint64, np.int64, np.int64, np.uint64, np.int64)
+            parts.append((np.repeat(_decode(c, c_other, common), runs), _decode(w, w_other, common), n))
+        sizes = [len(p[2]) for p in parts]
+        context, word, count = (np.concatenate(x) for x in zip(*parts))
+        del parts
+        _, first, place = np.unique(mix(context) + word, return_index=True, return_inverse=True)
+        guests = np.bincount(place, count).astype(np.int64)
+        some = np.flatnonzero(guests)
+        contexts, c = np.unique(context[first[some]], return_inverse=True)
+        words, w = np.unique(word[first[some]], return_inverse=True)
+        del context, word, count
+        tables, discount = sample_tables(c, w, guests[some], _spread(contexts, common))
+        rest = guests.astype(np.float64)
+        rest[some] -= discount * tables
+        rest = _short(rest)[place]
+        ends = np.cumsum(sizes)
+        bucket = table["bucket"][0].as_py()
+        out = [("seated", b, bucket, pack(rest[end - size:end])) for b, size, end in zip(table["block"].to_pylist(), sizes, ends)]
+
+        named = np.union1d(contexts, words)
+        sums = np.zeros((3, len(named)))
+        sums[0, np.searchsorted(named, words)] = np.bincount(w, tables, len(words))
+        sums[1, np.searchsorted(named, contexts)] = np.bincount(c, guests[some], len(contexts))
+        sums[2, np.searchsorted(named, contexts)] = np.bincount(c, discount * tables, len(contexts))
+        codes, other = _encode(named, common)
+        for b, i, j in _bounds(_home(named, buckets)):
+            out.append(("sums", -1, b, pack(codes[i:j], named[i:j][other[i:j]], _short(sums[0, i:j]), sums[1, i:j], _short(sums[2, i:j]))))
+        return pa.Table.from_batches([_rows(out)])
+
+    return pairs.groupBy("bucket").applyInArrow(learn, _PACKED)
+
+
+def _sum_words(rows: DataFrame, frequent: Frequent) -> DataFrame:
+    """``known``: what the parent and each context hold of the words that a block asked for; ``totals`` of each bucket."""
+    shared = rows.sparkSession.sparkContext.broadcast(frequent)
+
+    def add(table: pa.Table) -> pa.Table:
+        common, asked, found = shared.value, [], [(np.empty(0, np.uint64), *[np.empty(0)] * 3)]
+        for row in table.to_pylist():
+            if row["kind"] == "words":
+                asked.append((row["block"], row["packed"]))
+            else:
+                codes, other, *sums = unpack(row["packed"], np.int64, np.uint64, *[np.float64] * 3)
+                found.append((_decode(codes, other, common), *sums))
+        named, *sums = (np.concatenate(x) for x in zip(*found))
+        words, place = np.unique(named, return_inverse=True)
+        tables, guests, back = (np.bincount(place, s, len(words)) for s in sums)
+        sent = np.rint(tables).astype(np.int64)
+        discount, width = _discount(sent), max(len(words), 1)
+        above = discount * seat(sent, np.full(len(words), (STRENGTH + discount * len(words)) / width), discount, np.random.default_rng(5))
+        above = np.minimum(above, tables)
+        bucket = table["bucket"][0].as_py()
+        out = [("totals", -1, bucket, pack(np.array([guests.sum(), np.count_nonzero(guests), tables.sum(), above.sum()])))]
+        # One more place, for words that were never seen.
+        sums = [np.append(s, 0.0) for s in (_short(tables - above), guests, _short(back))]
+        for block, packed in asked:
+            hashes = _decode(*unpack(packed, np.int64, np.uint64), common)
+            at = np.searchsorted(words, hashes)
+            at[np.append(words, END)[at] != hashes] = len(words)
+            out.append(("known", block, bucket, pack(*(s[at] for s in sums))))
+        return pa.Table.from_batches([_rows(out)])
+
+    return rows.groupBy("bucket").applyInArrow(add, _PACKED)
+
+
+def _combine(rows: DataFrame, buckets: int, totals: np.ndarray) -> DataFrame:
+    """The scores of each text, from its block's ``texts``, ``seated`` and ``known`` rows."""
+    tokens, different, tables, above = totals.tolist()
+    names = ["key", "n_tokens", "n_known", "base_score", "score"]
+
+    def combine(table: pa.Table) -> pa.Table:
+        parts = {(r["kind"], r["bucket"]): r["packed"] for r in table.to_pylist()}
+        keys, no_key, sizes, word, homes, spread = unpack(parts["texts", -1], *[np.int64] * 6)
+        home = np.repeat(np.arange(buckets), homes)
+        context, follower, place = _pairs(word, len(home))
+        bucket = _pair_buckets(context, follower, home, spread, buckets)
+        rest = np.empty(len(context))
+        rest[np.argsort(bucket, kind="stable")] = np.concatenate([unpack(parts["seated", b], np.float64)[0] for b in np.unique(bucket).tolist()])
+        served, guests, back = (np.concatenate(x) for x in zip(*(unpack(parts["known", b], *[np.float64] * 3) for b in np.flatnonzero(homes).tolist())))
+        parent = (served + (STRENGTH + above) / (different + 1)) / (STRENGTH + tables)
+        chance = (rest + (STRENGTH + back[context]) * parent[follower]) / (STRENGTH + guests[context])
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        total = lambda x: np.bincount(row, x, len(sizes))
+        return pa.table([
+            pa.array(keys, mask=no_key.astype(bool)), pa.array(sizes), pa.array(total(guests[word] > 0).astype(np.int64)),
+            pa.array(total(np.log10(guests + 1)[word]) - sizes * np.log10(tokens + different + 1)),
+            pa.array(total(np.log10(chance)[place]))], names=names)
+
+    return rows.groupBy("block").applyInArrow(combine, "key bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+
+
+def score(docs: DataFrame, learns: Column, key: str = "doc_id") -> DataFrame:
+    """Per row its tokens, known tokens and log10 probability, by the model and by plain add-one counts.
+
+    The model learns from the rows where ``learns`` is true and scores all. ``key``
+    is an integer; rows that share one, or have none, are scored one by one. A null
+    text is an empty one, and a table without rows gives none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = ["key", "word", "n", "known", "base", "score"]
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        plain = np.append(np.log10(m.dishes.counts + 1), 0)
-        known = np.append(m.dishes.counts > 0, False)
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                rows_here = len(block.offsets) - 1
-                ids = batch.column("key").slice(block.first, rows_here)
-                hashes, rows = _tokens(block)
-                dish, context = _find_dishes(hashes, rows, m.dishes)
-                total = lambda x: np.bincount(rows, x, rows_here)
-                yield pa.RecordBatch.from_arrays([
-                    ids, pa.nulls(rows_here, pa.int64()), pa.array(np.bincount(rows, minlength=rows_here)),
-                    pa.array(total(known[dish]).astype(np.int64)), pa.array(total(plain[dish])),
-                    pa.array(total(m.log_chances[context, dish]))], names)
-                other = np.flatnonzero(dish == len(m.dishes.hashes))
-                zero = np.zeros(len(other))
-                yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(rows[other])), pa.array(hashes[other].view(np.int64)),
-                    pa.array(zero.astype(np.int64)), pa.array(zero.astype(np.int64)), pa.array(zero), pa.array(zero)], names)
-
-    parts = docs.select(F.col(key).cast("bigint").alias("key"), "text") \
-        .mapInArrow(look_up, "key bigint, word bigint, n bigint, known bigint, base double, score double") \
-        .withColumn("at", F.coalesce("word", F.xxhash64("key")))
-    rare = counts.select(F.col("word").alias("at"), "c")
-    c = F.coalesce("c", F.lit(0))
-    seen = F.col("word").isNotNull()
-    return parts.join(rare, "at", "left").groupBy("key").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum(F.when(seen, (c > 0).cast("bigint")).otherwise(F.col("known"))).alias("n_known"),
-        F.sum(F.when(seen, F.log10(c + 1)).otherwise(F.col("base"))).alias("plain"),
-        F.sum(F.when(seen, F.log10(_other_chance(c, model))).otherwise(F.col("score"))).alias("score"),
-    ).select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-             (F.col("plain") - F.col("n_tokens") * F.log10(F.lit(float(model.tokens + model.words + 1)))).alias("base_score"),
-             "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
+    spark = docs.sparkSession
+    texts = docs.select(F.col(key).cast("bigint").alias("key"), "text", F.coalesce(learns, F.lit(False)).alias("learns"))
+    rows, size = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    buckets = size // BUCKET_BYTES + 1
+    frequent = _find_frequent(texts, rows, buckets)
+    folder = run_folder(spark, "language-model")
+
+    def keep(found: DataFrame, name: str) -> None:
+        found.write.partitionBy("kind").option("compression", "none").parquet(f"{folder}/{name}")
+
+    def read(*parts: str) -> DataFrame:
+        """Rows of ``step/kind`` parts; a kind that no row has is empty."""
+        steps = {step: spark.read.schema(_PACKED).parquet(f"{folder}/{step}") for step in {p.split("/")[0] for p in parts}}
+        found = [steps[p.split("/")[0]].where(F.col("kind") == p.split("/")[1]).select(_NAMES) for p in parts]
+        for more in found[1:]:
+            found[0] = found[0].unionAll(more)
+        return found[0]
+
+    keep(_split_blocks(texts, frequent, buckets), "blocks")
+    keep(_seat_pairs(read("blocks/pairs"), frequent, buckets), "seats")
+    remove_own_folder(spark, f"{folder}/blocks/kind=pairs")
+    keep(_sum_words(read("blocks/words", "seats/sums"), frequent), "parent")
+    remove_own_folder(spark, f"{folder}/blocks/kind=words")
+    remove_own_folder(spark, f"{folder}/seats/kind=sums")
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((unpack(p.as_py(), np.float64)[0] for b in batches for p in b.column("packed")), np.zeros(4))
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in total], ["tokens", "words", "tables", "above"])
+
+    sums = read("parent/totals").mapInArrow(add, "tokens double, words double, tables double, above double") \
+        .agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in ("tokens", "words", "tables", "above"))).first()
+    return _combine(read("blocks/texts", "seats/seated", "parent/known"), buckets, np.array(sums)).select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(int(sums[0])).cast("bigint").alias("train_tokens"),
+        "base_score", "score", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +387,5 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    seen = docs.where(~held_out)
-    counts = cut_lineage(count_words(seen))
-    scores = score(docs, counts, learn(seen, counts))
+    scores = score(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
