@@ -73,27 +73,22 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words inside windows of three words that the text holds twice or more.
 
-    A window becomes one long, its hash with its position in the low bits.
-    Sorted, equal windows are neighbours, so a text of n words takes
+    Sorted by hash, equal windows are neighbours, so a text of n words takes
     O(n log n) steps. Two of n different windows pass for equal with a chance
-    of about n^3 / 2^64.
+    of about n^2 / 2^65: 1 in 30 million for a text of a million words.
     """
-    def repeated(w: Column, bits: Column, mask: Column) -> Column:
+    def repeated(w: Column) -> Column:
         window = lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))
-        keys = F.transform(F.sequence(F.lit(0), F.size(w) - 3),
-                           lambda i: F.call_function("shiftleft", window(i), bits).bitwiseOR(i.cast("bigint")))
-        equal = lambda a, b: F.coalesce(a.bitwiseXOR(b).between(F.lit(0), mask), F.lit(False))
-        places = _let(F.sort_array(keys), lambda s: F.filter(
-            F.transform(s, lambda k, j: F.when(equal(k, F.get(s, j - 1)) | equal(k, F.get(s, j + 1)),
-                                               k.bitwiseAND(mask)).otherwise(F.lit(-1))), lambda p: p >= 0))
+        windows = F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(window(i).alias("hash"), i.alias("at")))
+        equal = lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False))
+        places = _let(F.sort_array(windows), lambda s: F.filter(
+            F.transform(s, lambda x, j: F.when(equal(x, F.get(s, j - 1)) | equal(x, F.get(s, j + 1)), x["at"])),
+            lambda at: at.isNotNull()))
         return _let(F.sort_array(places), lambda p: F.aggregate(
             F.transform(p, lambda x, j: F.least(F.lit(3), F.get(p, j + 1) - x)),
             F.lit(0).cast("bigint"), lambda a, b: a + b))
 
-    one = F.lit(1).cast("bigint")
-    found = _let(words, lambda w: _let(F.length(F.bin(F.size(w))), lambda bits: _let(
-        F.call_function("shiftleft", one, bits) - one, lambda mask: repeated(w, bits, mask))))
-    return F.when(F.size(words) >= 3, found).otherwise(F.lit(0).cast("bigint"))
+    return F.when(F.size(words) >= 3, _let(words, repeated)).otherwise(F.lit(0).cast("bigint"))
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:

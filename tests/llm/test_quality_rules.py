@@ -51,3 +51,9 @@ def test_first_rule_that_holds_is_named(make_docs):
     rows = quality_rules.with_statistics(make_docs([(1, "## ###"), (2, "ABC"), (3, "abc"), (4, None), (5, "##A ###")]))
     got = dict(rows.select("doc_id", F.coalesce(quality_rules.failed_rule(rules), F.lit(0))).collect())
     assert got == {1: 1, 2: 2, 3: 0, 4: 0, 5: 1}
+
+
+def test_repeats_are_exact_in_a_text_of_a_million_words(spark):
+    words = [f"w{i}" for i in range(1_000_000)] + ["w7", "w8", "w9", "w10"]
+    row = with_statistics(spark.createDataFrame([(1, " ".join(words))], "doc_id bigint, text string")).first()
+    assert (row["n_words"], row["n_repeat_words"]) == (1_000_004, 8)
