@@ -55,5 +55,5 @@ def test_first_rule_that_holds_is_named(make_docs):
 
 def test_repeats_are_exact_in_a_text_of_a_million_words(spark):
     words = [f"w{i}" for i in range(1_000_000)] + ["w7", "w8", "w9", "w10"]
-    row = with_statistics(spark.createDataFrame([(1, " ".join(words))], "doc_id bigint, text string")).first()
+    row = quality_rules.with_statistics(spark.createDataFrame([(1, " ".join(words))], "doc_id bigint, text string")).first()
     assert (row["n_words"], row["n_repeat_words"]) == (1_000_004, 8)
