@@ -146,16 +146,18 @@ def _shingle_sets(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([x.tobytes() for x in sets], pa.binary())], ["id", "sketch", "grams"])
 
 
+def _overlap(a: bytes, b: bytes) -> bool:
+    """Whether two sets of runs overlap enough for a link."""
+    a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both >= SIMILARITY * (len(a) + len(b) - both)
+
+
 def _alike(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
-        keep = []
-        for a, b in zip(batch.column("a"), batch.column("b")):
-            a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
-            if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
-                keep.append(False)
-                continue
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(both >= SIMILARITY * (len(a) + len(b) - both))
+        keep = [_overlap(a.as_py(), b.as_py()) for a, b in zip(batch.column("a"), batch.column("b"))]
         yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -166,6 +168,27 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return cut_lineage(both.mapInArrow(_alike, "src bigint, dst bigint"))
 
 
+def _alike_in_cells(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in cells:
+        src, dst = [], []
+        for pairs, sets in zip(batch.column("pairs"), batch.column("sets")):
+            grams = dict(zip(*(sets.values.field(k).to_pylist() for k in ("id", "grams"))))
+            for a, b in zip(*(pairs.values.field(k).to_pylist() for k in ("src", "dst"))):
+                if _overlap(grams[a], grams[b]):
+                    src.append(a)
+                    dst.append(b)
+        yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
+
+
+def _links_in_cells(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Like ``_links``, for many pairs between few texts: a set travels once to each ``cell``, not once for each pair."""
+    pairs = cut_lineage(pairs)
+    needed = pairs.select("cell", F.explode(F.array("src", "dst")).alias("id")).distinct().join(sets.select("id", "grams"), "id")
+    cells = pairs.groupBy("cell").agg(F.collect_list(F.struct("src", "dst")).alias("pairs")) \
+        .join(needed.groupBy("cell").agg(F.collect_list(F.struct("id", "grams")).alias("sets")), "cell")
+    return cut_lineage(cells.select("pairs", "sets").mapInArrow(_alike_in_cells, "src bigint, dst bigint"))
+
+
 class _Side(NamedTuple):
     """Texts of one bucket: ``rest`` marks those outside its largest group of linked texts."""
 
@@ -187,16 +210,17 @@ def _close_pairs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A pair that shares several buckets comes from the lowest of them only.
     """
     for batch in blocks:
-        src, dst = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        cell, src, dst = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for r in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
             some, others = _side(r["a"]), _side(r["b"])
             for i, label, _, own, buckets in zip(*some):
                 apart = np.flatnonzero((others.labels != label) & (~others.rest | (others.ids > i)))
                 near = apart[np.bitwise_count(others.sketches[apart] ^ own).sum(1) <= (1 - LEAST_AGREEMENT) * SKETCH]
                 near = np.array([k for k in near if min(buckets & others.buckets[k]) == r["bucket"]], np.int64)
+                cell.append(np.full(len(near), r["cell"]))
                 src.append(np.minimum(i, others.ids[near]))
                 dst.append(np.maximum(i, others.ids[near]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], ["src", "dst"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (cell, src, dst)], ["cell", "src", "dst"])
 
 
 def _connect(members: DataFrame, central: DataFrame, sets: DataFrame) -> DataFrame:
@@ -225,10 +249,11 @@ def _connect(members: DataFrame, central: DataFrame, sets: DataFrame) -> DataFra
     rows = cut_lineage(labelled.join(apart, "bucket").select("bucket", "id", "label", (F.col("label") != F.col("largest")).alias("rest"), block.alias("block"))
                        .join(sets.select("id", "sketch"), "id").join(central.drop("met"), "id"))
     text = F.struct("id", "label", "rest", "sketch", "buckets")
-    a = rows.where("rest").groupBy("bucket", "block").agg(F.collect_list(text).alias("a")).drop("block")
-    b = rows.groupBy("bucket", "block").agg(F.collect_list(text).alias("b")).drop("block")
-    close = a.join(b, "bucket").select("bucket", "a", "b").mapInArrow(_close_pairs, "src bigint, dst bigint").distinct()
-    return component_labels(labels.toDF("src", "dst").unionByName(_links(close, sets)))
+    a = rows.where("rest").groupBy("bucket", "block").agg(F.collect_list(text).alias("a")).withColumnRenamed("block", "block_a")
+    b = rows.groupBy("bucket", "block").agg(F.collect_list(text).alias("b"))
+    close = a.join(b, "bucket").select("bucket", F.xxhash64("bucket", "block_a", "block").alias("cell"), "a", "b") \
+        .mapInArrow(_close_pairs, "cell bigint, src bigint, dst bigint")
+    return component_labels(labels.toDF("src", "dst").unionByName(_links_in_cells(close, sets)))
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
