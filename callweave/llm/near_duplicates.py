@@ -7,14 +7,13 @@ signature keeps the earliest point that falls on each register, so two texts
 agree on a register with a chance equal to their weighted Jaccard similarity
 (Ertl, "BagMinHash", KDD 2018). Texts that agree on a whole band of registers meet
 in a bucket and are compared: all of them with the bucket's most central text, and
-those that this leaves apart with the rest of the bucket, first by longer signatures
-of one bit a register. A link needs an exact multiset overlap.
+those that this leaves apart with the rest of the bucket. A link needs an exact
+multiset overlap.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +29,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Two texts with a similarity of 0.8 miss each other in all bands with a chance of 3 in 100,000.
 BANDS, BAND_ROWS = 20, 4
-#: Registers of the longer signature, one bit each. Two texts with a similarity of 0.8 agree on nine of ten bits,
-#: and on less than the least agreement with a chance of 2 in 100,000.
-SKETCH, LEAST_AGREEMENT = 1024, 0.86
 #: Texts that are signed together, and their bytes.
 SIGNED_ROWS, SIGNED_BYTES = 1000, 1 << 20
-#: Texts of one bucket that are held together.
-BLOCK_ROWS = 1024
+#: Texts of one bucket that are held together, and their runs.
+BLOCK_ROWS, BLOCK_RUNS = 1024, 1 << 22
 
 _STEP, _PLACE = np.uint64(0xD1342543DE82EF95), np.uint64(0xAF251AF3B0F025B5)
 
@@ -115,7 +111,8 @@ def _bands(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts:
         for block in text_blocks(batch.column("text"), SIGNED_BYTES):
             n = len(block.offsets) - 1
-            points = signatures(*shingles(block), n)
+            grams, rows = shingles(block)
+            points = signatures(grams, rows, n)
             keys = points.view(np.uint64).reshape(n, BANDS, BAND_ROWS)
             band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (n, BANDS)).copy()
             for i in range(BAND_ROWS):
@@ -124,26 +121,23 @@ def _bands(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = [b if ok else [] for b, ok in zip(band.view(np.int64), full)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(block.first, n), batch.column("digest").slice(block.first, n),
-                 pa.array(lists, pa.list_(pa.int64()))], ["id", "digest", "bands"])
+                 pa.array(np.bincount(rows, minlength=n)), pa.array(lists, pa.list_(pa.int64()))], ["id", "digest", "runs", "bands"])
 
 
 def _shingle_sets(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's longer signature, and its multiset of shingles as a set: the k-th copy of a run is a run of its own.
+    """Each text's multiset of shingles as a set: the k-th copy of a run is a run of its own.
 
     Runs are told apart by 32 bits, ample between two texts.
     """
     for batch in (b.slice(i, SIGNED_ROWS) for b in texts for i in range(0, len(b), SIGNED_ROWS)):
         for block in text_blocks(batch.column("text"), SIGNED_BYTES):
             (grams, rows), n = shingles(block), len(block.offsets) - 1
-            bits = mix(signatures(grams, rows, n, SKETCH).view(np.uint64)) & np.uint64(1)
-            sketches = np.packbits(bits.astype(bool), axis=1)
             order, begins, sizes = _counted(grams, rows)
             copy = np.arange(len(grams)) - np.repeat(begins, sizes)
             tagged, rows = mix(grams[order] + copy.astype(np.uint64) * _STEP).astype(np.uint32), rows[order]
             sets = np.split(tagged[np.argsort(rows, kind="stable")], np.cumsum(np.bincount(rows, minlength=n))[:-1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").slice(block.first, n), pa.array([x.tobytes() for x in sketches], pa.binary()),
-                 pa.array([x.tobytes() for x in sets], pa.binary())], ["id", "sketch", "grams"])
+                [batch.column("id").slice(block.first, n), pa.array([x.tobytes() for x in sets], pa.binary())], ["id", "grams"])
 
 
 def _overlap(a: bytes, b: bytes) -> bool:
@@ -158,102 +152,91 @@ def _overlap(a: bytes, b: bytes) -> bool:
 def _alike(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
         keep = [_overlap(a.as_py(), b.as_py()) for a, b in zip(batch.column("a"), batch.column("b"))]
-        yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["src", "dst", "met"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``src``, ``dst``) whose multisets overlap enough."""
     both = pairs.join(sets.select(F.col("id").alias("src"), F.col("grams").alias("a")), "src") \
-        .join(sets.select(F.col("id").alias("dst"), F.col("grams").alias("b")), "dst").select("src", "dst", "a", "b")
-    return cut_lineage(both.mapInArrow(_alike, "src bigint, dst bigint"))
+        .join(sets.select(F.col("id").alias("dst"), F.col("grams").alias("b")), "dst").select("src", "dst", "met", "a", "b")
+    return cut_lineage(both.mapInArrow(_alike, "src bigint, dst bigint, met bigint"))
 
 
-def _alike_in_cells(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def joining_links(labels: np.ndarray, asks: np.ndarray, answers: np.ndarray, grams: list[bytes]) -> list[tuple[int, int]]:
+    """Links between the texts that ask and those that answer, as positions: just those that join two labels.
+
+    A text is compared with all others at once: its runs are marked, and the marks counted in each other text.
+    """
+    sizes = np.array([len(x) // 4 for x in grams])
+    runs = np.unique(np.frombuffer(b"".join(grams), np.uint32), return_inverse=True)[1]
+    ends = np.cumsum(sizes)
+    others = np.flatnonzero(answers)
+    theirs = runs[np.repeat(answers, sizes)]
+    begins = np.cumsum(sizes[others]) - sizes[others]
+    groups, marked, found = labels.copy(), np.zeros(len(runs), bool), []
+    for i in np.flatnonzero(asks):
+        if not (groups[others] != groups[i]).any():
+            continue
+        own = runs[ends[i] - sizes[i]:ends[i]]
+        marked[own] = True
+        both = np.add.reduceat(marked[theirs], begins, dtype=np.int64)
+        marked[own] = False
+        near = others[(both >= SIMILARITY * (sizes[i] + sizes[others] - both)) & (groups[others] != groups[i])]
+        joined, first = np.unique(groups[near], return_index=True)
+        found += [(int(i), int(k)) for k in near[first]]
+        groups[np.isin(groups, joined)] = groups[i]
+    return found
+
+
+def _links_in_cells(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in cells:
         src, dst = [], []
-        for pairs, sets in zip(batch.column("pairs"), batch.column("sets")):
-            grams = dict(zip(*(sets.values.field(k).to_pylist() for k in ("id", "grams"))))
-            for a, b in zip(*(pairs.values.field(k).to_pylist() for k in ("src", "dst"))):
-                if _overlap(grams[a], grams[b]):
-                    src.append(a)
-                    dst.append(b)
+        for texts in batch.column("texts"):
+            ids, labels, asks, answers = (texts.values.field(k).to_numpy(zero_copy_only=False) for k in ("id", "label", "asks", "answers"))
+            for i, k in joining_links(labels, asks, answers, texts.values.field("grams").to_pylist()):
+                src.append(ids[i])
+                dst.append(ids[k])
         yield pa.RecordBatch.from_arrays([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], ["src", "dst"])
 
 
-def _links_in_cells(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Like ``_links``, for many pairs between few texts: a set travels once to each ``cell``, not once for each pair."""
-    pairs = cut_lineage(pairs)
-    needed = pairs.select("cell", F.explode(F.array("src", "dst")).alias("id")).distinct().join(sets.select("id", "grams"), "id")
-    cells = pairs.groupBy("cell").agg(F.collect_list(F.struct("src", "dst")).alias("pairs")) \
-        .join(needed.groupBy("cell").agg(F.collect_list(F.struct("id", "grams")).alias("sets")), "cell")
-    return cut_lineage(cells.select("pairs", "sets").mapInArrow(_alike_in_cells, "src bigint, dst bigint"))
-
-
-class _Side(NamedTuple):
-    """Texts of one bucket: ``rest`` marks those outside its largest group of linked texts."""
-
-    ids: np.ndarray
-    labels: np.ndarray
-    rest: np.ndarray
-    sketches: np.ndarray
-    buckets: list[set[int]]
-
-
-def _side(rows: list[dict]) -> _Side:
-    return _Side(np.array([x["id"] for x in rows]), np.array([x["label"] for x in rows]), np.array([x["rest"] for x in rows]),
-                 np.frombuffer(b"".join(x["sketch"] for x in rows), np.uint64).reshape(len(rows), -1), [set(x["buckets"]) for x in rows])
-
-
-def _close_pairs(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from two blocks of a bucket that are not linked yet and whose longer signatures agree.
-
-    A pair that shares several buckets comes from the lowest of them only.
-    """
-    for batch in blocks:
-        cell, src, dst = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for r in (row for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
-            some, others = _side(r["a"]), _side(r["b"])
-            for i, label, _, own, buckets in zip(*some):
-                apart = np.flatnonzero((others.labels != label) & (~others.rest | (others.ids > i)))
-                near = apart[np.bitwise_count(others.sketches[apart] ^ own).sum(1) <= (1 - LEAST_AGREEMENT) * SKETCH]
-                near = np.array([k for k in near if min(buckets & others.buckets[k]) == r["bucket"]], np.int64)
-                cell.append(np.full(len(near), r["cell"]))
-                src.append(np.minimum(i, others.ids[near]))
-                dst.append(np.maximum(i, others.ids[near]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (cell, src, dst)], ["cell", "src", "dst"])
-
-
-def _connect(members: DataFrame, central: DataFrame, sets: DataFrame) -> DataFrame:
+def _connect(members: DataFrame, sets: DataFrame) -> DataFrame:
     """``id`` and ``component`` of the texts with a similar one in one of their buckets.
 
-    ``members`` holds ``bucket``, its size ``n``, and ``id``; ``central`` how many texts
-    each ``id`` ``met``, and its ``buckets``. A group of near copies mostly shares its
+    ``members`` holds ``bucket``, its size ``n``, ``id``, its number of ``runs``, and how
+    many texts it ``met`` in all buckets. A group of near copies mostly shares its
     buckets, and the text that meets most others is closest to what they were
     copied from. Comparing each bucket with that text links most of the group at one
-    comparison per text, and texts that are linked over others share a label. What is
+    comparison per text, and texts that are linked to one text share a label. What is
     outside a bucket's largest label is then compared with the whole bucket, block by
-    block, so no similar pair in a bucket is missed.
+    block, so no similar pair in a bucket stays apart. Only links that join two labels
+    leave a block, never more than it has texts.
     """
-    members = cut_lineage(members.join(central.drop("buckets"), "id"))
-    leads = cut_lineage(members.groupBy("bucket").agg(F.max(F.struct("met", F.col("id").alias("lead"))).alias("top"))
-                        .select("bucket", "top.lead", F.col("top.met").alias("lead_met")))
-    pairs = members.join(leads, "bucket").where("struct(met, id) < struct(lead_met, lead)") \
-        .select(F.col("id").alias("src"), F.col("lead").alias("dst")).distinct()
-    labels = cut_lineage(component_labels(_links(pairs, sets)))
-
-    labelled = cut_lineage(members.join(labels, "id", "left").select("bucket", "n", "id", F.coalesce("component", "id").alias("label")))
-    sizes = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"))
-    apart = cut_lineage(sizes.groupBy("bucket").agg(F.max(F.struct("k", "label")).alias("top"), F.count(F.lit(1)).alias("labels"))
-                        .where("labels > 1").select("bucket", F.col("top.label").alias("largest")))
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK_ROWS))
-    rows = cut_lineage(labelled.join(apart, "bucket").select("bucket", "id", "label", (F.col("label") != F.col("largest")).alias("rest"), block.alias("block"))
-                       .join(sets.select("id", "sketch"), "id").join(central.drop("met"), "id"))
-    text = F.struct("id", "label", "rest", "sketch", "buckets")
-    a = rows.where("rest").groupBy("bucket", "block").agg(F.collect_list(text).alias("a")).withColumnRenamed("block", "block_a")
-    b = rows.groupBy("bucket", "block").agg(F.collect_list(text).alias("b"))
-    close = a.join(b, "bucket").select("bucket", F.xxhash64("bucket", "block_a", "block").alias("cell"), "a", "b") \
-        .mapInArrow(_close_pairs, "cell bigint, src bigint, dst bigint")
-    return component_labels(labels.toDF("src", "dst").unionByName(_links_in_cells(close, sets)))
+    leads = cut_lineage(members.groupBy("bucket").agg(F.max(F.struct("met", "id", "runs")).alias("lead")))
+    near = F.least("runs", "lead.runs") >= SIMILARITY * F.greatest("runs", "lead.runs")
+    pairs = members.join(leads, "bucket").where(F.expr("struct(met, id) < struct(lead.met, lead.id)") & near) \
+        .select(F.col("id").alias("src"), F.col("lead.id").alias("dst"), F.col("lead.met").alias("met")).distinct()
+    links = _links(pairs, sets)
+
+    up = cut_lineage(links.groupBy(F.col("src").alias("id")).agg(F.max(F.struct("met", "dst")).getField("dst").alias("label")))
+    labels = cut_lineage(up.join(up.toDF("label", "above"), "label", "left").select("id", F.coalesce("above", "label").alias("label")))
+    # Both texts of a pair have been compared by now.
+    labelled = cut_lineage(members.where("n > 2").join(labels, "id", "left").select("bucket", "id", "runs", F.coalesce("label", "id").alias("label")))
+    sizes = labelled.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("k"), F.sum("runs").alias("runs"))
+    blocks = lambda k, runs: F.ceil(F.greatest(k / BLOCK_ROWS, runs / BLOCK_RUNS)).cast("int")
+    apart = cut_lineage(sizes.groupBy("bucket").agg(F.max(F.struct("k", "label", "runs")).alias("top"), F.sum("k").alias("n"), F.sum("runs").alias("all_runs"))
+                        .where("n > top.k").select("bucket", F.col("top.label").alias("largest"), blocks(F.col("n"), F.col("all_runs")).alias("wide"),
+                                                   blocks(F.col("n") - F.col("top.k"), F.col("all_runs") - F.col("top.runs")).alias("high")))
+    place = F.xxhash64("id")
+    rows = labelled.join(apart, "bucket").select("bucket", "id", "label", (F.col("label") != F.col("largest")).alias("rest"), "wide", "high",
+                                                 F.pmod(place, "wide").cast("int").alias("x"), F.pmod(place, "high").cast("int").alias("y"))
+    # Every text answers in each row of blocks; one of the rest also asks in each column.
+    cells = F.expr("""concat(
+        transform(sequence(0, high - 1), i -> struct(x AS column, i AS row, rest AND i = y AS asks, true AS answers)),
+        transform(filter(sequence(0, wide - 1), i -> rest AND i <> x), i -> struct(i AS column, y AS row, true AS asks, false AS answers)))""")
+    texts = cut_lineage(rows.select("bucket", "id", "label", F.inline(cells))).join(sets, "id") \
+        .groupBy("bucket", "column", "row").agg(F.collect_list(F.struct("id", "label", "asks", "answers", "grams")).alias("texts"))
+    found = cut_lineage(texts.select("texts").mapInArrow(_links_in_cells, "src bigint, dst bigint"))
+    return component_labels(links.select("src", "dst").unionByName(found))
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -266,15 +249,15 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     texts = docs.where(F.col("text").isNotNull() & F.col(key).isNotNull()) \
         .select(F.col(key).cast("bigint").alias("id"), F.unhex(F.md5("text")).alias("digest"), "text")
-    signed = cut_lineage(texts.mapInArrow(_bands, "id bigint, digest binary, bands array<bigint>"))
+    signed = cut_lineage(texts.mapInArrow(_bands, "id bigint, digest binary, runs bigint, bands array<bigint>"))
     copies = cut_lineage(signed.groupBy("digest").agg(F.min("id").alias("first")))
     distinct = signed.join(copies.select(F.col("first").alias("id")), "id")
-    members = cut_lineage(distinct.select("id", F.explode("bands").alias("bucket")))
+    members = cut_lineage(distinct.select("id", "runs", F.explode("bands").alias("bucket")))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = cut_lineage(members.join(cut_lineage(shared), "bucket"))
-    central = cut_lineage(members.groupBy("id").agg(F.sum("n").alias("met"), F.collect_list("bucket").alias("buckets")))
-    sets = cut_lineage(texts.select("id", "text").join(central.select("id"), "id").mapInArrow(_shingle_sets, "id bigint, sketch binary, grams binary"))
-    firsts = copies.join(_connect(members, central, sets), F.col("first") == F.col("id"), "left") \
+    central = cut_lineage(members.groupBy("id").agg(F.sum("n").alias("met")))
+    sets = cut_lineage(texts.select("id", "text").join(central.select("id"), "id").mapInArrow(_shingle_sets, "id bigint, grams binary"))
+    firsts = copies.join(_connect(cut_lineage(members.join(central, "id")), sets), F.col("first") == F.col("id"), "left") \
         .select("digest", F.coalesce("component", "first").alias("class_id"))
     classes = signed.select("id", "digest").join(cut_lineage(firsts), "digest").select("id", "class_id")
     alone = docs.where(F.col("text").isNull() | F.col(key).isNull()) \

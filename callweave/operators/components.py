@@ -12,7 +12,7 @@ shuffled for it.
 
 Edges are kept as ``(hi, lo)`` pairs with ``hi > lo``. The loop stops when
 the pairs form a forest of stars: every ``hi`` has exactly one ``lo`` and no
-``lo`` is itself a ``hi``. Each star is then one component and its centre is
+``lo`` is itself a ``hi``, which the minima of the next round show. Each star is then one component and its centre is
 the component's minimum.
 """
 
@@ -23,16 +23,23 @@ from pyspark.sql import functions as F
 
 from callweave.session import cut_lineage
 
-# Large-star/small-star rounds planned between convergence checks. On a star
-# forest both operations return their input, so extra rounds are exact.
-ROUNDS_PER_CHECK = 1
 
+def _nearest(e: DataFrame) -> DataFrame:
+    """Per node ``id``: ``m``, the smallest of its neighbours and itself, and whether it ``breaks`` a star.
 
-def _large_star(e: DataFrame) -> DataFrame:
+    In a forest of stars every node is the larger end of one edge at most, and none
+    is both a larger and a smaller end. Counts and minima are combined in each task,
+    so a star centre with millions of leaves costs no more than another.
+    """
+    ends = e.select(F.col("lo").alias("id"), F.col("hi").alias("n"), F.lit(0).alias("up")) \
+        .unionByName(e.select(F.col("hi").alias("id"), F.col("lo").alias("n"), F.lit(1).alias("up")))
+    nearest = ends.groupBy("id").agg(F.least(F.min("n"), F.col("id")).alias("m"), F.sum("up").alias("up"), F.count(F.lit(1)).alias("all"))
+    return nearest.select("id", "m", ((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("all") > F.col("up")))).alias("breaks"))
+
+
+def _large_star(e: DataFrame, nearest: DataFrame | None = None) -> DataFrame:
     """Connect every larger neighbour of u to u's smallest neighbour (or u)."""
-    nbr = e.select(F.col("lo").alias("id"), F.col("hi").alias("n")) \
-           .unionByName(e.select(F.col("hi").alias("id"), F.col("lo").alias("n")))
-    m = cut_lineage(nbr.groupBy("id").agg(F.least(F.min("n"), F.col("id")).alias("m")))
+    m = (nearest or cut_lineage(_nearest(e))).select("id", "m")
     return e.join(m, e["lo"] == m["id"]).select(F.col("hi"), F.col("m").alias("lo")).distinct()
 
 
@@ -45,20 +52,6 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(centre).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every node is the larger end of at most one edge and no node is
-    both a larger and a smaller end: each component is then one star.
-
-    One hash aggregate per node with map-side combining (a star centre with
-    millions of leaves is combined per task), and the job stops at the first
-    offending node.
-    """
-    ends = e.select(F.col("hi").alias("node"), F.lit(1).alias("child"), F.lit(0).alias("parent")) \
-        .unionByName(e.select(F.col("lo").alias("node"), F.lit(0).alias("child"), F.lit(1).alias("parent")))
-    per_node = ends.groupBy("node").agg(F.sum("child").alias("c"), F.sum("parent").alias("p"))
-    return per_node.where((F.col("c") > 1) | ((F.col("c") > 0) & (F.col("p") > 0))).isEmpty()
-
-
 def component_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``(id, component)`` for every vertex; direction is ignored.
 
@@ -70,10 +63,8 @@ def component_labels(edges: DataFrame, vertices: DataFrame | None = None) -> Dat
     e = edges.where(F.col("src") != F.col("dst")) \
         .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
     e = cut_lineage(e)
-    while not _is_star_forest(e):
-        for _ in range(ROUNDS_PER_CHECK):
-            e = _small_star(cut_lineage(_large_star(e)))
-        e = cut_lineage(e)
+    while not (nearest := cut_lineage(_nearest(e))).where("breaks").isEmpty():
+        e = cut_lineage(_small_star(cut_lineage(_large_star(e, nearest))))
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     return vertices.select("id").join(labels, "id", "left") \
         .select("id", F.coalesce("component", "id").alias("component"))

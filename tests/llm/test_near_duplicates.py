@@ -52,6 +52,41 @@ def test_classes_match_all_pairs(make_docs, odd_rows):
     assert got == _classes(rows)
 
 
+def test_a_group_of_near_copies_sends_out_few_links():
+    """Made-up runs: 300 copies of one text, each with own changes, so that most pairs are close but no link."""
+    rng = np.random.default_rng(5)
+    base = rng.choice(2**32, 200, replace=False).astype(np.uint32)
+    sets = [np.concatenate([base[rng.permutation(200)[:rng.integers(165, 195)]], rng.integers(0, 2**32, 12, np.uint32)]) for _ in range(300)]
+    everyone = np.ones(300, bool)
+    found = near_duplicates.joining_links(np.arange(300), everyone, everyone, [x.tobytes() for x in sets])
+
+    def groups(links):
+        label = list(range(300))
+        for i, k in links:
+            low, high = sorted((label[i], label[k]))
+            label = [low if x == high else x for x in label]
+        return label
+
+    linked = lambda a, b: len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b))
+    links = [(i, k) for i in range(300) for k in range(i) if linked(sets[i], sets[k])]
+    assert groups(found) == groups(links) and len(found) == 300 - len(set(groups(links)))
+    assert len(found) < len(links) < 300 * 299 / 2 and all(linked(sets[i], sets[k]) for i, k in found)
+
+
+def test_blocks_of_one_bucket_miss_no_link(make_docs, odd_rows, monkeypatch):
+    """Made-up texts, more in a bucket than one block holds."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 3)
+    r = random.Random(8)
+    text = [f"w{r.randint(0, 5000)}" for _ in range(100)]
+    rows = []
+    for i in range(40):
+        changed = list(text)
+        for k in r.sample(range(100), r.choice([1, 2, 3, 4])):
+            changed[k] = f"edit{i}.{k}"
+        rows.append((100 + i, " ".join(changed)))
+    assert dict(near_duplicates.duplicate_classes(make_docs(rows + list(odd_rows))).collect()) == _classes(rows + list(odd_rows))
+
+
 def test_one_of_each_class_stays(make_docs, odd_rows):
     docs = make_docs(odd_rows + [(None, "no id"), (None, "no id"), (None, None), (None, None), (4, "word")])
     kept = near_duplicates.keep_one_of_each(docs)
