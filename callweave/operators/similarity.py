@@ -17,8 +17,10 @@ def similar_sets(members: DataFrame, min_common: int, min_similarity: float) ->
     A set's members are ordered from rare to frequent. Two sets of ``n`` members or
     more that share ``k`` of them must already share one of their first ``n - k + 1``,
     so only those meet in a join. A member that a third of all sets hold comes last
-    in every order and hardly ever takes part. Candidates are then counted row by
-    row, so a very large set never becomes one value.
+    in every order and hardly ever takes part. Where two sets meet for the first time,
+    all else they share comes later in both, so a pair with too few members left is
+    no candidate. The others are counted row by row, from the smaller set of each
+    pair, so a very large set never becomes one value.
     """
     held = members.groupBy("member").agg(F.count(F.lit(1)).alias("held"))
     rows = cut_lineage(members.join(cut_lineage(held), "member"))
@@ -27,13 +29,17 @@ def similar_sets(members: DataFrame, min_common: int, min_similarity: float) ->
     # The small margin keeps a product such as 0.1 * 30 from being rounded up.
     least = F.greatest(F.ceil(F.col("n") * F.lit(min_similarity) - F.lit(1e-9)), F.lit(min_common))
     place = F.row_number().over(Window.partitionBy("id").orderBy("held", "member"))
-    first = cut_lineage(rows.withColumn("place", place).where(F.col("place") <= F.col("n") - least + 1).select("member", "id", "n"))
-    a, b = first.toDF("member", "a", "n_a"), first.toDF("member", "b", "n_b")
-    near = F.least("n_a", "n_b") >= F.lit(min_similarity) * F.greatest("n_a", "n_b") - F.lit(1e-9)
-    pairs = cut_lineage(a.join(b, "member").where((F.col("a") < F.col("b")) & near).select("a", "b", "n_a", "n_b").distinct())
+    first = cut_lineage(rows.withColumn("place", place).where(F.col("place") <= F.col("n") - least + 1)
+                        .select("member", "id", "n", (F.col("n") - F.col("place")).alias("left")))
+    # ``a`` is the smaller set of a pair here.
+    a, b = first.toDF("member", "a", "n_a", "left_a"), first.toDF("member", "b", "n_b", "left_b")
+    both = F.col("n_a") + F.col("n_b")
+    needed = F.greatest(both * F.lit(min_similarity / (1 + min_similarity)) - F.lit(1e-6), F.lit(min_common))
+    pairs = cut_lineage(a.join(b, "member").where("struct(n_a, a) < struct(n_b, b)").where(1 + F.least("left_a", "left_b") >= needed)
+                        .select("a", "b", both.alias("both")).distinct())
     of_a, of_b = rows.select(F.col("id").alias("a"), "member"), rows.select(F.col("id").alias("b"), "member")
     common = pairs.join(of_a, "a").join(of_b, ["b", "member"], "left_semi") \
-        .groupBy("a", "b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("common"))
-    similarity = F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))
-    return common.select("a", "b", "common", similarity.alias("similarity")) \
+        .groupBy("a", "b", "both").agg(F.count(F.lit(1)).alias("common"))
+    similarity = F.col("common") / (F.col("both") - F.col("common"))
+    return common.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "common", similarity.alias("similarity")) \
         .where((F.col("common") >= min_common) & (F.col("similarity") >= min_similarity))

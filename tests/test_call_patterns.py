@@ -5,11 +5,13 @@ import json
 
 import pytest
 
+from callweave.operators import similarity
 from callweave.operators.circles import circle_labels
 from callweave.operators.distances import earliest_times, hops_from
 from callweave.operators.similarity import similar_sets
 from callweave.plans import documents, reports, sources_compared
 from callweave.plans.call_patterns import busiest_windows
+from callweave.session import cut_lineage
 from callweave.streaming.reports import current_reports, damaged_deliveries, ingest_deliveries
 from callweave.streaming.topics import parse_call_events
 
@@ -93,3 +95,19 @@ def test_report_ingest_restarts_and_ignores_order(spark, scratch):
     assert sorted(map(tuple, current_reports(spark, f"{scratch}/out").collect())) == [
         ("a", 5, 1, at(1), at(3), '{"v": 2}'), ("b", 2, 1, at(1), at(1), "[]"), ("c", 1, 1, at(5), None, None)]
     assert sorted(r["body"] for r in damaged_deliveries(spark, f"{scratch}/out").collect()) == ["", "{", "{} {}"]
+
+
+def test_sets_that_meet_too_late_are_no_candidates(spark, monkeypatch):
+    """60 sets share the last five of ten members, a third of all that two of them hold."""
+    rows = [(i, m) for i in range(60) for m in [*range(1000 + 5 * i, 1005 + 5 * i), *range(5)]]
+    candidates = []
+
+    def stored(df):
+        df = cut_lineage(df)
+        if df.columns[:2] == ["a", "b"]:
+            candidates.append(df.count())
+        return df
+
+    monkeypatch.setattr(similarity, "cut_lineage", stored)
+    assert similar_sets(spark.createDataFrame(rows, "id bigint, member bigint"), 3, 0.5).count() == 0
+    assert candidates == [0]
