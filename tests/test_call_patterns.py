@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from callweave.operators import similarity
+from callweave.operators import circles, similarity
 from callweave.operators.circles import circle_labels
 from callweave.operators.distances import earliest_times, hops_from
 from callweave.operators.similarity import similar_sets
@@ -97,6 +97,23 @@ def test_report_ingest_restarts_and_ignores_order(spark, scratch):
     assert sorted(r["body"] for r in damaged_deliveries(spark, f"{scratch}/out").collect()) == ["", "{", "{} {}"]
 
 
+@pytest.mark.parametrize("max_rounds", [9, 10])
+def test_circles_that_take_turns_end_early(spark, monkeypatch, max_rounds):
+    """Two sides that call only each other swap their labels in every round."""
+    left, right = [1, 5, 6, 7], [2, 3, 4]
+    near = {**{a: [a, *right] for a in left}, **{b: [b, *left] for b in right}}
+    expected = {i: i for i in near}
+    for _ in range(max_rounds):
+        votes = {i: [expected[k] for k in near[i]] for i in near}
+        expected = {i: min(v, key=lambda x: (-v.count(x), x)) for i, v in votes.items()}
+    stored = []
+    monkeypatch.setattr(circles, "cut_lineage", lambda df: (stored.append(df), cut_lineage(df))[1])
+    edges = spark.createDataFrame([(a, b) for a in left for b in right], "src bigint, dst bigint")
+    vertices = spark.createDataFrame([(i,) for i in near], "id bigint")
+    assert dict(map(tuple, circle_labels(edges, vertices, max_rounds).collect())) == expected
+    assert len(set(expected.values())) == 2 and len(stored) < 7
+
+
 def test_sets_that_meet_too_late_are_no_candidates(spark, monkeypatch):
     """60 sets share the last five of ten members, a third of all that two of them hold."""
     rows = [(i, m) for i in range(60) for m in [*range(1000 + 5 * i, 1005 + 5 * i), *range(5)]]
