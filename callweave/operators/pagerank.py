@@ -9,12 +9,11 @@
 
 Sinks keep their rank. A round touches only the frontier (the vertices that
 just received messages), never the whole vertex table, so late rounds with
-few active vertices are cheap. The weighted edge table is prepared once for
-the per-round join with the senders. Its row count is measured first: if it is
-provably below the broadcast threshold it is checkpointed and broadcast;
-otherwise it is written as a table bucketed by ``(src, salt)``, so each
-round shuffles only the senders and the map-side-combined message sums,
-never the edges. Sources with very many out-edges get several salt buckets
+few active vertices are cheap. The weighted edges are written once as a table
+bucketed by ``(src, salt)``, so each round shuffles only the senders and the
+map-side-combined message sums, never the edges. Senders meet the edges in a
+shuffled hash join: a broadcast would pass them through the driver in every
+round, and a merge join would sort all edges in every round. Sources with very many out-edges get several salt buckets
 (chosen by the hash of the target), so a hub's edges are spread over several
 tasks instead of one.
 """
@@ -35,9 +34,6 @@ from callweave.session import bucketed_table, cut_lineage, remove_own_folder, ru
 ROUNDS_PER_CHECK = 1
 # Out-edges per salt bucket before a source's edges are split further.
 EDGES_PER_SALT = 1 << 17
-# Upper bound of the in-memory size of one weighted edge row (four fixed-width
-# fields plus row overhead), used to bound the broadcast size from a count.
-WEIGHTED_EDGE_BYTES = 64
 # Rounds of per-vertex deltas kept apart before they are summed into the ranks.
 FOLD_EVERY = 8
 
@@ -73,14 +69,8 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
                                        "dst").select(
         "src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"), "dst_n_salt",
         F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"))
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("bB")
-    limit = int(threshold) if threshold.lstrip("-").isdigit() else -1
-    folder = table = None
-    if 0 < limit and e.count() * WEIGHTED_EDGE_BYTES <= limit:
-        weighted = F.broadcast(cut_lineage(weighted))
-    else:
-        folder = run_folder(spark, "pagerank_edges")
-        weighted, table = bucketed_table(weighted, ["src", "salt"], n_parts, folder)
+    folder = run_folder(spark, "pagerank_edges")
+    weighted, table = bucketed_table(weighted, ["src", "salt"], n_parts, folder)
 
     frontier = info.select("id", "n_salt", F.lit(reset).alias("delta"))
     sending = (F.col("delta") > F.lit(tol)) & (F.col("n_salt") > 0)
@@ -88,7 +78,7 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
     def one_round(fr: DataFrame) -> DataFrame:
         senders = fr.where(sending).select(
             F.col("id").alias("src"), "delta", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"))
-        msgs = senders.join(weighted, ["src", "salt"]).select(
+        msgs = weighted.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
             F.col("dst").alias("id"), (F.col("delta") * F.col("w")).alias("m"), F.col("dst_n_salt").alias("n_salt"))
         return msgs.groupBy("id").agg(F.max("n_salt").alias("n_salt"),
                                       (F.lit(1.0 - reset) * F.sum("m")).alias("delta"))
@@ -119,9 +109,8 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
         if pending:
             acc = fold(acc, pending)
     finally:
-        if table:
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
-            remove_own_folder(spark, folder)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        remove_own_folder(spark, folder)
 
     total = acc.agg(F.sum("delta").alias("t"), F.count(F.lit(1)).alias("n")).first()
     if not total["n"]:

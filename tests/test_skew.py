@@ -62,6 +62,21 @@ def test_out_edges_of_pagerank(spark, low_thresholds, monkeypatch):
     assert seen == [True]
 
 
+def test_rounds_of_pagerank_broadcast_nothing(spark, monkeypatch):
+    plans = []
+
+    def stored(df):
+        out = cut_lineage(df)
+        if df.columns == ["id", "n_salt", "delta"]:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(pagerank, "cut_lineage", stored)
+    ring = spark.range(50).select("id", ((F.col("id") + 1) % 50).alias("dst")).toDF("src", "dst")
+    assert pagerank.delta_pagerank(ring, tol=0.1).count() == 50
+    assert plans and all("Join" in p and "Broadcast" not in p for p in plans)
+
+
 def test_edge_weights_id_lists_and_messages(spark, low_thresholds):
     edges = _edges(spark, False)
     vertices = cut_lineage(edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().withColumn("age", F.col("id") % 90))
