@@ -34,8 +34,7 @@ def rule_a_edges(calls: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``keep`` lists record columns to carry onto each edge.
     """
     keep = keep or []
-    me = phones.digits_to_long("cell_phone")
-    other = F.col("other_cell_phone").try_cast("bigint")
+    me, other = F.col("cell_phone").try_cast("bigint"), F.col("other_cell_phone").try_cast("bigint")
     kept = calls.where(phones.digits_only("cell_phone") & phones.is_mobile_text("other_cell_phone"))
     pair = F.array_compact(F.array(
         F.when(phones.has_incoming_word("init_type"), F.struct(other.alias("src"), me.alias("dst"))),

@@ -10,6 +10,11 @@ The minima of a round are checkpointed before they are joined, because
 adaptive execution splits a hub's edges only if both sides of the join are
 shuffled for it.
 
+The first rounds are simpler: each node is merged into its smallest neighbour.
+In graphs with hubs, such as calls, two such rounds leave a small part of the
+edges and nodes to the star operations, which then bound the rounds for any
+other graph. Merged nodes get the label of the node they went into at the end.
+
 Edges are kept as ``(hi, lo)`` pairs with ``hi > lo``. The loop stops when
 the pairs form a forest of stars: every ``hi`` has exactly one ``lo`` and no
 ``lo`` is itself a ``hi``, which the minima of the next round show. Each star is then one component and its centre is
@@ -24,6 +29,10 @@ from pyspark.sql import functions as F
 from callweave.session import cut_lineage
 
 
+# Rounds that merge nodes before the star operations take over.
+MERGING_ROUNDS = 2
+
+
 def _nearest(e: DataFrame) -> DataFrame:
     """Per node ``id``: ``m``, the smallest of its neighbours and itself, and whether it ``breaks`` a star.
 
@@ -52,6 +61,14 @@ def _small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(centre).distinct()
 
 
+def _merge(e: DataFrame, nearest: DataFrame) -> DataFrame:
+    """The edges left when every node is merged into ``m``, the smallest of its neighbours and itself."""
+    into_a = nearest.select(F.col("id").alias("hi"), F.col("m").alias("a"))
+    into_b = nearest.select(F.col("id").alias("lo"), F.col("m").alias("b"))
+    return e.join(into_a, "hi").join(into_b, "lo").where(F.col("a") != F.col("b")) \
+        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
+
+
 def component_labels(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """``(id, component)`` for every vertex; direction is ignored.
 
@@ -63,9 +80,17 @@ def component_labels(edges: DataFrame, vertices: DataFrame | None = None) -> Dat
     e = edges.where(F.col("src") != F.col("dst")) \
         .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
     e = cut_lineage(e)
+    merged: list[DataFrame] = []
     while not (nearest := cut_lineage(_nearest(e))).where("breaks").isEmpty():
-        e = cut_lineage(_small_star(cut_lineage(_large_star(e, nearest))))
+        if len(merged) < MERGING_ROUNDS:
+            merged.append(nearest)
+            e = cut_lineage(_merge(e, nearest))
+        else:
+            e = cut_lineage(_small_star(cut_lineage(_large_star(e, nearest))))
     labels = e.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+    for nearest in reversed(merged):
+        labels = cut_lineage(nearest.join(labels.withColumnRenamed("id", "m"), "m", "left")
+                             .select("id", F.coalesce("component", "m").alias("component")))
     return vertices.select("id").join(labels, "id", "left") \
         .select("id", F.coalesce("component", "id").alias("component"))
 

@@ -7,9 +7,10 @@
    its rank; every other delta becomes 0.
 4. Repeat until nothing is sent, then scale ranks to sum to the vertex count.
 
-Sinks keep their rank. A round touches only the frontier (the vertices that
-just received messages), never the whole vertex table, so late rounds with
-few active vertices are cheap. The weighted edges are written once as a table
+A vertex's rank is ``reset`` plus ``1 - reset`` times all it was ever sent. So a
+round keeps only the vertices that send next, and leaves out edges to sinks;
+one pass over all edges at the end turns what each vertex sent in total into
+ranks. Late rounds with few senders are cheap. The weighted edges are written once as a table
 bucketed by ``(src, salt)``, so each round shuffles only the senders and the
 map-side-combined message sums, never the edges. Senders meet the edges in a
 shuffled hash join: a broadcast would pass them through the driver in every
@@ -34,7 +35,7 @@ from callweave.session import bucketed_table, cut_lineage, remove_own_folder, ru
 ROUNDS_PER_CHECK = 1
 # Out-edges per salt bucket before a source's edges are split further.
 EDGES_PER_SALT = 1 << 17
-# Rounds of per-vertex deltas kept apart before they are summed into the ranks.
+# Rounds of senders' deltas kept apart before they are summed.
 FOLD_EVERY = 8
 
 
@@ -48,11 +49,12 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
     leaves at most ``1 - reset`` of all deltas, so the vertex count bounds the
     rounds that any graph can take; ``RuntimeError`` beyond them.
 
-    Each round works on the frontier only: the vertices that received
-    messages in the previous round, with their new delta. Every edge carries
-    its target's salt count, so the frontier never has to be joined back to
-    the full vertex table. A vertex's rank is ``reset`` plus the deltas it
-    received; the per-round deltas are summed every ``fold_every`` rounds.
+    Each round works on the frontier only: the vertices whose new delta is
+    large enough to be sent. Every edge carries its target's salt count, so
+    the frontier never has to be joined back to the full vertex table. The
+    deltas sent are summed every ``fold_every`` rounds.
+
+    ``edges`` are read twice; store them first if they are costly to compute.
     """
     spark = edges.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -72,47 +74,45 @@ def delta_pagerank(edges: DataFrame, vertices: DataFrame | None = None, tol: flo
     folder = run_folder(spark, "pagerank_edges")
     weighted, table = bucketed_table(weighted, ["src", "salt"], n_parts, folder)
 
-    frontier = info.select("id", "n_salt", F.lit(reset).alias("delta"))
     sending = (F.col("delta") > F.lit(tol)) & (F.col("n_salt") > 0)
+    frontier = info.select("id", "n_salt", F.lit(reset).alias("delta")).where(sending)
 
-    def one_round(fr: DataFrame) -> DataFrame:
-        senders = fr.where(sending).select(
-            F.col("id").alias("src"), "delta", F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"))
-        msgs = weighted.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
+    def sent_along(e: DataFrame, fr: DataFrame) -> DataFrame:
+        senders = fr.select(F.col("id").alias("src"), "delta",
+                            F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"))
+        msgs = e.join(senders.hint("shuffle_hash"), ["src", "salt"]).select(
             F.col("dst").alias("id"), (F.col("delta") * F.col("w")).alias("m"), F.col("dst_n_salt").alias("n_salt"))
         return msgs.groupBy("id").agg(F.max("n_salt").alias("n_salt"),
                                       (F.lit(1.0 - reset) * F.sum("m")).alias("delta"))
 
-    def fold(acc: DataFrame | None, parts: list[DataFrame]) -> DataFrame:
-        frames = ([acc] if acc is not None else []) + parts
-        union = frames[0]
-        for f in frames[1:]:
+    def fold(parts: list[DataFrame]) -> DataFrame:
+        union = parts[0]
+        for f in parts[1:]:
             union = union.unionByName(f)
-        return cut_lineage(union.groupBy("id").agg(F.sum("delta").alias("delta")))
+        return cut_lineage(union.groupBy("id").agg(F.sum("delta").alias("delta"), F.max("n_salt").alias("n_salt")))
 
     max_rounds = 2 + math.ceil(math.log(max(1.0, reset * info.count() / tol)) / -math.log(1 - reset))
-    acc, pending, rounds = None, [frontier.select("id", "delta")], 0
+    inner = weighted.where(F.col("dst_n_salt") > 0)
+    sent, rounds = [frontier], 0
     try:
-        while not frontier.where(sending).isEmpty():
+        while not frontier.isEmpty():
             if rounds > max_rounds + rounds_per_check:
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-            planned = []
             for _ in range(max(1, rounds_per_check)):
-                frontier = one_round(frontier)
-                planned.append(frontier)
+                frontier = sent_along(inner, frontier).where(sending)
+                sent.append(frontier)
                 rounds += 1
-            frontier = cut_lineage(frontier)
-            pending.extend(p.select("id", "delta") for p in planned[:-1])
-            pending.append(frontier.select("id", "delta"))
-            if len(pending) >= fold_every:
-                acc, pending = fold(acc, pending), []
-        if pending:
-            acc = fold(acc, pending)
+            frontier = sent[-1] = cut_lineage(frontier)
+            if len(sent) > fold_every:
+                sent = [fold(sent)]
+        received = sent_along(weighted, fold(sent)).select("id", "delta")
+        ranks = cut_lineage(info.select("id").join(received, "id", "left")
+                            .select("id", (F.lit(reset) + F.coalesce("delta", F.lit(0.0))).alias("rank")))
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         remove_own_folder(spark, folder)
 
-    total = acc.agg(F.sum("delta").alias("t"), F.count(F.lit(1)).alias("n")).first()
+    total = ranks.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n")).first()
     if not total["n"]:
-        return acc.select("id", F.col("delta").alias("rank"))
-    return acc.select("id", (F.col("delta") * F.lit(float(total["n"]) / total["t"])).alias("rank"))
+        return ranks
+    return ranks.select("id", (F.col("rank") * F.lit(float(total["n"]) / total["t"])).alias("rank"))

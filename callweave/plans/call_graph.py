@@ -198,12 +198,14 @@ def seed_component_rank(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
     """PageRank within the connected component of ``seed``.
 
     No message leaves a component, so the edges of the others are left out first.
+    The labels hold every vertex once, so the graph takes its vertices from them.
     """
     g = rule_a_graph(spark, data_dir, materialise=True)
     labels = cut_lineage(component_labels(g.edges, g.vertices))
+    g = Graph(labels.select("id"), g.edges.select("src", "dst"))
     members = members_of(labels, spark.createDataFrame([(int(seed),)], "seed bigint"), max_seeds=1).select("id")
     part = g.subgraph_by_ids(cut_lineage(members))
-    return delta_pagerank(part.edges, part.vertices, tol=tol)
+    return delta_pagerank(cut_lineage(part.edges), part.vertices, tol=tol)
 
 
 def call_distances(spark: SparkSession, data_dir: str, seeds: list[int] | None = None) -> DataFrame:

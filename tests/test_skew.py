@@ -48,6 +48,11 @@ def test_component_rounds(spark, low_thresholds):
     assert _split(components._small_star(largest))
 
 
+def test_merging_the_neighbours_of_a_hub(spark, low_thresholds):
+    pairs = _edges(spark, True).select(F.greatest("src", "dst").alias("hi"), (F.least("src", "dst") + 1).alias("lo"))
+    assert _split(components._merge(pairs, cut_lineage(components._nearest(pairs))))
+
+
 def test_component_sizes(spark, low_thresholds):
     edges = _edges(spark, True)
     labels = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().withColumn("component", F.lit(1))
