same_person_numbers: fewer pairs of numbers reach the full comparison

Symptom: On 1.7 million call records the query wrote 379 MB of shuffle data and read 406 MB, many times its input.
Evidence: Stage counters put half of it in the full comparison, 14.2 million rows for 679,000 pairs of which 1,663 are similar. The call records were also read and reduced to distinct contacts three times.
Fix: Contacts are stored once. Each set carries 64 bits marked by its members, and a pair whose smaller set has too many bits that the other lacks is dropped in the join. Places and sizes share one shuffle by number. Results are the same.
Effect: at 1 GB of input CPU 1279 -> 790 s, shuffle 5.10 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.14 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 411 -> 369 MB; at 6 GB of input CPU 5229 -> 2916 s, shuffle 31.92 -> 13.56 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 0.84 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 570 -> 520 MB; with hot keys, at 1 GB of input CPU 1059 -> 737 s, shuffle 4.61 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.14 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 453 -> 369 MB.

@@ -19,25 +19,30 @@ def similar_sets(members: DataFrame, min_common: int, min_similarity: float) ->
     so only those meet in a join. A member that a third of all sets hold comes last
     in every order and hardly ever takes part. Where two sets meet for the first time,
     all else they share comes later in both, so a pair with too few members left is
-    no candidate. The others are counted row by row, from the smaller set of each
-    pair, so a very large set never becomes one value.
+    no candidate. Nor is one whose smaller set surely has too many members that the
+    other lacks: each member marks one of 64 bits of its set, and a bit that only the
+    smaller set has stands for at least one such member. The others are counted row by
+    row, from the smaller set of each pair, so a very large set never becomes one value.
     """
+    members = cut_lineage(members.where(F.col("id").isNotNull() & F.col("member").isNotNull()))
     held = members.groupBy("member").agg(F.count(F.lit(1)).alias("held"))
-    rows = cut_lineage(members.join(cut_lineage(held), "member"))
-    sizes = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_common)
-    rows = cut_lineage(rows.join(cut_lineage(sizes), "id"))
+    bit = F.expr("shiftleft(1L, CAST(pmod(hash(member), 64) AS INT))")
+    sizes = members.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.bit_or(bit).alias("bits")).where(F.col("n") >= min_common)
     # The small margin keeps a product such as 0.1 * 30 from being rounded up.
     least = F.greatest(F.ceil(F.col("n") * F.lit(min_similarity) - F.lit(1e-9)), F.lit(min_common))
     place = F.row_number().over(Window.partitionBy("id").orderBy("held", "member"))
-    first = cut_lineage(rows.withColumn("place", place).where(F.col("place") <= F.col("n") - least + 1)
-                        .select("member", "id", "n", (F.col("n") - F.col("place")).alias("left")))
+    # Places come before sizes, so that one shuffle and one sort by ``id`` serve both.
+    first = cut_lineage(members.join(cut_lineage(held), "member").withColumn("place", place).join(cut_lineage(sizes), "id")
+                        .where(F.col("place") <= F.col("n") - least + 1)
+                        .select("member", "id", "n", "bits", (F.col("n") - F.col("place")).alias("left")))
     # ``a`` is the smaller set of a pair here.
-    a, b = first.toDF("member", "a", "n_a", "left_a"), first.toDF("member", "b", "n_b", "left_b")
+    a, b = first.toDF("member", "a", "n_a", "bits_a", "left_a"), first.toDF("member", "b", "n_b", "bits_b", "left_b")
     both = F.col("n_a") + F.col("n_b")
     needed = F.greatest(both * F.lit(min_similarity / (1 + min_similarity)) - F.lit(1e-6), F.lit(min_common))
     pairs = cut_lineage(a.join(b, "member").where("struct(n_a, a) < struct(n_b, b)").where(1 + F.least("left_a", "left_b") >= needed)
+                        .where(F.expr("n_a - bit_count(bits_a & ~bits_b)") >= needed)
                         .select("a", "b", both.alias("both")).distinct())
-    of_a, of_b = rows.select(F.col("id").alias("a"), "member"), rows.select(F.col("id").alias("b"), "member")
+    of_a, of_b = members.select(F.col("id").alias("a"), "member"), members.select(F.col("id").alias("b"), "member")
     common = pairs.join(of_a, "a").join(of_b, ["b", "member"], "left_semi") \
         .groupBy("a", "b", "both").agg(F.count(F.lit(1)).alias("common"))
     similarity = F.col("common") / (F.col("both") - F.col("common"))

@@ -61,6 +61,14 @@ def test_similar_sets_match_all_pairs(spark, min_common, min_similarity):
     assert sorted(map(tuple, similar_sets(rows, min_common, min_similarity).collect())) == sorted(expected)
 
 
+def test_similar_sets_ignore_null_ids_and_members(spark):
+    rows = [(i, m) for i in (1, 2) for m in range(4)] + [(2, 9)]
+    empty = [(None, 0), (None, 1), (None, 2), (None, None), (1, None), (3, None)]
+    of = lambda some: [*map(tuple, similar_sets(spark.createDataFrame(some, "id long, member long"), 3, 0.5).collect())]
+    assert of(rows + empty) == of(rows) == [(1, 2, 4, 0.8)]
+    assert of(empty) == of([]) == []
+
+
 def test_contact_book_entries_need_owner_and_phone(spark):
     books = [json.dumps({"owner": "1", "contacts": [{"phone": "2", "name": "a"}, {"phone": "2"}, {"name": "b"}, {"phone": "2", "name": "a"}]}),
              json.dumps({"contacts": [{"phone": "3"}]}), json.dumps({"owner": "4"}), '{"owner": "5", "contacts": [{"phone": "6"}', "[]"]
@@ -114,9 +122,12 @@ def test_circles_that_take_turns_end_early(spark, monkeypatch, max_rounds):
     assert len(set(expected.values())) == 2 and len(stored) < 7
 
 
-def test_sets_that_meet_too_late_are_no_candidates(spark, monkeypatch):
-    """60 sets share the last five of ten members, a third of all that two of them hold."""
-    rows = [(i, m) for i in range(60) for m in [*range(1000 + 5 * i, 1005 + 5 * i), *range(5)]]
+@pytest.mark.parametrize("most,rows", [
+    # 60 sets share the last five of ten members, a third of all that two of them hold.
+    (0, [(i, m) for i in range(60) for m in [*range(1000 + 5 * i, 1005 + 5 * i), *range(5)]]),
+    # Lines over a grid of 11 by 11 points: two share one point at most, and 2420 pairs share an early one.
+    (24, [(11 * slope + start, 11 * x + (slope * x + start) % 11) for slope in range(11) for start in range(11) for x in range(11)])])
+def test_sets_that_share_too_little_are_no_candidates(spark, monkeypatch, most, rows):
     candidates = []
 
     def stored(df):
@@ -127,4 +138,4 @@ def test_sets_that_meet_too_late_are_no_candidates(spark, monkeypatch):
 
     monkeypatch.setattr(similarity, "cut_lineage", stored)
     assert similar_sets(spark.createDataFrame(rows, "id bigint, member bigint"), 3, 0.5).count() == 0
-    assert candidates == [0]
+    assert len(candidates) == 1 and candidates[0] <= most
