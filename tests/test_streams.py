@@ -1,15 +1,16 @@
 """Streaming jobs: results equal the batch answer, and a restart adds nothing twice."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from callweave.plans.activity import directed_calls, monthly_usage_of
+from callweave.plans.activity import LOST_CLOCK, directed_calls, monthly_usage_of
 from callweave.operators.calls import rule_a_edges
-from callweave.sources.tables import read_table, stream_table
+from callweave.sources.tables import CALL_RECORDS_SCHEMA, read_table, stream_table
+from callweave.streaming import batches, files, topics
 from callweave.streaming import calls as stream_calls
-from callweave.streaming import files, topics
 from callweave.streaming.sources import topic_stream
 
 
@@ -72,6 +73,30 @@ def test_monthly_usage_stream_counts_late_rows_once(spark, data_root, scratch):
     assert _sorted(got) == _sorted(exp)
 
 
+def test_monthly_usage_takes_odd_calls_and_copies_as_one_batch_does(spark, scratch, monkeypatch):
+    """Calls without a party, direction or clock don't count; copies count once, also later ones. All calls are made up."""
+    march = dt.datetime(2017, 3, 5, 12)
+
+    def call(i, me="13800000001", other="13900000001", label="主叫", at=march, seconds=90):
+        return i, me, other, label, at, seconds, None, at
+
+    first = [call(1), call(1), call(2, label="被叫", seconds=None), call(3, me=None), call(4, other=None), call(5, label=None),
+             call(6, at=LOST_CLOCK), call(7, label="主叫被叫"), call(8, me="x1")]
+    shuffles = []
+
+    def write_batch(df, *args):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        batches.write_batch(df, *args)
+
+    monkeypatch.setattr(stream_calls, "write_batch", write_batch)
+    for rows in (first, [call(1), call(3, me=None), call(9)]):
+        spark.createDataFrame(rows, CALL_RECORDS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in/call_records.parquet")
+        got = stream_calls.streaming_monthly_usage(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert [*map(tuple, got)] == [("13800000001", "2017-03", 3, 1, 2, 0.0, 3.0)]
+    assert _sorted(monthly_usage_of(directed_calls(read_table(spark, f"{scratch}/in", "call_records")))) == _sorted(spark.createDataFrame(got))
+    assert shuffles and set(shuffles) == {1}  # to add up; copies are gone by then
+
+
 def test_call_event_ingest_restart_keeps_one_row_per_call(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.01")
     parts = _split_table(spark, data_dir, "topic_records", os.path.join(scratch, "parts"), "offset")
