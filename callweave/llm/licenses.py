op7_licenses: texts and rules that can't match are skipped before any regular expression runs

Symptom: Scanning documents for licenses took 242 CPU seconds a GB, 229 of them task seconds in Python.
Evidence: A profile of 10,000 texts showed 32 % of the time in replacing the gaps between words of every text, and 43 % in rules that searched whole texts because of a short key word such as "cc" in "accept".
Fix: Key words are looked up in the plain text, and only texts that hold one are brought into words with single spaces. A rule runs only if its wording's own words, such as "released under", are there too. Detections are the same.
Effect: at 0.6 GB of input CPU 535 -> 160 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3704 -> 587 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 100 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 155 -> 135 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,8 +2,9 @@
 
 Hundreds of regular expressions describe how texts name licenses, from whole
 sentences of a license to its bare name. A text is read closely only if it holds
-one of a few key words, and a rule runs only if its own key word is there. Where
-detections overlap, one inside another of the same or a higher priority is dropped.
+one of a few key words, and a rule runs only if the plain words that all its matches
+hold are there. Where detections overlap, one inside another of the same or a higher
+priority is dropped.
 """
 
 from __future__ import annotations
@@ -61,8 +62,8 @@ LICENSES = [
     ("wtfpl", "wtfpl", r"wtfpl", ["2.0"]),
     ("unlicense", "unlicense", r"unlicense", []),
     *[(f"cc-{code}", key, name, ["1.0", "2.0", "2.5", "3.0", "4.0"]) for code, key, name in [
-        ("by", "cc", r"cc by"), ("by-sa", "cc", r"cc by sa"), ("by-nd", "cc", r"cc by nd"), ("by-nc", "cc", r"cc by nc"),
-        ("by-nc-sa", "cc", r"cc by nc sa"), ("by-nc-nd", "cc", r"cc by nc nd"),
+        ("by", "cc by", r"cc by"), ("by-sa", "cc by", r"cc by sa"), ("by-nd", "cc by", r"cc by nd"), ("by-nc", "cc by", r"cc by nc"),
+        ("by-nc-sa", "cc by", r"cc by nc sa"), ("by-nc-nd", "cc by", r"cc by nc nd"),
         ("by", "creative", r"creative commons attribution"),
         ("by-sa", "creative", r"creative commons attribution share ?alike"),
         ("by-nc", "creative", r"creative commons attribution non ?commercial"),
@@ -99,16 +100,18 @@ SENTENCES = [
     ("python-2.0", "psf is making python available to licensee on an as is basis"),
 ]
 
-#: How a license is named: priority (low first), confidence, and the words around its name and version.
-_UNDER = r"(?:licensed|released|distributed|published|available|provided|made available) under (?:the )?(?:terms of (?:the )?)?"
+_GRANTED = ["licensed", "released", "distributed", "published", "available", "provided", "made available"]
+_UNDER = rf"(?:{'|'.join(_GRANTED)}) under (?:the )?(?:terms of (?:the )?)?"
+#: How a license is named: priority (low first), confidence, plain words of which each match holds one, and the
+#: words around its name and version.
 WORDINGS = [
-    (1, 0.98, r"spdx licen[sc]e identifier {name}{version}"),
-    (2, 0.95, _UNDER + r"{name}(?: licen[sc]e)?{version}"),
-    (3, 0.8, r"{name} licen[sc]e{version}"),
+    (1, 0.98, ["spdx"], r"spdx licen[sc]e identifier {name}{version}"),
+    (2, 0.95, [f"{word} under" for word in _GRANTED], _UNDER + r"{name}(?: licen[sc]e)?{version}"),
+    (3, 0.8, [" licen"], r"{name} licen[sc]e{version}"),
 ]
 
-#: Every wording and sentence holds one of these, so words without any of them name no license.
-KEY_WORDS = ["licen", "under", "permission", "redistribut", "public domain", "as is", "misrepresented", "advertising materials"]
+#: Every wording and sentence holds one of these within a word, so a text without any of them names no license.
+KEY_WORDS = ["licen", "under", "permission", "redistribut", "domain", "implied", "misrepresented", "acknowledgement"]
 
 # Lower-cases A to Z; and the bytes between words: ASCII other than digits and lower-case letters.
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -141,7 +144,7 @@ def signature_rules() -> list[Rule]:
     """All rules, by priority; with a version they come before those without."""
     whole = lambda pattern: re.compile(f"(?<![^ ]){pattern}(?![^ ])")
     rules = [Rule(0, 1.0, label, text, whole(text)) for label, text in SENTENCES]
-    for priority, confidence, wording in WORDINGS:
+    for priority, confidence, _, wording in WORDINGS:
         for label, keyword, name, versions in LICENSES:
             for version in versions:
                 digits = re.sub(r" 0$", "(?: 0)?", version.replace(".", " "))
@@ -176,32 +179,37 @@ class _Widest:
 
 def find_licenses(words: str) -> list[Detection]:
     """Detections in lower-case words with single spaces between them, in order of place."""
+    worded = {priority for priority, _, plain, _ in WORDINGS if any(p in words for p in plain)}
+    rules = [r for r in signature_rules() if r.priority == 0 or r.priority in worded]
+    keywords = {k for k in {r.keyword for r in rules} if k in words}
+    matches = [(r, spans) for r in rules if r.keyword in keywords and (spans := [m.span() for m in r.pattern.finditer(words)])]
+    if not matches:
+        return []
     found, starts = [], _word_starts(words)
-    for rule in signature_rules():
-        if rule.keyword in words:
-            spans = np.array([m.span() for m in rule.pattern.finditer(words)]).reshape(-1, 2)
-            first, last = (np.searchsorted(starts, side, "right").tolist() for side in (spans[:, 0], spans[:, 1]))
-            found += [Detection(a, b + 1, rule.priority, rule.confidence, rule.label) for a, b in zip(first, last)]
+    for rule, spans in matches:
+        first, last = (np.searchsorted(starts, side, "right").tolist() for side in zip(*spans))
+        found += [Detection(a, b + 1, rule.priority, rule.confidence, rule.label) for a, b in zip(first, last)]
     widest = _Widest()
     return sorted(d for d in sorted(found, key=lambda d: (d.priority, d.start - d.end, -d.confidence)) if widest.add(d.start, d.end))
 
 
 def _phrase_places(words: str) -> list[tuple[int, str]]:
     """First word and label of every place of a plain phrase."""
-    starts = _word_starts(words)
-    return sorted((int(np.searchsorted(starts, m.start(), "right")), label) for phrase, label in PHRASES.items()
-                  for m in re.finditer(f"(?<![^ ]){phrase}(?![^ ])", words))
+    places = [(m.start(), label) for phrase, label in PHRASES.items() if phrase in words
+              for m in re.finditer(f"(?<![^ ]){phrase}(?![^ ])", words)]
+    starts = _word_starts(words) if places else []
+    return sorted((int(np.searchsorted(starts, start, "right")), label) for start, label in places)
 
 
 def _scan(block: Block) -> Iterator[dict[str, object]]:
     lower = Block(block.first, _LOWER[block.data], block.offsets)
     counts = np.diff(split_words(lower, _BETWEEN).bounds)
     for row, n_words in enumerate(counts.tolist()):
-        text = lower.data[lower.offsets[row]:lower.offsets[row + 1]].tobytes()
+        text = lower.data[lower.offsets[row]:lower.offsets[row + 1]].tobytes().decode()
         out = {"n_words": n_words, "n_base": 0, "first_word": None, "last_word": None, "base_labels": "", "labels": "",
                "score": 0.0, "detections": []}
-        words = _GAPS.sub(" ", text.decode()).strip(" ")
-        if any(k in words for k in KEY_WORDS):
+        if any(k in text for k in KEY_WORDS):
+            words = _GAPS.sub(" ", text).strip(" ")
             places, detections = _phrase_places(words), find_licenses(words)
             base = {label for _, label in places}
             out |= {"n_base": len(places), "base_labels": ",".join(sorted(base)),

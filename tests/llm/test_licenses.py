@@ -57,6 +57,24 @@ def test_every_rule_passes_the_key_words():
         assert any(k in wording for k in licenses.KEY_WORDS)
 
 
+@pytest.mark.parametrize("wording", ["spdx license identifier {}", "licensed under {}", "made available under the {}", "{} licence"])
+def test_every_license_is_found_in_every_wording(wording):
+    for label, _, name, versions in licenses.LICENSES:
+        plain = re.sub(r"\(\?:([^|)]*)[^)]*\)\??", r"\1", name).replace(" ?", " ")
+        for text, found in [(wording.format(plain), label), *[(wording.format(plain) + " " + v.replace(".", " "), f"{label}-{v}") for v in versions]]:
+            assert [(d.start, d.end, d.label) for d in licenses.find_licenses(text)] == [(0, len(text.split()), found)]
+
+
+def test_no_rule_runs_without_its_wording(monkeypatch):
+    class Unused:
+        def finditer(self, words):
+            raise AssertionError("not needed")
+
+    rules = [r._replace(pattern=Unused()) for r in licenses.signature_rules()]
+    monkeypatch.setattr(licenses, "signature_rules", lambda: rules)
+    assert licenses.find_licenses("terms under which we accept a ruby or a permit from the python library") == []
+
+
 def test_long_texts_take_time_in_proportion():
     """A made-up text of half a million words with a notice every few words, each found at its place."""
     notice = "released under the mit license and then some more words "
